@@ -75,7 +75,7 @@ def contains_text(col: Column, text: str | None, empty_matches_null: bool = Fals
     pattern = search_pattern(text)
     if pattern is None:
         return F.lit(True) if empty_matches_null else col.isNotNull()
-    return col.ilike(F.lit(pattern))
+    return col.ilike(pattern)
 
 
 def well_formed_id(raw: Column) -> Column:

@@ -14,8 +14,8 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.operators import sales
-from tillroll.sources.tables import read_tables
+from tillroll.operators import catalog, orders, relations, sales, search
+from tillroll.sources.tables import read_changes, read_tables
 
 # The reporting date of the scheduled reports: a leap day, so that the
 # trailing year exercises the calendar-month rule (it starts on 2023-02-28).
@@ -62,3 +62,144 @@ def order_totals_job(spark: SparkSession, root: str) -> DataFrame:
 
 def top_products_last_year_job(spark: SparkSession, root: str) -> DataFrame:
     return sales.top_products_last_year(read_tables(spark, root), REPORT_DATE, k=10)
+
+
+# The scope and search texts the browsers are scheduled with.
+MANAGER_STORE_ID = 1
+SURNAME_SEARCH = "ова"
+ORDER_NUMBER_SEARCH = " 4 "
+PRODUCT_SEARCH = " мол "
+CATEGORY_SEARCH = "ПРОДУКТЫ"
+PHONE_SEARCH = "555-0"
+SHIPPER_SEARCH = "o'h"
+STORAGE_SEARCH = "лесная"
+STORE_SEARCH = "r_v"
+SHIPPER_NAME = "ООО «Северный обоз»"
+BROWSER_LIMIT = 10
+
+
+def category_value_job(spark: SparkSession, root: str) -> DataFrame:
+    return catalog.category_value(read_tables(spark, root))
+
+
+def products_by_price_job(spark: SparkSession, root: str) -> DataFrame:
+    return catalog.products_by_price(read_tables(spark, root))
+
+
+def products_ordered_last_year_job(spark: SparkSession, root: str) -> DataFrame:
+    return catalog.products_ordered_last_year(read_tables(spark, root), REPORT_DATE)
+
+
+def orders_report_job(spark: SparkSession, root: str) -> DataFrame:
+    return catalog.orders_report(read_tables(spark, root))
+
+
+def products_resolved_job(spark: SparkSession, root: str) -> DataFrame:
+    return relations.products_resolved(read_tables(spark, root))
+
+
+def orders_resolved_job(spark: SparkSession, root: str) -> DataFrame:
+    return relations.orders_resolved(read_tables(spark, root))
+
+
+def order_lines_job(spark: SparkSession, root: str) -> DataFrame:
+    return relations.order_lines(read_tables(spark, root))
+
+
+def category_products_job(spark: SparkSession, root: str) -> DataFrame:
+    return relations.category_products(read_tables(spark, root))
+
+
+def shipper_products_job(spark: SparkSession, root: str) -> DataFrame:
+    return relations.shipper_products(read_tables(spark, root))
+
+
+def storage_products_job(spark: SparkSession, root: str) -> DataFrame:
+    return relations.storage_products(read_tables(spark, root))
+
+
+def store_orders_job(spark: SparkSession, root: str) -> DataFrame:
+    return relations.store_orders(read_tables(spark, root))
+
+
+def order_customer_phone_job(spark: SparkSession, root: str) -> DataFrame:
+    return relations.order_customer_phone(read_tables(spark, root))
+
+
+def product_picker_job(spark: SparkSession, root: str) -> DataFrame:
+    return search.product_picker(read_tables(spark, root), "")
+
+
+def product_key_choices_job(spark: SparkSession, root: str) -> DataFrame:
+    return relations.product_key_choices(read_tables(spark, root))
+
+
+def lookup_products_by_key_job(spark: SparkSession, root: str) -> DataFrame:
+    keys = read_changes(spark, root, "product_changes").select("product_id")
+    return relations.lookup_by_key(read_tables(spark, root).products, "product_id", keys)
+
+
+def browse_customers_job(spark: SparkSession, root: str) -> DataFrame:
+    return relations.browse_table(read_tables(spark, root), "customers")
+
+
+def search_products_job(spark: SparkSession, root: str) -> DataFrame:
+    return search.search_products(read_tables(spark, root), PRODUCT_SEARCH)
+
+
+def search_categories_job(spark: SparkSession, root: str) -> DataFrame:
+    return search.search_categories(read_tables(spark, root), CATEGORY_SEARCH)
+
+
+def search_customers_by_phone_job(spark: SparkSession, root: str) -> DataFrame:
+    return search.search_customers_by_phone(read_tables(spark, root), PHONE_SEARCH)
+
+
+def search_shippers_job(spark: SparkSession, root: str) -> DataFrame:
+    return search.search_shippers(read_tables(spark, root), SHIPPER_SEARCH)
+
+
+def search_storages_job(spark: SparkSession, root: str) -> DataFrame:
+    return search.search_storages(read_tables(spark, root), STORAGE_SEARCH)
+
+
+def search_stores_job(spark: SparkSession, root: str) -> DataFrame:
+    return search.search_stores(read_tables(spark, root), STORE_SEARCH)
+
+
+def products_by_shipper_name_job(spark: SparkSession, root: str) -> DataFrame:
+    return search.products_by_shipper_name(read_tables(spark, root), SHIPPER_NAME)
+
+
+def search_orders_by_surname_job(spark: SparkSession, root: str) -> DataFrame:
+    return search.search_orders_by_surname(read_tables(spark, root), SURNAME_SEARCH)
+
+
+def search_orders_by_number_job(spark: SparkSession, root: str) -> DataFrame:
+    return search.search_orders_by_number(read_tables(spark, root), ORDER_NUMBER_SEARCH)
+
+
+def orders_scope_job(spark: SparkSession, root: str) -> DataFrame:
+    return orders.orders_scope(read_tables(spark, root), store_id=MANAGER_STORE_ID).orderBy("order_id")
+
+
+def latest_orders_job(spark: SparkSession, root: str) -> DataFrame:
+    return orders.latest_orders(read_tables(spark, root).shop_orders, BROWSER_LIMIT)
+
+
+def orders_view_job(spark: SparkSession, root: str) -> DataFrame:
+    return orders.orders_view(read_tables(spark, root), k=BROWSER_LIMIT)
+
+
+def manager_orders_view_job(spark: SparkSession, root: str) -> DataFrame:
+    return orders.orders_view(
+        read_tables(spark, root), store_id=MANAGER_STORE_ID, text=SURNAME_SEARCH, k=BROWSER_LIMIT
+    )
+
+
+def orders_count_job(spark: SparkSession, root: str) -> DataFrame:
+    return orders.orders_count(read_tables(spark, root), k=BROWSER_LIMIT)
+
+
+def next_order_id_job(spark: SparkSession, root: str) -> DataFrame:
+    return orders.next_order_id(read_tables(spark, root))

@@ -43,11 +43,17 @@ class Applied:
 
     table: DataFrame
     outcomes: DataFrame
+    cached: tuple[DataFrame, ...] = ()
 
     @property
     def rejected(self) -> DataFrame:
         return self.outcomes.where(F.col("outcome") == "rejected")
 
+    def release(self) -> None:
+        """Drop the intermediate results kept for this application once it has been written."""
+        for df in self.cached:
+            df.unpersist()
+
 
 def apply_in_order(
     current: DataFrame,
@@ -55,6 +61,7 @@ def apply_in_order(
     changes: DataFrame,
     set_columns: list[str],
     blocking_keys: DataFrame | None = None,
+    key_floor: Column | None = None,
 ) -> Applied:
     """Apply ``changes`` to ``current`` in increasing ``seq``.
 
@@ -63,11 +70,14 @@ def apply_in_order(
     ``set_columns``. Inserts and updates write ``set_columns``; columns not
     among them keep their value on update and are NULL on insert.
     ``blocking_keys`` (one column, named anything) lists keys still referenced
-    by child rows: deleting them is refused.
+    by child rows: deleting them is refused. ``key_floor`` is a key already
+    handed out (inserted keys start above it, see ``allocate_keys``).
     """
     ins = F.col("op") == "insert"
     events = changes.select("seq", "op", key, "reason", *set_columns)
-    new_rows = allocate_keys(events.where(ins & F.col("reason").isNull()).drop(key), current, key).persist(
+    new_rows = allocate_keys(
+        events.where(ins & F.col("reason").isNull()).drop(key), current, key, floor=key_floor
+    ).persist(
         StorageLevel.MEMORY_AND_DISK
     )
     events = (
@@ -155,7 +165,7 @@ def apply_in_order(
             ]
         )
     )
-    return Applied(table, judged.select("seq", "op", key, "outcome", "reason"))
+    return Applied(table, judged.select("seq", "op", key, "outcome", "reason"), (new_rows, judged))
 
 
 def product_change_reason() -> Column:
@@ -186,7 +196,9 @@ def parsed_product_changes(product_changes: DataFrame) -> DataFrame:
 PRODUCT_SET_COLUMNS = ["product_name", "price", "category_id", "shipper_id", "storage_id"]
 
 
-def apply_product_changes(products: DataFrame, order_items: DataFrame, product_changes: DataFrame) -> Applied:
+def apply_product_changes(
+    products: DataFrame, order_items: DataFrame, product_changes: DataFrame, key_floor: Column | None = None
+) -> Applied:
     """Validate and apply product inserts, edits and deletes; a product on an order line cannot go."""
     return apply_in_order(
         products,
@@ -194,6 +206,7 @@ def apply_product_changes(products: DataFrame, order_items: DataFrame, product_c
         parsed_product_changes(product_changes),
         PRODUCT_SET_COLUMNS,
         blocking_keys=order_items.select("product_id").where(F.col("product_id").isNotNull()),
+        key_floor=key_floor,
     )
 
 

@@ -50,7 +50,16 @@ def smallest_key(table: DataFrame, key: str) -> Column:
     return table.agg(F.min(key).alias("k")).scalar()
 
 
-def allocate_keys(new_rows: DataFrame, table: DataFrame, key: str, order_col: str = "seq") -> DataFrame:
-    """Give each new row ``key = largest existing key + its rank by order_col``."""
+def allocate_keys(
+    new_rows: DataFrame, table: DataFrame, key: str, order_col: str = "seq", floor: Column | None = None
+) -> DataFrame:
+    """Give each new row ``key = largest existing key + its rank by order_col``.
+
+    ``floor`` raises the starting point, for keys handed out earlier and
+    deleted since: keys are never given out twice.
+    """
     ranked = rank_by(new_rows, order_col, "_rank")
-    return ranked.withColumn(key, largest_key(table, key) + F.col("_rank")).drop("_rank")
+    start = largest_key(table, key)
+    if floor is not None:
+        start = F.greatest(start, F.coalesce(floor, F.lit(0)).cast("bigint"))
+    return ranked.withColumn(key, start + F.col("_rank")).drop("_rank")

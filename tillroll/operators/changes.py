@@ -27,7 +27,6 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.storagelevel import StorageLevel
 
 from tillroll.functions.text import is_blank, parse_id, parse_price, well_formed_id, well_formed_price
 from tillroll.operators.keys import allocate_keys
@@ -43,17 +42,11 @@ class Applied:
 
     table: DataFrame
     outcomes: DataFrame
-    cached: tuple[DataFrame, ...] = ()
 
     @property
     def rejected(self) -> DataFrame:
         return self.outcomes.where(F.col("outcome") == "rejected")
 
-    def release(self) -> None:
-        """Drop the intermediate results kept for this application once it has been written."""
-        for df in self.cached:
-            df.unpersist()
-
 
 def apply_in_order(
     current: DataFrame,
@@ -77,8 +70,6 @@ def apply_in_order(
     events = changes.select("seq", "op", key, "reason", *set_columns)
     new_rows = allocate_keys(
         events.where(ins & F.col("reason").isNull()).drop(key), current, key, floor=key_floor
-    ).persist(
-        StorageLevel.MEMORY_AND_DISK
     )
     events = (
         events.where(~ins | F.col("reason").isNotNull())
@@ -133,11 +124,11 @@ def apply_in_order(
         .when(op == "delete", F.when(~exists, F.lit("absent")).when(F.col("_blocked"), F.lit("blocked")))
         .otherwise(F.lit("unknown op"))
     )
-    # Both the new table and the outcome report read the judged changes; keep them
-    # (spilling to disk if needed) instead of replaying the joins for each.
+    # Both the new table and the outcome report read the judged changes: write them
+    # once to the checkpoint folder, which also cuts the lineage of the joins above.
     judged = judged.select(
         "seq", "op", key, outcome.alias("outcome"), reason.alias("reason"), *set_columns
-    ).persist(StorageLevel.MEMORY_AND_DISK)
+    ).checkpoint(eager=True)
 
     deleted = judged.where(F.col("outcome") == "deleted").select(key)
     last_update = (
@@ -146,7 +137,7 @@ def apply_in_order(
         .agg(F.max_by(F.struct(*set_columns), "seq").alias("_upd"))
     )
     types = {f.name: f.dataType for f in current.schema.fields}
-    inserted = new_rows.select(
+    inserted = judged.where(F.col("outcome") == "inserted").select(
         *[
             F.col(c).cast(types[c]) if c == key or c in set_columns else F.lit(None).cast(types[c]).alias(c)
             for c in current.columns
@@ -165,7 +156,7 @@ def apply_in_order(
             ]
         )
     )
-    return Applied(table, judged.select("seq", "op", key, "outcome", "reason"), (new_rows, judged))
+    return Applied(table, judged.select("seq", "op", key, "outcome", "reason"))
 
 
 def product_change_reason() -> Column:

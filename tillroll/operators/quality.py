@@ -66,12 +66,20 @@ def orphan_keys_report(db: RetailTables) -> DataFrame:
 
 
 def approx_orders_per_product(order_items: DataFrame) -> DataFrame:
-    """Per product id on the lines: exact distinct lines and an estimate of distinct orders."""
+    """Per product id on the lines: exact distinct lines and an estimate of distinct orders.
+
+    Copies are dropped first (one shuffle by ``item_id``, which no product's
+    skew reaches), so the per-product aggregation needs no distinct-aggregate
+    expansion: it counts rows and merges fixed-size HyperLogLog++ sketches,
+    map-side first.
+    """
+    lines = order_items.where(F.col("product_id").isNotNull()).groupBy("item_id", "product_id").agg(
+        F.any_value("order_id").alias("order_id")
+    )
     return (
-        order_items.where(F.col("product_id").isNotNull())
-        .groupBy("product_id")
+        lines.groupBy("product_id")
         .agg(
-            F.count_distinct("item_id").alias("exact_lines"),
+            F.count(F.lit(1)).alias("exact_lines"),
             F.approx_count_distinct("order_id", APPROX_RSD).alias("orders_estimate"),
         )
         .orderBy("product_id")

@@ -178,7 +178,6 @@ def apply_product_changes_stream(
         applied = apply_product_changes(table, order_items, fresh, key_floor=floor)
         outcomes.write(applied.outcomes, batch_id)
         current.write(applied.table, batch_id)
-        applied.release()
 
     run_to_end(stream, on_batch, f"{state_dir}/checkpoint")
     result = current.latest()

@@ -17,6 +17,8 @@ CASES = [
     (jobs.customer_purchase_history_job, sales_sql.CUSTOMER_PURCHASE_HISTORY_SQL),
     (jobs.order_totals_job, sales_sql.ORDER_TOTALS_SQL),
     (jobs.top_products_last_year_job, sales_sql.TOP_PRODUCTS_LAST_YEAR_SQL),
+    (jobs.monthly_sales_by_store_job, sales_sql.MONTHLY_SALES_BY_STORE_SQL),
+    (jobs.sales_by_shipper_job, sales_sql.SALES_BY_SHIPPER_SQL),
 ]
 
 

@@ -129,4 +129,4 @@ def export_report_html(
     )
     out = docs.unionByName(empty)
     out.write.mode("errorifexists").partitionBy("page").text(path)
-    return spark.read.text(path).select("page", "value")
+    return spark.read.text(path, wholetext=True).select("page", "value")

@@ -2,8 +2,10 @@
 
 Shape of every plan here, chosen for a fact table with one very hot product:
 
-1. Order lines are semi-joined to the qualifying orders on ``order_id``. That
-   shuffles the lines once, by ``order_id``, a key without skew.
+1. Order lines are hash-partitioned by ``order_id`` (a key without skew) and
+   semi-joined to the qualifying orders. When the orders are too large to
+   broadcast, the sort-merge join reuses that partitioning, so the lines are
+   shuffled exactly once.
 2. Re-delivered copies are dropped on ``(order_id, item_id)``. Copies are equal
    rows, so this is the same as one row per ``item_id``, and the hash
    partitioning on ``order_id`` already clusters it: no extra shuffle.
@@ -40,7 +42,7 @@ def qualifying_orders(orders: DataFrame, as_of: dt.date | str | None = None, tra
 def sale_lines(db: RetailTables, as_of: dt.date | str | None = None, trailing_year: bool = False) -> DataFrame:
     """Order lines of existing (and, if asked, recent) orders, one row per line."""
     orders = qualifying_orders(db.shop_orders, as_of, trailing_year).select("order_id")
-    lines = db.order_items.join(orders, "order_id", "left_semi")
+    lines = db.order_items.repartition("order_id").join(orders, "order_id", "left_semi")
     return lines.dropDuplicates(["order_id", "item_id"])
 
 
@@ -174,7 +176,8 @@ def _store_or_customer_sales(
     """Per store or customer: pieces, distinct orders and amount of the lines of its orders."""
     orders = qualifying_orders(db.shop_orders, as_of, trailing_year).where(F.col(key).isNotNull())
     lines = (
-        db.order_items.join(orders.select("order_id", key), "order_id")
+        db.order_items.repartition("order_id")
+        .join(orders.select("order_id", key), "order_id")
         .dropDuplicates(["order_id", "item_id"])
     )
     per_order = (
@@ -293,3 +296,81 @@ def top_products_last_year(db: RetailTables, as_of: dt.date | str | None = None,
         "total_quantity",
         "orders_count",
     ).orderBy("rank")
+
+
+def monthly_sales_by_store(db: RetailTables) -> DataFrame:
+    """Per store of the store table and calendar month: pieces, orders with sales and amount.
+
+    A month appears for a store when at least one sale line (existing order
+    with a date, existing product) falls in it. Orders without a date or store
+    belong to no row. The lines are shuffled once by order, the sums per
+    (store, month, order, product) are joined with product prices, and the
+    remaining aggregations are partial.
+    """
+    orders = db.shop_orders.where(F.col("store_id").isNotNull() & F.col("order_date").isNotNull()).select(
+        "order_id", "store_id", F.trunc("order_date", "month").alias("month")
+    )
+    lines = (
+        db.order_items.repartition("order_id")
+        .join(orders, "order_id")
+        .dropDuplicates(["order_id", "item_id"])
+    )
+    per_order = (
+        lines.groupBy("store_id", "month", "order_id", "product_id")
+        .agg(F.sum("quantity").alias("quantity"))
+        .join(db.products.select("product_id", "price"), "product_id")
+        .groupBy("store_id", "month", "order_id")
+        .agg(
+            F.sum("quantity").alias("quantity"),
+            F.sum(F.col("quantity") * F.col("price")).alias("amount"),
+        )
+    )
+    measures = per_order.groupBy("store_id", "month").agg(
+        F.sum("quantity").alias("total_quantity"),
+        F.count("order_id").alias("orders_count"),
+        F.sum("amount").alias("total_amount"),
+    )
+    return (
+        db.stores.select("store_id", "store_name")
+        .join(measures, "store_id")
+        .select(
+            "store_id",
+            "store_name",
+            "month",
+            _zero("total_quantity"),
+            _zero("orders_count"),
+            F.coalesce(F.col("total_amount"), F.lit(0)).cast(AMOUNT).alias("total_amount"),
+        )
+        .orderBy("store_id", "month")
+    )
+
+
+def sales_by_shipper(db: RetailTables) -> DataFrame:
+    """Sales per shipper of the shipper table over all orders; products without a valid shipper form one group.
+
+    Like the category report: one row per shipper that has at least one
+    product, plus a group with ``shipper_id`` NULL for products whose shipper
+    is NULL or dangling; distinct orders are counted per group.
+    """
+    shippers = db.shippers.select(F.col("shipper_id").alias("grp_key"), F.col("shipper_name").alias("grp_name"))
+    products = db.products.join(shippers, F.col("shipper_id") == F.col("grp_key"), "left")
+    groups = products.groupBy("grp_key").agg(F.max("grp_name").alias("grp_name"))
+    pairs = sale_lines(db).groupBy("product_id", "order_id").agg(F.sum("quantity").alias("quantity"))
+    per_order = (
+        pairs.join(products.select("product_id", "grp_key", "price"), "product_id")
+        .groupBy("grp_key", "order_id")
+        .agg(F.sum("quantity").alias("quantity"), F.sum(F.col("quantity") * F.col("price")).alias("amount"))
+    )
+    measures = per_order.groupBy(F.col("grp_key").alias("m_key")).agg(
+        F.sum("quantity").alias("total_quantity"),
+        F.count("order_id").alias("orders_count"),
+        F.sum("amount").alias("total_amount"),
+    )
+    rows = groups.join(measures, groups.grp_key.eqNullSafe(measures.m_key), "left").select(
+        F.col("grp_key").alias("shipper_id"),
+        F.col("grp_name").alias("shipper_name"),
+        _zero("total_quantity"),
+        _zero("orders_count"),
+        F.coalesce(F.col("total_amount"), F.lit(0)).cast(AMOUNT).alias("total_amount"),
+    )
+    return rows.orderBy(F.desc("total_quantity"), F.asc_nulls_first("shipper_id"))

@@ -181,3 +181,46 @@ LEFT JOIN categories c ON c.category_id = p.category_id
 WHERE r.rank <= 10
 ORDER BY r.rank
 """
+
+MONTHLY_SALES_BY_STORE_SQL = """
+WITH lines AS (
+  SELECT DISTINCT li.item_id, li.quantity, li.product_id, li.order_id, o.store_id,
+         CAST(date_trunc('month', o.order_date) AS DATE) AS month
+  FROM order_items li JOIN shop_orders o ON o.order_id = li.order_id
+  WHERE o.order_date IS NOT NULL AND o.store_id IS NOT NULL
+), m AS (
+  SELECT li.store_id, li.month, SUM(li.quantity) AS q, COUNT(DISTINCT li.order_id) AS n,
+         SUM(li.quantity * p.price) AS amount
+  FROM lines li JOIN products p ON p.product_id = li.product_id
+  GROUP BY li.store_id, li.month
+)
+SELECT s.store_id, s.store_name, m.month,
+       CAST(COALESCE(m.q, 0) AS BIGINT) AS total_quantity,
+       CAST(m.n AS BIGINT) AS orders_count,
+       CAST(COALESCE(m.amount, 0) AS DECIMAL(38,2)) AS total_amount
+FROM stores s JOIN m ON m.store_id = s.store_id
+ORDER BY s.store_id, m.month
+"""
+
+SALES_BY_SHIPPER_SQL = """
+WITH lines AS (
+  SELECT DISTINCT li.item_id, li.quantity, li.product_id, li.order_id
+  FROM order_items li JOIN shop_orders o ON o.order_id = li.order_id
+), prod AS (
+  SELECT p.product_id, p.price, s.shipper_id AS grp_key, s.shipper_name AS grp_name
+  FROM products p LEFT JOIN shippers s ON s.shipper_id = p.shipper_id
+), groups AS (
+  SELECT DISTINCT grp_key, grp_name FROM prod
+), m AS (
+  SELECT pr.grp_key, SUM(li.quantity) AS q, COUNT(DISTINCT li.order_id) AS n,
+         SUM(li.quantity * pr.price) AS amount
+  FROM lines li JOIN prod pr ON pr.product_id = li.product_id
+  GROUP BY pr.grp_key
+)
+SELECT g.grp_key AS shipper_id, g.grp_name AS shipper_name,
+       CAST(COALESCE(m.q, 0) AS BIGINT) AS total_quantity,
+       CAST(COALESCE(m.n, 0) AS BIGINT) AS orders_count,
+       CAST(COALESCE(m.amount, 0) AS DECIMAL(38,2)) AS total_amount
+FROM groups g LEFT JOIN m ON m.grp_key IS NOT DISTINCT FROM g.grp_key
+ORDER BY total_quantity DESC, shipper_id NULLS FIRST
+"""

@@ -12,9 +12,12 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillroll.operators import catalog, orders, relations, sales, search
+from tillroll.operators.export import export_report_html
+from tillroll.sources.sinks import write_snapshot
 from tillroll.sources.tables import read_changes, read_tables
 
 # The reporting date of the scheduled reports: a leap day, so that the
@@ -24,24 +27,51 @@ REPORT_DATE = dt.date(2024, 2, 29)
 TODAY = dt.date(2025, 1, 1)
 
 
-def sales_by_product_last_year_job(spark: SparkSession, root: str) -> DataFrame:
-    return sales.sales_by_product_last_year(read_tables(spark, root), REPORT_DATE)
+def exported(
+    spark: SparkSession, report: DataFrame, title: str, order: list[Column], export_dir: str | None
+) -> DataFrame:
+    """The report itself, or, with ``export_dir``, the report stored once and exported as HTML pages.
 
+    The rows are written to ``export_dir/rows`` first, so the pages under
+    ``export_dir/html`` and the returned rows come from one computation.
+    """
+    if export_dir is None:
+        return report
+    stored = write_snapshot(spark, report, f"{export_dir}/rows")
+    export_report_html(spark, stored, title, stored.columns, stored.columns, order, f"{export_dir}/html")
+    return stored.orderBy(*order)
 
-def sales_by_product_job(spark: SparkSession, root: str) -> DataFrame:
-    return sales.sales_by_product(read_tables(spark, root))
 
+def _by_pieces(name: str, key: str) -> list[Column]:
+    return [F.desc("total_quantity"), F.asc_nulls_last(name), F.asc_nulls_first(key)]
 
-def sales_by_category_job(spark: SparkSession, root: str) -> DataFrame:
-    return sales.sales_by_category(read_tables(spark, root))
 
+def sales_by_product_last_year_job(spark: SparkSession, root: str, export_dir: str | None = None) -> DataFrame:
+    report = sales.sales_by_product_last_year(read_tables(spark, root), REPORT_DATE)
+    title = f"Sales by product, twelve months to {REPORT_DATE.isoformat()}"
+    return exported(spark, report, title, _by_pieces("product_name", "product_id"), export_dir)
 
-def sales_by_category_last_year_job(spark: SparkSession, root: str) -> DataFrame:
-    return sales.sales_by_category_last_year(read_tables(spark, root), REPORT_DATE)
 
+def sales_by_product_job(spark: SparkSession, root: str, export_dir: str | None = None) -> DataFrame:
+    report = sales.sales_by_product(read_tables(spark, root))
+    return exported(spark, report, "Sales by product", _by_pieces("product_name", "product_id"), export_dir)
 
-def product_purchase_stats_job(spark: SparkSession, root: str) -> DataFrame:
-    return sales.product_purchase_stats(read_tables(spark, root))
+
+def sales_by_category_job(spark: SparkSession, root: str, export_dir: str | None = None) -> DataFrame:
+    report = sales.sales_by_category(read_tables(spark, root))
+    return exported(spark, report, "Sales by category", _by_pieces("group_name", "category_id"), export_dir)
+
+
+def sales_by_category_last_year_job(spark: SparkSession, root: str, export_dir: str | None = None) -> DataFrame:
+    report = sales.sales_by_category_last_year(read_tables(spark, root), REPORT_DATE)
+    title = f"Sales by category, twelve months to {REPORT_DATE.isoformat()}"
+    return exported(spark, report, title, _by_pieces("group_name", "category_id"), export_dir)
+
+
+def product_purchase_stats_job(spark: SparkSession, root: str, export_dir: str | None = None) -> DataFrame:
+    report = sales.product_purchase_stats(read_tables(spark, root))
+    title = "Purchases per product"
+    return exported(spark, report, title, _by_pieces("product_name", "product_id"), export_dir)
 
 
 def sales_by_store_job(spark: SparkSession, root: str) -> DataFrame:
@@ -52,6 +82,14 @@ def sales_by_store_last_year_job(spark: SparkSession, root: str) -> DataFrame:
     return sales.sales_by_store_last_year(read_tables(spark, root), REPORT_DATE)
 
 
+def monthly_sales_by_store_job(spark: SparkSession, root: str) -> DataFrame:
+    return sales.monthly_sales_by_store(read_tables(spark, root))
+
+
+def sales_by_shipper_job(spark: SparkSession, root: str) -> DataFrame:
+    return sales.sales_by_shipper(read_tables(spark, root))
+
+
 def customer_purchase_history_job(spark: SparkSession, root: str) -> DataFrame:
     return sales.customer_purchase_history(read_tables(spark, root))
 
@@ -78,20 +116,28 @@ SHIPPER_NAME = "ООО «Северный обоз»"
 BROWSER_LIMIT = 10
 
 
-def category_value_job(spark: SparkSession, root: str) -> DataFrame:
-    return catalog.category_value(read_tables(spark, root))
+def category_value_job(spark: SparkSession, root: str, export_dir: str | None = None) -> DataFrame:
+    report = catalog.category_value(read_tables(spark, root))
+    order = [F.desc("total_price"), F.asc_nulls_last("category_name"), F.asc("category_id")]
+    return exported(spark, report, "Catalogue value per category", order, export_dir)
 
 
-def products_by_price_job(spark: SparkSession, root: str) -> DataFrame:
-    return catalog.products_by_price(read_tables(spark, root))
+def products_by_price_job(spark: SparkSession, root: str, export_dir: str | None = None) -> DataFrame:
+    report = catalog.products_by_price(read_tables(spark, root))
+    order = [F.asc_nulls_last("price"), F.asc_nulls_last("product_name"), F.asc("product_id")]
+    return exported(spark, report, "Products by price", order, export_dir)
 
 
-def products_ordered_last_year_job(spark: SparkSession, root: str) -> DataFrame:
-    return catalog.products_ordered_last_year(read_tables(spark, root), REPORT_DATE)
+def products_ordered_last_year_job(spark: SparkSession, root: str, export_dir: str | None = None) -> DataFrame:
+    report = catalog.products_ordered_last_year(read_tables(spark, root), REPORT_DATE)
+    title = f"Products sold in the twelve months to {REPORT_DATE.isoformat()}"
+    order = [F.asc_nulls_last("product_name"), F.asc("product_id")]
+    return exported(spark, report, title, order, export_dir)
 
 
-def orders_report_job(spark: SparkSession, root: str) -> DataFrame:
-    return catalog.orders_report(read_tables(spark, root))
+def orders_report_job(spark: SparkSession, root: str, export_dir: str | None = None) -> DataFrame:
+    report = catalog.orders_report(read_tables(spark, root))
+    return exported(spark, report, "Orders", [F.asc("order_id")], export_dir)
 
 
 def products_resolved_job(spark: SparkSession, root: str) -> DataFrame:
@@ -187,14 +233,17 @@ def latest_orders_job(spark: SparkSession, root: str) -> DataFrame:
     return orders.latest_orders(read_tables(spark, root).shop_orders, BROWSER_LIMIT)
 
 
-def orders_view_job(spark: SparkSession, root: str) -> DataFrame:
-    return orders.orders_view(read_tables(spark, root), k=BROWSER_LIMIT)
+def orders_view_job(spark: SparkSession, root: str, export_dir: str | None = None) -> DataFrame:
+    report = orders.orders_view(read_tables(spark, root), k=BROWSER_LIMIT)
+    return exported(spark, report, "Latest orders", list(orders.newest_first()), export_dir)
 
 
-def manager_orders_view_job(spark: SparkSession, root: str) -> DataFrame:
-    return orders.orders_view(
+def manager_orders_view_job(spark: SparkSession, root: str, export_dir: str | None = None) -> DataFrame:
+    report = orders.orders_view(
         read_tables(spark, root), store_id=MANAGER_STORE_ID, text=SURNAME_SEARCH, k=BROWSER_LIMIT
     )
+    title = f"Latest orders of store {MANAGER_STORE_ID}"
+    return exported(spark, report, title, list(orders.newest_first()), export_dir)
 
 
 def orders_count_job(spark: SparkSession, root: str) -> DataFrame:

@@ -12,7 +12,7 @@ def test_report_job_exports_pages_from_the_same_rows(spark, root):
     exported = spark_rows(jobs.category_value_job(spark, root, export_dir=out))
     plain = spark_rows(jobs.category_value_job(spark, root))
     assert_same_rows(exported, plain, ordered=True)
-    pages = sorted(os.listdir(os.path.join(out, "html")))
+    pages = sorted(d for d in os.listdir(os.path.join(out, "html")) if d.startswith("page="))
     assert pages and pages[0] == "page=0"
     body = "".join(
         open(os.path.join(out, "html", "page=0", f), encoding="utf-8").read()

@@ -128,3 +128,16 @@ def test_product_changes_apply_once_across_restarts(spark, small_root):
     assert results[0] == want_rows
     assert results[1] == want_rows
     assert all(isinstance(r[2], (Decimal, type(None))) for r in results[0])
+
+
+def test_a_replayed_batch_writes_its_rows_once(spark):
+    from tillroll.streaming.state import BatchLog
+
+    base = os.path.join(tempfile.mkdtemp(prefix="tillroll-log-"), "lines")
+    log = BatchLog(spark, base, ORDER_ITEMS)
+    batch = spark.createDataFrame([(1, 2, 3, 4), (5, None, None, 6)], ORDER_ITEMS)
+    log.write(batch, 0)
+    log.write(batch, 0)
+    log.write(batch.limit(1), 1)
+    assert log.all().count() == 3
+    assert log.before(1).count() == 2

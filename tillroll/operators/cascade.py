@@ -48,7 +48,7 @@ def delete_orders_cascade(db: RetailTables, order_ids: DataFrame) -> Cascade:
     )
     new_db = db.with_tables(
         shop_orders=db.shop_orders.join(keys, "order_id", "left_anti"),
-        order_items=db.order_items.join(keys, "order_id", "left_anti"),
+        order_items=db.order_items.join(keys, "order_id", "left_anti").select(*db.order_items.columns),
     )
     return Cascade(new_db, removed)
 
@@ -65,10 +65,15 @@ def delete_stores_cascade(db: RetailTables, store_ids: DataFrame) -> Cascade:
 
 
 def blocked_storages(db: RetailTables, storage_ids: DataFrame) -> DataFrame:
-    """Storage keys holding a product that is on some order line."""
+    """Storage keys holding a product that is on some order line.
+
+    The products on lines are reduced to distinct ids first (map-side, so the
+    hot product collapses to one row per partition) before any join.
+    """
     keys = storage_ids.toDF("storage_id")
     products = db.products.join(keys, "storage_id", "left_semi").select("product_id", "storage_id")
-    on_lines = products.join(db.order_items.select("product_id"), "product_id", "left_semi")
+    sold = db.order_items.select("product_id").where(F.col("product_id").isNotNull()).distinct()
+    on_lines = products.join(sold, "product_id", "left_semi")
     return on_lines.select("storage_id").distinct()
 
 
@@ -89,6 +94,6 @@ def delete_storages_cascade(db: RetailTables, storage_ids: DataFrame) -> Cascade
     )
     new_db = db.with_tables(
         storages=db.storages.join(free, "storage_id", "left_anti"),
-        products=db.products.join(free, "storage_id", "left_anti"),
+        products=db.products.join(free, "storage_id", "left_anti").select(*db.products.columns),
     )
     return Cascade(new_db, removed)

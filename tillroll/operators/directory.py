@@ -27,7 +27,7 @@ class DirectoryResult:
 
 
 def _blocking_keys(db: RetailTables) -> dict[str, DataFrame | None]:
-    sold = db.order_items.select("product_id").where(F.col("product_id").isNotNull())
+    sold = db.order_items.select("product_id").where(F.col("product_id").isNotNull()).distinct()
     return {
         "categories": db.products.select("category_id").where(F.col("category_id").isNotNull()),
         "customers": db.shop_orders.select("customer_id").where(F.col("customer_id").isNotNull()),
@@ -54,7 +54,7 @@ def apply_directory_changes(db: RetailTables, directory_changes: DataFrame) -> D
         )
         if target == "storages":
             gone = applied.outcomes.where(F.col("outcome") == "deleted").select(F.col(key).alias("storage_id"))
-            tables["products"] = db.products.join(gone, "storage_id", "left_anti")
+            tables["products"] = db.products.join(gone, "storage_id", "left_anti").select(*db.products.columns)
         if target == "stores":
             gone = applied.outcomes.where(F.col("outcome") == "deleted").select(key)
             cascaded = delete_stores_cascade(db, gone)

@@ -2,11 +2,13 @@
 
 The streaming jobs keep their state as ordinary Parquet tables written from
 ``foreachBatch``. Batch ``N`` reads what batches before ``N`` wrote and writes
-only its own version or partition, overwriting it if the batch runs again.
-A micro-batch replayed after a failure reads the same input files, so it
-writes the same rows: together with the query checkpoint (which records which
-batches committed), every change is applied exactly once and none is skipped,
-without keeping unbounded state in executor memory.
+only its own folder. A micro-batch replayed after a failure reads the same
+input files and so computes the same rows: if its folder was already committed
+(Spark's ``_SUCCESS`` marker is there) the write is skipped, otherwise the
+folder is empty (a failed write leaves no data files) and is written. Together
+with the query checkpoint, which records the committed batches, every change
+is applied exactly once and none is skipped; nothing is ever deleted, and no
+unbounded state lives in executor memory.
 """
 
 from __future__ import annotations
@@ -50,6 +52,16 @@ def stream_table(
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(root.rstrip("/"))
 
 
+def write_once(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> None:
+    """Write ``df`` to ``path`` unless an earlier attempt already committed it there."""
+    if exists(df.sparkSession, f"{path}/_SUCCESS"):
+        return
+    writer = df.write.mode("append")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
+
+
 def run_to_end(stream: DataFrame, on_batch: Callable[[DataFrame, int], None], checkpoint: str) -> None:
     """Process everything available now, batch by batch, then stop."""
     query = (
@@ -73,7 +85,7 @@ class VersionedTable:
         return f"{self.base}/v={version}"
 
     def write(self, df: DataFrame, version: int) -> None:
-        df.write.mode("overwrite").parquet(self.path(version))
+        write_once(df, self.path(version))
 
     def read(self, version: int) -> DataFrame | None:
         """Version ``version``, or None when it was never written."""
@@ -124,11 +136,5 @@ class BatchLog:
         return rows.where(rows["batch"] == batch_id)
 
     def write(self, df: DataFrame, batch_id: int) -> None:
-        """Write this batch's rows, replacing whatever an earlier attempt of the same batch wrote."""
-        (
-            df.withColumn("batch", F.lit(batch_id).cast("bigint"))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch", *self.partition_by)
-            .parquet(self.base)
-        )
+        """Write this batch's rows under ``batch=<batch_id>``, once."""
+        write_once(df, f"{self.base}/batch={batch_id}", self.partition_by)

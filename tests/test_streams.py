@@ -20,7 +20,7 @@ from tillroll.operators import browse_sql
 from tillroll.schema import ORDER_ITEMS, PRODUCT_CHANGES, SHOP_ORDERS
 from tillroll.sources.tables import read_tables
 from tillroll.streaming import jobs
-from tillroll.streaming.state import stream_table
+from tillroll.streaming.state import BatchLog, stream_table
 
 PARTS = 4
 
@@ -131,8 +131,6 @@ def test_product_changes_apply_once_across_restarts(spark, small_root):
 
 
 def test_a_replayed_batch_writes_its_rows_once(spark):
-    from tillroll.streaming.state import BatchLog
-
     base = os.path.join(tempfile.mkdtemp(prefix="tillroll-log-"), "lines")
     log = BatchLog(spark, base, ORDER_ITEMS)
     batch = spark.createDataFrame([(1, 2, 3, 4), (5, None, None, 6)], ORDER_ITEMS)

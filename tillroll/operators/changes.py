@@ -71,10 +71,13 @@ def apply_in_order(
     new_rows = allocate_keys(
         events.where(ins & F.col("reason").isNull()).drop(key), current, key, floor=key_floor
     )
+    # Every step below reads the changes with their keys resolved; materialise
+    # them once so the key allocation and the de-duplication run only once.
     events = (
         events.where(~ins | F.col("reason").isNotNull())
         .withColumn(key, F.when(~ins, F.col(key)))
         .unionByName(new_rows.select(*events.columns))
+        .checkpoint(eager=True)
     )
 
     event_keys = events.where(F.col(key).isNotNull()).select(key).distinct()

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tillroll.operators import catalog, directory, export, quality, sales
 from tillroll.session import scratch_path
 from tillroll.sources.loader import load_retail_tables
-from tillroll.sources.sinks import write_all, write_snapshot
+from tillroll.sources.sinks import write_each, write_snapshot
 from tillroll.sources.sql import sql_query
 from tillroll.sources.tables import read_changes, read_tables
 
@@ -21,7 +21,7 @@ SALES_BY_CATEGORY_LABELS = ["Категория", "Продано, шт.", "За
 
 # The ad-hoc statement the SQL job runs: orders and pieces per store since a date.
 STORE_ACTIVITY_SQL = """
-SELECT o.store_id, COUNT(DISTINCT o.order_id) AS orders, SUM(li.quantity) AS pieces
+SELECT o.store_id, COUNT(DISTINCT o.order_id) AS orders, CAST(SUM(li.quantity) AS BIGINT) AS pieces
 FROM shop_orders o JOIN order_items li ON li.order_id = o.order_id
 WHERE o.order_date >= ? AND o.store_id IS NOT NULL
 GROUP BY o.store_id
@@ -89,7 +89,7 @@ def apply_directory_changes_job(spark: SparkSession, root: str) -> DataFrame:
     result = directory.apply_directory_changes(db, read_changes(spark, root, "directory_changes"))
     out = scratch_path(spark, "apply_directory_changes")
     names = ["categories", "customers", "shippers", "storages", "stores", "products", "shop_orders", "order_items"]
-    tables = write_all(
+    tables = write_each(
         spark, {**{n: result.db.table(n) for n in names}, "outcomes": result.outcomes}, out
     )
     return tables["outcomes"].orderBy("seq")

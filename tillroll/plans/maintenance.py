@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tillroll.operators import additions, cascade, changes, order_save, validation
 from tillroll.plans.jobs import TODAY
 from tillroll.session import scratch_path
-from tillroll.sources.sinks import write_all, write_snapshot, write_table
+from tillroll.sources.sinks import write_all, write_each, write_snapshot, write_table
 from tillroll.sources.tables import read_changes, read_tables
 
 
@@ -45,7 +45,7 @@ def update_products_job(spark: SparkSession, root: str) -> DataFrame:
     db = read_tables(spark, root)
     applied = changes.update_products(db.products, read_changes(spark, root, "product_changes"))
     out = scratch_path(spark, "update_products")
-    tables = write_all(spark, {"products": applied.table, "rejected": applied.rejected}, out)
+    tables = write_each(spark, {"products": applied.table, "rejected": applied.rejected}, out)
     return tables["products"].orderBy("product_id")
 
 
@@ -116,7 +116,7 @@ def apply_product_changes_job(spark: SparkSession, root: str) -> DataFrame:
         db.products, db.order_items, read_changes(spark, root, "product_changes")
     )
     out = scratch_path(spark, "apply_product_changes")
-    tables = write_all(spark, {"products": applied.table, "rejected": applied.rejected}, out)
+    tables = write_each(spark, {"products": applied.table, "rejected": applied.rejected}, out)
     return tables["products"].orderBy("product_id")
 
 
@@ -126,7 +126,7 @@ def apply_category_changes_job(spark: SparkSession, root: str) -> DataFrame:
         db.categories, db.products, read_changes(spark, root, "directory_changes")
     )
     out = scratch_path(spark, "apply_category_changes")
-    tables = write_all(spark, {"categories": applied.table, "rejected": applied.rejected}, out)
+    tables = write_each(spark, {"categories": applied.table, "rejected": applied.rejected}, out)
     return tables["categories"].orderBy("category_id")
 
 
@@ -136,7 +136,7 @@ def apply_customer_changes_job(spark: SparkSession, root: str) -> DataFrame:
         db.customers, db.shop_orders, read_changes(spark, root, "directory_changes")
     )
     out = scratch_path(spark, "apply_customer_changes")
-    tables = write_all(spark, {"customers": applied.table, "rejected": applied.rejected}, out)
+    tables = write_each(spark, {"customers": applied.table, "rejected": applied.rejected}, out)
     return tables["customers"].orderBy("customer_id")
 
 
@@ -145,7 +145,7 @@ def delete_orders_cascade_job(spark: SparkSession, root: str) -> DataFrame:
     keys = cascade.delete_keys(read_changes(spark, root, "order_changes"), "order_id")
     result = cascade.delete_orders_cascade(db, keys)
     out = scratch_path(spark, "delete_orders_cascade")
-    tables = write_all(
+    tables = write_each(
         spark,
         {
             "removed": result.removed,
@@ -162,7 +162,7 @@ def delete_stores_cascade_job(spark: SparkSession, root: str) -> DataFrame:
     keys = cascade.delete_keys(read_changes(spark, root, "directory_changes"), "row_key", "stores")
     result = cascade.delete_stores_cascade(db, keys)
     out = scratch_path(spark, "delete_stores_cascade")
-    tables = write_all(
+    tables = write_each(
         spark,
         {
             "removed": result.removed,
@@ -180,7 +180,7 @@ def delete_storages_cascade_job(spark: SparkSession, root: str) -> DataFrame:
     keys = cascade.delete_keys(read_changes(spark, root, "directory_changes"), "row_key", "storages")
     result = cascade.delete_storages_cascade(db, keys)
     out = scratch_path(spark, "delete_storages_cascade")
-    tables = write_all(
+    tables = write_each(
         spark,
         {"removed": result.removed, "storages": result.db.storages, "products": result.db.products},
         out,

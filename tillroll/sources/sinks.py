@@ -24,6 +24,11 @@ def write_snapshot(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def write_each(spark: SparkSession, tables: dict[str, DataFrame], base: str) -> dict[str, DataFrame]:
+    """Write each table under ``base/<name>`` and return them read back."""
+    return {name: write_snapshot(spark, df, f"{base}/{name}") for name, df in tables.items()}
+
+
 def write_all(spark: SparkSession, tables: dict[str, DataFrame], base: str) -> dict[str, DataFrame]:
     """Compute every table before writing any, then write each under ``base/<name>``.
 

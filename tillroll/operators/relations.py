@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.operators.joins import left_join_on_key
 from tillroll.schema import KEYS, LABELS
 from tillroll.sources.tables import RetailTables
 
@@ -27,9 +28,16 @@ def label_of(db: RetailTables, table: str) -> DataFrame:
 
 
 def with_labels(df: DataFrame, db: RetailTables, tables: tuple[str, ...], how: str) -> DataFrame:
-    """Add the label of each referenced table, joining on its foreign key column."""
+    """Add the label of each referenced table, joining on its foreign key column.
+
+    Left joins keep rows whose key is NULL out of the shuffle (see
+    ``tillroll.operators.joins``).
+    """
     for table in tables:
-        df = df.join(label_of(db, table), KEYS[table], how)
+        if how == "left":
+            df = left_join_on_key(df, label_of(db, table), KEYS[table])
+        else:
+            df = df.join(label_of(db, table), KEYS[table], how)
     return df
 
 
@@ -105,8 +113,10 @@ def store_orders(db: RetailTables, store_ids: DataFrame | None = None) -> DataFr
 
 def order_customer_phone(db: RetailTables) -> DataFrame:
     """Every order with its customer's phone, or the empty string when there is none."""
-    rows = db.shop_orders.select("order_id", "customer_id").join(
-        db.customers.select("customer_id", "customers_phone"), "customer_id", "left"
+    rows = left_join_on_key(
+        db.shop_orders.select("order_id", "customer_id"),
+        db.customers.select("customer_id", "customers_phone"),
+        "customer_id",
     )
     return rows.select(
         "order_id", "customer_id", F.coalesce(F.col("customers_phone"), F.lit("")).alias("customers_phone")

@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from tillroll.functions.dates import in_trailing_year
+from tillroll.operators.joins import left_join_on_key
 from tillroll.schema import AMOUNT, NO_CATEGORY
 from tillroll.sources.tables import RetailTables
 
@@ -251,7 +252,7 @@ def order_totals(db: RetailTables) -> DataFrame:
     """Every order with its line count, pieces and amount at current list prices."""
     lines = unique_lines(db.order_items)
     per_order = (
-        lines.join(db.products.select("product_id", "price"), "product_id", "left")
+        left_join_on_key(lines, db.products.select("product_id", "price"), "product_id")
         .groupBy("order_id")
         .agg(
             F.count(F.lit(1)).alias("line_count"),

@@ -24,3 +24,36 @@ def left_join_on_key(df: DataFrame, other: DataFrame, key: str) -> DataFrame:
         key, *[c for c in df.columns if c != key], *[F.lit(None).cast(f.dataType).alias(f.name) for f in extra]
     )
     return matched.unionByName(unmatched)
+
+
+# A key carried by more than this share of a table's rows is "hot". At most
+# 1 / HOT_SHARE keys can be hot, which bounds what is broadcast for them.
+HOT_SHARE = 0.001
+
+
+def hot_keys(table: DataFrame, key: str, share: float = HOT_SHARE) -> DataFrame:
+    """Keys of ``table`` holding more than ``share`` of its rows (at most ``1 / share`` of them).
+
+    Counting is one aggregation over the key column alone, partial on the map
+    side, so the hot keys themselves collapse to one row per partition.
+    """
+    total = table.agg(F.count(F.lit(1))).scalar()
+    counts = table.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+    return counts.where(F.col("_n") > total * F.lit(share)).select(key)
+
+
+def join_splitting_hot_keys(big: DataFrame, small: DataFrame, key: str, hot: DataFrame, how: str = "inner") -> DataFrame:
+    """Join ``big`` with ``small`` (one row per key) without sending hot keys through a shuffle.
+
+    Rows of ``big`` with a hot key are joined map-side against a broadcast of
+    the matching rows of ``small`` (at most one per hot key, so its size is
+    bounded by the number of hot keys); all other rows take the ordinary
+    shuffled join, where no key is hot any more. ``how`` is ``inner`` or
+    ``left``; the columns are those of ``big.join(small, key, how)``.
+    """
+    hot = F.broadcast(hot)
+    hot_small = F.broadcast(small.join(hot, key, "left_semi"))
+    hot_rows = big.join(hot, key, "left_semi").join(hot_small, key, how)
+    cold = big.join(hot, key, "left_anti")
+    cold_rows = left_join_on_key(cold, small, key) if how == "left" else cold.join(small, key, how)
+    return hot_rows.unionByName(cold_rows)

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.operators.joins import left_join_on_key
+from tillroll.operators.joins import hot_keys, join_splitting_hot_keys, left_join_on_key
 from tillroll.schema import KEYS, LABELS
 from tillroll.sources.tables import RetailTables
 
@@ -73,7 +73,8 @@ def order_lines(db: RetailTables, order_ids: DataFrame | None = None) -> DataFra
     """
     lines = db.order_items.join(parent_keys(db, "shop_orders", order_ids), "order_id", "left_semi")
     lines = lines.dropDuplicates(["order_id", "item_id"])
-    rows = lines.join(db.products.select("product_id", "product_name"), "product_id")
+    hot = hot_keys(db.order_items.select("product_id"), "product_id")
+    rows = join_splitting_hot_keys(lines, db.products.select("product_id", "product_name"), "product_id", hot)
     return rows.select("item_id", "quantity", "product_name", "order_id").orderBy("order_id", "item_id")
 
 

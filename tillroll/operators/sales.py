@@ -14,9 +14,10 @@ Shape of every plan here, chosen for a fact table with one very hot product:
    the hot product never meets a single task with all its rows.
 4. The amount is ``price * sum(quantity)`` per product, joined after the
    aggregation, so the per-line join with products is avoided wherever the
-   grouping is by product. Where it is not (category, store, customer), the
-   join runs on partially aggregated pairs and adaptive execution splits the
-   skewed partition of the hot product.
+   grouping is by product. Where it is not (category, store, customer, order),
+   the join runs on partially aggregated pairs and splits off the hot
+   products: their lines meet a broadcast of just those products' rows
+   (bounded by their number), the rest take the shuffled join.
 """
 
 from __future__ import annotations
@@ -28,11 +29,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from tillroll.functions.dates import in_trailing_year
-from tillroll.operators.joins import left_join_on_key
+from tillroll.operators.joins import hot_keys, join_splitting_hot_keys
 from tillroll.schema import AMOUNT, NO_CATEGORY
 from tillroll.sources.tables import RetailTables
 
 
+def hot_products(db: RetailTables) -> DataFrame:
+    """Products on more than a thousandth of all order lines (at most a thousand of them)."""
+    return hot_keys(db.order_items.select("product_id"), "product_id")
+
+
 def qualifying_orders(orders: DataFrame, as_of: dt.date | str | None = None, trailing_year: bool = False) -> DataFrame:
     """Orders whose lines count as sales: all of them, or those dated in the trailing year."""
     if trailing_year:
@@ -128,7 +134,9 @@ def sales_by_category_report(
         .groupBy("product_id", "order_id")
         .agg(F.sum("quantity").alias("quantity"))
     )
-    priced = pairs.join(products.select("product_id", "cat_key", "price"), "product_id")
+    priced = join_splitting_hot_keys(
+        pairs, products.select("product_id", "cat_key", "price"), "product_id", hot_products(db)
+    )
     per_order = priced.groupBy("cat_key", "order_id").agg(
         F.sum("quantity").alias("quantity"),
         F.sum(F.col("quantity") * F.col("price")).alias("amount"),
@@ -181,10 +189,9 @@ def _store_or_customer_sales(
         .join(orders.select("order_id", key), "order_id")
         .dropDuplicates(["order_id", "item_id"])
     )
+    per_pair = lines.groupBy(key, "order_id", "product_id").agg(F.sum("quantity").alias("quantity"))
     per_order = (
-        lines.groupBy(key, "order_id", "product_id")
-        .agg(F.sum("quantity").alias("quantity"))
-        .join(db.products.select("product_id", "price"), "product_id")
+        join_splitting_hot_keys(per_pair, db.products.select("product_id", "price"), "product_id", hot_products(db))
         .groupBy(key, "order_id")
         .agg(
             F.sum("quantity").alias("quantity"),
@@ -252,7 +259,9 @@ def order_totals(db: RetailTables) -> DataFrame:
     """Every order with its line count, pieces and amount at current list prices."""
     lines = unique_lines(db.order_items)
     per_order = (
-        left_join_on_key(lines, db.products.select("product_id", "price"), "product_id")
+        join_splitting_hot_keys(
+            lines, db.products.select("product_id", "price"), "product_id", hot_products(db), how="left"
+        )
         .groupBy("order_id")
         .agg(
             F.count(F.lit(1)).alias("line_count"),
@@ -316,10 +325,9 @@ def monthly_sales_by_store(db: RetailTables) -> DataFrame:
         .join(orders, "order_id")
         .dropDuplicates(["order_id", "item_id"])
     )
+    per_pair = lines.groupBy("store_id", "month", "order_id", "product_id").agg(F.sum("quantity").alias("quantity"))
     per_order = (
-        lines.groupBy("store_id", "month", "order_id", "product_id")
-        .agg(F.sum("quantity").alias("quantity"))
-        .join(db.products.select("product_id", "price"), "product_id")
+        join_splitting_hot_keys(per_pair, db.products.select("product_id", "price"), "product_id", hot_products(db))
         .groupBy("store_id", "month", "order_id")
         .agg(
             F.sum("quantity").alias("quantity"),
@@ -358,7 +366,9 @@ def sales_by_shipper(db: RetailTables) -> DataFrame:
     groups = products.groupBy("grp_key").agg(F.max("grp_name").alias("grp_name"))
     pairs = sale_lines(db).groupBy("product_id", "order_id").agg(F.sum("quantity").alias("quantity"))
     per_order = (
-        pairs.join(products.select("product_id", "grp_key", "price"), "product_id")
+        join_splitting_hot_keys(
+            pairs, products.select("product_id", "grp_key", "price"), "product_id", hot_products(db)
+        )
         .groupBy("grp_key", "order_id")
         .agg(F.sum("quantity").alias("quantity"), F.sum(F.col("quantity") * F.col("price")).alias("amount"))
     )

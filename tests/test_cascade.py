@@ -7,6 +7,7 @@ import datetime as dt
 import pytest
 
 from tillroll.operators import cascade, order_save
+from tillroll.operators.changes import insert_rows, update_rows
 from tillroll.schema import (
     CATEGORIES,
     CUSTOMERS,
@@ -104,3 +105,33 @@ def test_save_orders_with_lines_small_story(spark, db):
         ("order_items", 3): "no product",
         ("order_items", 6): "no order",
     }
+
+
+def test_generic_delete_matches_the_storage_cascade(spark, db):
+    keys = spark.createDataFrame([(2,), (3,), (7,)], "storage_id BIGINT")
+    generic = cascade.delete_rows(db, "storages", keys)
+    specific = cascade.delete_storages_cascade(db, keys)
+    assert rows(generic.removed) == rows(specific.removed)
+    assert rows(generic.db.products) == rows(specific.db.products)
+
+
+def test_generic_delete_of_stores_takes_orders_and_lines(spark, db):
+    keys = spark.createDataFrame([(2,), (5,)], "store_id BIGINT")
+    generic = cascade.delete_rows(db, "stores", keys)
+    specific = cascade.delete_stores_cascade(db, keys)
+    assert sorted(r[:2] for r in rows(generic.removed)) == rows(specific.removed)
+    assert rows(generic.db.order_items) == rows(specific.db.order_items)
+
+
+def test_generic_delete_restricts_referenced_products(spark, db):
+    keys = spark.createDataFrame([(1,), (4,)], "product_id BIGINT")
+    result = cascade.delete_rows(db, "products", keys)
+    assert rows(result.removed) == [("products", 1, "blocked"), ("products", 4, "deleted")]
+
+
+def test_insert_and_patch_update(spark, db):
+    new = spark.createDataFrame([(20, "Yard 2"), (10, None)], "seq BIGINT, storage_address STRING")
+    grown = insert_rows(db.storages, "storage_id", new)
+    assert rows(grown) == [(1, "Dock"), (2, "Mill"), (3, "Yard"), (4, None), (5, "Yard 2")]
+    patch = spark.createDataFrame([(1, None), (9, "nowhere")], "storage_id BIGINT, storage_address STRING")
+    assert rows(update_rows(db.storages, "storage_id", patch)) == [(1, None), (2, "Mill"), (3, "Yard")]

@@ -8,10 +8,12 @@ row, and the doomed keys of one level never pass through the driver.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.schema import KEYS, RELATIONSHIPS
 from tillroll.sources.tables import RetailTables
 
 
@@ -97,3 +99,79 @@ def delete_storages_cascade(db: RetailTables, storage_ids: DataFrame) -> Cascade
         products=db.products.join(free, "storage_id", "left_anti").select(*db.products.columns),
     )
     return Cascade(new_db, removed)
+
+
+# What deleting a parent row does to the child rows that refer to it, per
+# foreign key: the child rows go too ("cascade"), or the parent stays ("restrict").
+DEFAULT_POLICIES: dict[str, str] = {
+    "order_items.order_id": "cascade",
+    "shop_orders.store_id": "cascade",
+    "products.storage_id": "cascade",
+    "order_items.product_id": "restrict",
+    "shop_orders.customer_id": "restrict",
+    "products.category_id": "restrict",
+    "products.shipper_id": "restrict",
+}
+
+
+def _children_of(table: str):
+    return [rel for rel in RELATIONSHIPS if rel.parent == table]
+
+
+def blocked_keys(db: RetailTables, table: str, keys: DataFrame, policies: dict[str, str]) -> DataFrame:
+    """Keys of ``table`` among ``keys`` whose deletion some restricting child row forbids.
+
+    A restricting relationship blocks a key with any child row on it; a
+    cascading one blocks it when one of the child rows it would take is itself
+    blocked further down. Each level is a semi-join, so nothing is collected.
+    """
+    key = KEYS[table]
+    keys = keys.toDF(key)
+    parts = []
+    for rel in _children_of(table):
+        refs = db.table(rel.child).join(keys.withColumnRenamed(key, rel.column), rel.column, "left_semi")
+        if policies.get(rel.name, "restrict") == "restrict":
+            parts.append(refs.select(F.col(rel.column).alias(key)))
+        else:
+            child_key = KEYS[rel.child]
+            pairs = refs.select(child_key, rel.column)
+            below = blocked_keys(db, rel.child, pairs.select(child_key).distinct(), policies)
+            parts.append(pairs.join(below, child_key, "left_semi").select(F.col(rel.column).alias(key)))
+    if not parts:
+        return keys.where(F.lit(False))
+    return reduce(DataFrame.unionByName, parts).where(F.col(key).isNotNull()).distinct()
+
+
+def _delete_free(db: RetailTables, table: str, keys: DataFrame, policies: dict[str, str]) -> tuple[RetailTables, list[DataFrame]]:
+    key = KEYS[table]
+    removed = [_removed(db.table(table).join(keys, key, "left_semi").select(key).distinct(), table, key)]
+    new_db = db.with_tables(**{table: db.table(table).join(keys, key, "left_anti").select(*db.table(table).columns)})
+    for rel in _children_of(table):
+        if policies.get(rel.name, "restrict") != "cascade":
+            continue
+        child_key = KEYS[rel.child]
+        doomed = db.table(rel.child).join(keys.withColumnRenamed(key, rel.column), rel.column, "left_semi")
+        new_db, more = _delete_free(new_db, rel.child, doomed.select(child_key).distinct(), policies)
+        removed += more
+    return new_db, removed
+
+
+def delete_rows(
+    db: RetailTables, table: str, keys: DataFrame, policies: dict[str, str] | None = None
+) -> Cascade:
+    """Delete rows of ``table`` by key under the delete policy of every foreign key.
+
+    Restricted keys are found first, all the way down the cascades, and are
+    reported with outcome ``blocked``; the other keys are deleted together with
+    everything that cascades from them (outcome ``deleted``).
+    """
+    policies = {**DEFAULT_POLICIES, **(policies or {})}
+    key = KEYS[table]
+    keys = keys.toDF(key).where(F.col(key).isNotNull()).distinct()
+    blocked = blocked_keys(db, table, keys, policies)
+    free = keys.join(blocked, key, "left_anti")
+    new_db, removed = _delete_free(db, table, free, policies)
+    report = reduce(DataFrame.unionByName, removed).withColumn("outcome", F.lit("deleted")).unionByName(
+        _removed(blocked, table, key, "blocked")
+    )
+    return Cascade(new_db, report)

@@ -311,3 +311,40 @@ def apply_customer_changes(customers: DataFrame, shop_orders: DataFrame, directo
     """Customer upserts and deletes; a customer with orders cannot go."""
     used = shop_orders.select("customer_id").where(F.col("customer_id").isNotNull())
     return apply_directory(customers, "customers", directory_changes, used)
+
+
+def insert_rows(table: DataFrame, key: str, rows: DataFrame) -> DataFrame:
+    """``table`` with ``rows`` added under fresh keys after its largest one, numbered by ``seq``.
+
+    ``rows`` carries ``seq`` and any of the table's non-key columns; missing
+    columns are NULL.
+    """
+    types = {f.name: f.dataType for f in table.schema.fields}
+    new = allocate_keys(rows.drop(key) if key in rows.columns else rows, table, key)
+    return table.unionByName(
+        new.select(
+            *[
+                (F.col(c) if c in new.columns else F.lit(None)).cast(types[c]).alias(c)
+                for c in table.columns
+            ]
+        )
+    )
+
+
+def update_rows(table: DataFrame, key: str, patch: DataFrame) -> DataFrame:
+    """Set the columns present in ``patch`` on the rows with its keys; other columns keep their values.
+
+    A patch value may be NULL, which sets the column to NULL: a match flag, not
+    ``coalesce``, decides which value wins. Keys naming no row change nothing.
+    """
+    changed = [c for c in patch.columns if c != key]
+    renamed = patch.select(key, *[F.col(c).alias(f"_new_{c}") for c in changed]).withColumn("_hit", F.lit(True))
+    joined = table.join(renamed, key, "left")
+    return joined.select(
+        *[
+            F.when(F.col("_hit"), F.col(f"_new_{c}")).otherwise(F.col(c)).cast(table.schema[c].dataType).alias(c)
+            if c in changed
+            else F.col(c)
+            for c in table.columns
+        ]
+    )

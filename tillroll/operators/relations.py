@@ -149,3 +149,8 @@ def lookup_by_key(df: DataFrame, key: str, keys: DataFrame) -> DataFrame:
 def browse_table(db: RetailTables, table: str) -> DataFrame:
     """A table as its editor lists it: every row as stored, in ascending key order."""
     return db.table(table).orderBy(KEYS[table])
+
+
+def project_labeled(df: DataFrame, columns: list[tuple[str, str]]) -> DataFrame:
+    """Pick, order and relabel columns for display: ``[(column, label), ...]``; others (keys) are hidden."""
+    return df.select(*[F.col(name).alias(label) for name, label in columns])

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.dates import as_of_column
 from tillroll.operators.changes import PRODUCT_SET_COLUMNS, parsed_product_changes
+from tillroll.operators.joins import left_join_on_key
 from tillroll.operators.keys import allocate_keys, smallest_key
 from tillroll.operators.validation import unique_changes
 from tillroll.schema import PRICE
@@ -70,9 +71,7 @@ def add_order_items(
     orders = shop_orders.select("order_id").withColumn("_order", F.lit(True))
     known = products.select("product_id").withColumn("_product", F.lit(True))
     candidates = (
-        _inserts(order_item_changes)
-        .join(orders, "order_id", "left")
-        .join(known, "product_id", "left")
+        left_join_on_key(left_join_on_key(_inserts(order_item_changes), orders, "order_id"), known, "product_id")
         .withColumn(
             "reason",
             F.when(F.col("order_id").isNull() | (F.col("order_id") <= 0), F.lit("unsaved order"))

@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.text import is_blank, parse_id, parse_price, well_formed_id, well_formed_price
 from tillroll.operators.keys import allocate_keys
+from tillroll.operators.joins import left_join_on_key
 from tillroll.operators.validation import unique_changes
 
 MIN_SEQ = -(2**63)
@@ -101,13 +102,13 @@ def apply_in_order(
         F.when(F.col("_initial"), F.lit(MIN_SEQ)).otherwise(F.col("_ins_seq")).alias("_from"),
         F.coalesce(F.col("_blocked"), F.lit(False)).alias("_blocked"),
     )
-    judged = events.join(info, key, "left")
+    judged = left_join_on_key(events, info, key)
     first_delete = (
         judged.where((F.col("op") == "delete") & (F.col("seq") > F.col("_from")) & ~F.col("_blocked"))
         .groupBy(key)
         .agg(F.min("seq").alias("_until"))
     )
-    judged = judged.join(first_delete, key, "left")
+    judged = left_join_on_key(judged, first_delete, key)
     exists = (
         F.col("_from").isNotNull()
         & (F.col("seq") > F.col("_from"))

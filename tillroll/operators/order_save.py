@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.dates import as_of_column
 from tillroll.operators.changes import Applied, apply_in_order
+from tillroll.operators.joins import left_join_on_key
 from tillroll.operators.keys import allocate_keys
 from tillroll.operators.validation import unique_changes
 from tillroll.sources.tables import RetailTables
@@ -90,8 +91,7 @@ def save_orders_with_lines(
     saved_orders = orders.table.select("order_id").withColumn("_order", F.lit(True))
     known_products = db.products.select("product_id").withColumn("_product", F.lit(True))
     line_set = (
-        mapped.join(saved_orders, "order_id", "left")
-        .join(known_products, "product_id", "left")
+        left_join_on_key(left_join_on_key(mapped, saved_orders, "order_id"), known_products, "product_id")
         .select(
             "seq",
             "op",

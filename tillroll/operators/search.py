@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.text import contains_text
+from tillroll.operators.joins import left_join_on_key
 from tillroll.operators.relations import PRODUCT_LABEL_TABLES, products_resolved, with_labels
 from tillroll.sources.tables import RetailTables
 
@@ -98,7 +99,7 @@ def search_orders(orders: DataFrame, db: RetailTables, text: str) -> DataFrame:
     if number is None:
         return _orders_by_surname(orders, db, text)
     hits = matching_customers(db, text).withColumn("surname_hit", F.lit(True))
-    joined = orders.join(hits, "customer_id", "left")
+    joined = left_join_on_key(orders, hits, "customer_id")
     return joined.where((F.col("order_id") == F.lit(number)) | F.col("surname_hit").isNotNull()).select(
         *orders.columns
     )

@@ -7,6 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.operators.joins import hot_keys
 from tillroll.schema import KEYS, RELATIONSHIPS
 from tillroll.sources.tables import RetailTables
 
@@ -69,21 +70,37 @@ def approx_orders_per_product(order_items: DataFrame) -> DataFrame:
     """Per product id on the lines: exact distinct lines and an estimate of distinct orders.
 
     Copies are dropped first (one shuffle by ``item_id``, which no product's
-    skew reaches), so the per-product aggregation needs no distinct-aggregate
-    expansion: it counts rows and merges fixed-size HyperLogLog++ sketches,
-    map-side first.
+    skew reaches). The products on more than a thousandth of the lines (at most
+    a thousand of them) get HyperLogLog++ sketches, merged map-side, so their
+    many orders are never shuffled as pairs; every other product has few
+    orders, which are counted exactly from its (product, order) pairs, because
+    a fixed-size sketch per product would cost more than those pairs. Both
+    parts stay within the estimate's tolerance: the sketch's relative error is
+    about 1%, the exact count has none.
     """
     lines = order_items.where(F.col("product_id").isNotNull()).groupBy("item_id", "product_id").agg(
         F.any_value("order_id").alias("order_id")
     )
-    return (
-        lines.groupBy("product_id")
+    hot = F.broadcast(hot_keys(order_items.select("product_id"), "product_id"))
+    sketched = (
+        lines.join(hot, "product_id", "left_semi")
+        .groupBy("product_id")
         .agg(
             F.count(F.lit(1)).alias("exact_lines"),
             F.approx_count_distinct("order_id", APPROX_RSD).alias("orders_estimate"),
         )
-        .orderBy("product_id")
     )
+    counted = (
+        lines.join(hot, "product_id", "left_anti")
+        .groupBy("product_id", "order_id")
+        .agg(F.count(F.lit(1)).alias("_lines"))
+        .groupBy("product_id")
+        .agg(
+            F.sum("_lines").cast("bigint").alias("exact_lines"),
+            F.count("order_id").cast("bigint").alias("orders_estimate"),
+        )
+    )
+    return sketched.unionByName(counted).orderBy("product_id")
 
 
 def approx_customers_per_store(shop_orders: DataFrame) -> DataFrame:

@@ -38,12 +38,31 @@ def _bucket(col: str) -> F.Column:
     return F.floor(F.col(col) / F.lit(BUCKET_WIDTH)).cast("bigint")
 
 
+# At most this many bucket numbers are fetched to prune a log scan; a batch
+# touching more buckets reads the whole log instead (same result, more I/O).
+MAX_PRUNED_BUCKETS = 10_000
+
+
+def in_buckets_of(log_rows: DataFrame, batch_rows: DataFrame) -> DataFrame:
+    """The logged rows in the key buckets the batch touches.
+
+    New lines and changes carry recent, dense keys, so a batch touches a few
+    buckets. Their numbers (a bounded list, never rows) filter the partition
+    column, so the scan reads only those bucket folders of the log.
+    """
+    touched = batch_rows.select("bucket").distinct().limit(MAX_PRUNED_BUCKETS + 1).collect()
+    if len(touched) > MAX_PRUNED_BUCKETS:
+        return log_rows
+    return log_rows.where(F.col("bucket").isin([row["bucket"] for row in touched]))
+
+
 def new_lines(batch: DataFrame, batch_id: int, lines: BatchLog) -> DataFrame:
     """Lines of the batch whose item id no earlier batch delivered, one row each."""
     fresh = batch.dropDuplicates(["item_id"]).withColumn("bucket", _bucket("item_id"))
     seen = lines.before(batch_id)
     if seen is not None:
-        fresh = fresh.join(seen.select("bucket", "item_id"), ["bucket", "item_id"], "left_anti")
+        seen = in_buckets_of(seen.select("bucket", "item_id"), fresh)
+        fresh = fresh.join(seen, ["bucket", "item_id"], "left_anti")
     return fresh.select(*LINE_COLUMNS, "bucket")
 
 
@@ -86,9 +105,8 @@ def sales_by_product_stream(spark: SparkSession, stream: DataFrame, products: Da
         )
         seen = pairs.before(batch_id)
         if seen is not None:
-            batch_pairs = batch_pairs.join(
-                seen.select("bucket", "product_id", "order_id"), ["bucket", "product_id", "order_id"], "left_anti"
-            )
+            seen = in_buckets_of(seen.select("bucket", "product_id", "order_id"), batch_pairs)
+            batch_pairs = batch_pairs.join(seen, ["bucket", "product_id", "order_id"], "left_anti")
         pairs.write(batch_pairs, batch_id)
         new_pairs = pairs.of_batch(batch_id).groupBy("product_id").agg(F.count(F.lit(1)).alias("d_orders"))
         delta = (
@@ -161,22 +179,22 @@ def apply_product_changes_stream(
     above every key handed out before, including keys deleted since.
     """
     current = VersionedTable(spark, f"{state_dir}/products", PRODUCTS)
-    outcomes = BatchLog(spark, f"{state_dir}/outcomes", PRODUCTS)
+    outcomes = BatchLog(spark, f"{state_dir}/outcomes", PRODUCTS, partition_by=("bucket",))
     initial_top = products.agg(F.max("product_id")).scalar()
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         table = current.latest(before=batch_id)
         if table is None:
             table = products
-        fresh = batch.dropDuplicates(["seq"])
+        fresh = batch.dropDuplicates(["seq"]).withColumn("bucket", _bucket("seq"))
         done = outcomes.before(batch_id)
         floor = initial_top
         if done is not None:
-            fresh = fresh.join(done.select("seq"), "seq", "left_anti")
+            fresh = fresh.join(in_buckets_of(done.select("bucket", "seq"), fresh), ["bucket", "seq"], "left_anti")
             inserted = done.where(F.col("outcome") == "inserted")
             floor = F.greatest(initial_top, inserted.agg(F.max("product_id")).scalar())
-        applied = apply_product_changes(table, order_items, fresh, key_floor=floor)
-        outcomes.write(applied.outcomes, batch_id)
+        applied = apply_product_changes(table, order_items, fresh.drop("bucket"), key_floor=floor)
+        outcomes.write(applied.outcomes.withColumn("bucket", _bucket("seq")), batch_id)
         current.write(applied.table, batch_id)
 
     run_to_end(stream, on_batch, f"{state_dir}/checkpoint")

@@ -19,6 +19,8 @@ CASES = [
     (jobs.top_products_last_year_job, sales_sql.TOP_PRODUCTS_LAST_YEAR_SQL),
     (jobs.monthly_sales_by_store_job, sales_sql.MONTHLY_SALES_BY_STORE_SQL),
     (jobs.sales_by_shipper_job, sales_sql.SALES_BY_SHIPPER_SQL),
+    (jobs.dormant_customers_job, sales_sql.DORMANT_CUSTOMERS_SQL),
+    (jobs.basket_size_by_store_job, sales_sql.BASKET_SIZE_BY_STORE_SQL),
 ]
 
 

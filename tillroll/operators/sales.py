@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from tillroll.functions.dates import in_trailing_year
+from tillroll.functions.dates import as_of_column, in_trailing_year
 from tillroll.operators.joins import hot_keys, join_splitting_hot_keys
 from tillroll.schema import AMOUNT, NO_CATEGORY
 from tillroll.sources.tables import RetailTables
@@ -385,3 +385,59 @@ def sales_by_shipper(db: RetailTables) -> DataFrame:
         F.coalesce(F.col("total_amount"), F.lit(0)).cast(AMOUNT).alias("total_amount"),
     )
     return rows.orderBy(F.desc("total_quantity"), F.asc_nulls_first("shipper_id"))
+
+
+def dormant_customers(db: RetailTables, as_of: dt.date | str | None = None) -> DataFrame:
+    """Customers who ordered before the trailing year ending on ``as_of`` but not within it.
+
+    Only orders dated up to ``as_of`` count. One row per such customer of the
+    customer table, with the number of those orders and the date of the last
+    one; the longest dormant come first.
+    """
+    end = as_of_column(as_of)
+    orders = db.shop_orders.where(F.col("customer_id").isNotNull() & (F.col("order_date") <= end))
+    per_customer = orders.groupBy("customer_id").agg(
+        F.count(F.lit(1)).alias("orders_count"), F.max("order_date").alias("last_order_date")
+    )
+    dormant = per_customer.where(F.col("last_order_date") < F.add_months(end, -12))
+    return (
+        db.customers.select("customer_id", "surname")
+        .join(dormant, "customer_id")
+        .select("customer_id", "surname", F.col("orders_count").cast("bigint"), "last_order_date")
+        .orderBy("last_order_date", "customer_id")
+    )
+
+
+def basket_size_by_store(db: RetailTables) -> DataFrame:
+    """Per store of the store table: orders with lines, and the average lines and pieces per such order.
+
+    Lines are counted once per item id; NULL quantities add no pieces. The
+    lines are shuffled once, by order, and summed per order inside that
+    partitioning before the per-store aggregation, which is partial.
+    """
+    orders = db.shop_orders.where(F.col("store_id").isNotNull()).select("order_id", "store_id")
+    lines = (
+        db.order_items.repartition("order_id")
+        .join(orders, "order_id")
+        .dropDuplicates(["order_id", "item_id"])
+    )
+    per_order = lines.groupBy("store_id", "order_id").agg(
+        F.count(F.lit(1)).alias("lines"), F.coalesce(F.sum("quantity"), F.lit(0)).alias("pieces")
+    )
+    per_store = per_order.groupBy("store_id").agg(
+        F.count(F.lit(1)).alias("orders_with_lines"),
+        F.sum("lines").alias("lines"),
+        F.sum("pieces").alias("pieces"),
+    )
+    return (
+        db.stores.select("store_id", "store_name")
+        .join(per_store, "store_id")
+        .select(
+            "store_id",
+            "store_name",
+            F.col("orders_with_lines").cast("bigint"),
+            (F.col("lines") / F.col("orders_with_lines")).alias("avg_lines"),
+            (F.col("pieces") / F.col("orders_with_lines")).alias("avg_pieces"),
+        )
+        .orderBy("store_id")
+    )

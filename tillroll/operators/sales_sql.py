@@ -224,3 +224,33 @@ SELECT g.grp_key AS shipper_id, g.grp_name AS shipper_name,
 FROM groups g LEFT JOIN m ON m.grp_key IS NOT DISTINCT FROM g.grp_key
 ORDER BY total_quantity DESC, shipper_id NULLS FIRST
 """
+
+DORMANT_CUSTOMERS_SQL = """
+WITH o AS (
+  SELECT customer_id, COUNT(*) AS n, MAX(order_date) AS last_d
+  FROM shop_orders
+  WHERE customer_id IS NOT NULL AND order_date <= DATE '2024-02-29'
+  GROUP BY customer_id
+)
+SELECT c.customer_id, c.surname, CAST(o.n AS BIGINT) AS orders_count, o.last_d AS last_order_date
+FROM customers c JOIN o ON o.customer_id = c.customer_id
+WHERE o.last_d < DATE '2023-02-28'
+ORDER BY last_order_date, c.customer_id
+"""
+
+BASKET_SIZE_BY_STORE_SQL = """
+WITH lines AS (
+  SELECT DISTINCT li.item_id, li.quantity, li.product_id, li.order_id, o.store_id
+  FROM order_items li JOIN shop_orders o ON o.order_id = li.order_id
+  WHERE o.store_id IS NOT NULL
+), per_order AS (
+  SELECT store_id, order_id, COUNT(*) AS n_lines, COALESCE(SUM(quantity), 0) AS pieces
+  FROM lines GROUP BY store_id, order_id
+)
+SELECT s.store_id, s.store_name, CAST(COUNT(*) AS BIGINT) AS orders_with_lines,
+       CAST(SUM(p.n_lines) AS DOUBLE) / COUNT(*) AS avg_lines,
+       CAST(SUM(p.pieces) AS DOUBLE) / COUNT(*) AS avg_pieces
+FROM stores s JOIN per_order p ON p.store_id = s.store_id
+GROUP BY s.store_id, s.store_name
+ORDER BY s.store_id
+"""

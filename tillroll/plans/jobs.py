@@ -90,6 +90,14 @@ def sales_by_shipper_job(spark: SparkSession, root: str) -> DataFrame:
     return sales.sales_by_shipper(read_tables(spark, root))
 
 
+def dormant_customers_job(spark: SparkSession, root: str) -> DataFrame:
+    return sales.dormant_customers(read_tables(spark, root), REPORT_DATE)
+
+
+def basket_size_by_store_job(spark: SparkSession, root: str) -> DataFrame:
+    return sales.basket_size_by_store(read_tables(spark, root))
+
+
 def customer_purchase_history_job(spark: SparkSession, root: str) -> DataFrame:
     return sales.customer_purchase_history(read_tables(spark, root))
 

@@ -135,3 +135,15 @@ def test_insert_and_patch_update(spark, db):
     assert rows(grown) == [(1, "Dock"), (2, "Mill"), (3, "Yard"), (4, None), (5, "Yard 2")]
     patch = spark.createDataFrame([(1, None), (9, "nowhere")], "storage_id BIGINT, storage_address STRING")
     assert rows(update_rows(db.storages, "storage_id", patch)) == [(1, None), (2, "Mill"), (3, "Yard")]
+
+
+def test_new_line_keys_follow_the_largest_key_given(spark, db):
+    # Made-up session: the order holding the largest line id is deleted first.
+    orders = db.shop_orders.unionByName(spark.createDataFrame([(20, None, 1, 1)], SHOP_ORDERS))
+    items = db.order_items.unionByName(spark.createDataFrame([(500, 1, 1, 20)], ORDER_ITEMS))
+    session = db.with_tables(shop_orders=orders, order_items=items)
+    order_changes = spark.createDataFrame([(1, "delete", 20, None, None, None, T)], ORDER_CHANGES)
+    line_changes = spark.createDataFrame([(1, "insert", None, 2, 1, 12, T)], ORDER_ITEM_CHANGES)
+    saved = order_save.save_orders_with_lines(session, order_changes, line_changes, D(2025, 1, 1))
+    keys = {r.item_id for r in saved.db.order_items.collect()}
+    assert 500 not in keys and 501 in keys

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.dates import as_of_column
 from tillroll.operators.changes import Applied, apply_in_order
 from tillroll.operators.joins import left_join_on_key
-from tillroll.operators.keys import allocate_keys
+from tillroll.operators.keys import allocate_keys, largest_key
 from tillroll.operators.validation import unique_changes
 from tillroll.sources.tables import RetailTables
 
@@ -104,6 +104,10 @@ def save_orders_with_lines(
             "order_id",
         )
     )
-    lines = apply_in_order(lines_now, "item_id", line_set, LINE_COLUMNS)
+    # New line keys follow the largest item id of the lines as given, even if
+    # that line went with a deleted order: a key is never handed out twice.
+    lines = apply_in_order(
+        lines_now, "item_id", line_set, LINE_COLUMNS, key_floor=largest_key(db.order_items, "item_id")
+    )
     new_db = db.with_tables(shop_orders=orders.table, order_items=lines.table)
     return SavedOrders(new_db, orders, lines)

@@ -139,3 +139,11 @@ def test_a_replayed_batch_writes_its_rows_once(spark):
     log.write(batch.limit(1), 1)
     assert log.all().count() == 3
     assert log.before(1).count() == 2
+
+
+def test_a_log_of_empty_batches_reads_as_empty(spark):
+    base = os.path.join(tempfile.mkdtemp(prefix="tillroll-log-"), "lines")
+    log = BatchLog(spark, base, ORDER_ITEMS)
+    log.write(spark.createDataFrame([], ORDER_ITEMS), 0)
+    assert log.all().count() == 0
+    assert log.before(1).count() == 0

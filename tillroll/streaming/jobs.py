@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from tillroll.operators.changes import apply_product_changes
 from tillroll.operators.orders import latest_orders
@@ -24,6 +24,19 @@ from tillroll.streaming.state import BatchLog, VersionedTable, run_to_end
 BUCKET_WIDTH = 1 << 20
 
 LINE_COLUMNS = ORDER_ITEMS.fieldNames()
+BUCKET = StructField("bucket", LongType())
+LINE_LOG = StructType([*ORDER_ITEMS.fields, BUCKET])
+PAIR_LOG = StructType([StructField("product_id", LongType()), StructField("order_id", LongType()), BUCKET])
+OUTCOME_LOG = StructType(
+    [
+        StructField("seq", LongType()),
+        StructField("op", StringType()),
+        StructField("product_id", LongType()),
+        StructField("outcome", StringType()),
+        StructField("reason", StringType()),
+        BUCKET,
+    ]
+)
 TOTALS = StructType(
     [
         StructField("product_id", LongType()),
@@ -68,7 +81,7 @@ def new_lines(batch: DataFrame, batch_id: int, lines: BatchLog) -> DataFrame:
 
 def ingest_order_items(spark: SparkSession, stream: DataFrame, state_dir: str) -> DataFrame:
     """Append each delivered line once to ``state_dir/lines``; re-sent copies are dropped."""
-    lines = BatchLog(spark, f"{state_dir}/lines", ORDER_ITEMS, partition_by=("bucket",))
+    lines = BatchLog(spark, f"{state_dir}/lines", LINE_LOG, partition_by=("bucket",))
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         lines.write(new_lines(batch, batch_id, lines), batch_id)
@@ -89,8 +102,8 @@ def sales_by_product_stream(spark: SparkSession, stream: DataFrame, products: Da
     the previous version of the totals and a new version is published. The
     amount is the current list price times the pieces, joined at publication.
     """
-    lines = BatchLog(spark, f"{state_dir}/lines", ORDER_ITEMS, partition_by=("bucket",))
-    pairs = BatchLog(spark, f"{state_dir}/pairs", ORDER_ITEMS, partition_by=("bucket",))
+    lines = BatchLog(spark, f"{state_dir}/lines", LINE_LOG, partition_by=("bucket",))
+    pairs = BatchLog(spark, f"{state_dir}/pairs", PAIR_LOG, partition_by=("bucket",))
     totals = VersionedTable(spark, f"{state_dir}/totals", TOTALS)
     known = products.select("product_id")
 
@@ -179,7 +192,7 @@ def apply_product_changes_stream(
     above every key handed out before, including keys deleted since.
     """
     current = VersionedTable(spark, f"{state_dir}/products", PRODUCTS)
-    outcomes = BatchLog(spark, f"{state_dir}/outcomes", PRODUCTS, partition_by=("bucket",))
+    outcomes = BatchLog(spark, f"{state_dir}/outcomes", OUTCOME_LOG, partition_by=("bucket",))
     initial_top = products.agg(F.max("product_id")).scalar()
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
@@ -204,4 +217,4 @@ def apply_product_changes_stream(
 
 def applied_product_changes(spark: SparkSession, state_dir: str) -> DataFrame | None:
     """Every change the product stream has handled, with its outcome and the reason for a rejection."""
-    return BatchLog(spark, f"{state_dir}/outcomes", PRODUCTS).all()
+    return BatchLog(spark, f"{state_dir}/outcomes", OUTCOME_LOG, partition_by=("bucket",)).all()

@@ -110,30 +110,37 @@ class VersionedTable:
 
 
 class BatchLog:
-    """An append-only table partitioned by batch: rows that batch ``N`` added live in ``batch=N``."""
+    """An append-only table partitioned by batch: rows that batch ``N`` added live in ``batch=N``.
+
+    ``schema`` is the schema of the rows written, partition columns included;
+    reads use it (plus ``batch``), so a log whose batches were all empty still
+    reads as an empty table.
+    """
 
     def __init__(self, spark: SparkSession, base: str, schema: StructType, partition_by: tuple[str, ...] = ()):
         self.spark = spark
         self.base = base.rstrip("/")
         self.schema = schema
         self.partition_by = partition_by
+        self.read_schema = StructType([*schema.fields, StructField("batch", LongType())])
+
+    def _rows(self) -> DataFrame:
+        return self.spark.read.schema(self.read_schema).parquet(self.base)
 
     def before(self, batch_id: int) -> DataFrame | None:
         """Everything batches before ``batch_id`` added (None before the first write)."""
         if not exists(self.spark, self.base):
             return None
-        rows = self.spark.read.parquet(self.base)
-        return rows.where(rows["batch"] < batch_id)
+        return self._rows().where(F.col("batch") < batch_id)
 
     def all(self) -> DataFrame | None:
         if not exists(self.spark, self.base):
             return None
-        return self.spark.read.parquet(self.base)
+        return self._rows()
 
     def of_batch(self, batch_id: int) -> DataFrame:
         """The rows batch ``batch_id`` wrote (read back, so they are not computed twice)."""
-        rows = self.spark.read.parquet(self.base)
-        return rows.where(rows["batch"] == batch_id)
+        return self._rows().where(F.col("batch") == batch_id)
 
     def write(self, df: DataFrame, batch_id: int) -> None:
         """Write this batch's rows under ``batch=<batch_id>``, once."""

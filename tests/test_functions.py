@@ -21,7 +21,8 @@ from tillroll.functions.text import (
 )
 from tillroll.functions.dates import in_trailing_year
 from tillroll.operators.changes import apply_in_order
-from tillroll.operators.export import export_report_html, ordered_positions
+from tillroll.operators.export import export_report_html
+from tillroll.operators.positions import ordered_positions
 from tillroll.operators.keys import rank_by
 from tillroll.schema import CATEGORIES
 from tillroll.sources.loader import load_table
@@ -88,7 +89,7 @@ def test_trailing_year_is_twelve_calendar_months(spark):
 def test_rank_by_sparse_and_negative_seq(spark):
     seqs = [5, 1_000_000_007, 3, 2**40, -7, 4]
     df = spark.createDataFrame([(s,) for s in seqs], "seq BIGINT")
-    got = {r.seq: r.rank for r in rank_by(df, "seq", "rank", width=4).collect()}
+    got = {r.seq: r.rank for r in rank_by(df, "seq", "rank").collect()}
     assert got == {s: i + 1 for i, s in enumerate(sorted(seqs))}
 
 

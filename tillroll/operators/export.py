@@ -1,8 +1,7 @@
 """Report export: display text for every cell, escaped HTML rows, and titled HTML pages.
 
 Rendering runs on the executors. Rows get global positions in report order
-from range partitioning (per-partition counts are prefix-summed on a table
-with one row per partition), pages of at most ``page_size`` rows are grouped
+(``tillroll.operators.positions``), pages of at most ``page_size`` rows are grouped
 by position, and each page is written as one complete HTML document. Nothing
 passes through the driver, and no task ever holds more than one page.
 """
@@ -14,9 +13,9 @@ import html
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StringType
-from pyspark.sql.window import Window
 
 from tillroll.functions.text import html_escape
+from tillroll.operators.positions import ordered_positions
 
 # The text of the single cell of an empty report ("no data").
 NO_DATA = "Нет данных"
@@ -51,37 +50,6 @@ def html_row(rows: DataFrame, columns: list[str]) -> Column:
     return F.concat(F.lit("<tr>"), *cells, F.lit("</tr>"))
 
 
-def ordered_positions(df: DataFrame, order: list[Column], out: str = "_pos") -> DataFrame:
-    """Add ``out``: 0, 1, ... in the given order, which must be total (end it with a unique key).
-
-    The rows are range-partitioned and sorted within partitions; a row's
-    position is the row count of all earlier partitions plus its index in its
-    own. Range bounds are sampled, so the tagged rows are checkpointed to the
-    cluster's checkpoint folder before counting, which keeps counts and rows
-    consistent if a task is retried.
-    """
-    tagged = (
-        df.repartitionByRange(*order)
-        .sortWithinPartitions(*order)
-        .withColumn("_part", F.spark_partition_id())
-        .withColumn("_local", F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1)))
-        .checkpoint(eager=True)
-    )
-    counts = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = counts.select(
-        "_part",
-        F.coalesce(
-            F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
-        ).alias("_offset"),
-    )
-    # One row per partition of ``tagged``: a size bound known before the join.
-    return (
-        tagged.join(F.broadcast(offsets), "_part")
-        .withColumn(out, F.col("_offset") + F.col("_local"))
-        .drop("_part", "_local", "_offset")
-    )
-
-
 def _page_head(title: str, labels: list[str]) -> str:
     head = "".join(f"<th>{html.escape(label)}</th>" for label in labels)
     return (

@@ -2,42 +2,26 @@
 
 New rows get ``largest existing key + rank``, where the rank orders them by
 their unique ``seq``. A plain ``row_number()`` over the whole set would move
-every row into one partition. Instead the rows are cut into buckets of
-``floor(seq / width)``; since ``seq`` is unique a bucket holds at most
-``width`` rows. One small table of per-bucket counts (one row per non-empty
-bucket, bounded by the ``seq`` range over ``width``) is prefix-summed, and
-``row_number()`` runs inside each bucket only. The result does not depend on
-partitioning, so it is stable when tasks are retried.
+every row into one partition. Instead the rows are range-partitioned by
+``seq`` (Spark samples the bounds, so partitions stay even whatever the gaps
+between ``seq`` values), numbered inside each partition, and shifted by the
+row counts of the partitions before it: a table with one row per partition,
+whose size is known before it is broadcast. The numbered rows are checkpointed
+before counting, so the numbering does not change when a task is retried.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
-DEFAULT_BUCKET_WIDTH = 1 << 20
+from tillroll.operators.positions import ordered_positions
 
 
-def rank_by(df: DataFrame, order_col: str = "seq", out: str = "rank", width: int = DEFAULT_BUCKET_WIDTH) -> DataFrame:
+def rank_by(df: DataFrame, order_col: str = "seq", out: str = "rank") -> DataFrame:
     """Add ``out``: 1, 2, ... in increasing ``order_col``, which must be unique and non-NULL."""
-    bucketed = df.withColumn("_bucket", F.floor(F.col(order_col) / F.lit(width)))
-    counts = bucketed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = counts.select(
-        "_bucket",
-        F.coalesce(
-            F.sum("_n").over(
-                Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-            ),
-            F.lit(0),
-        ).alias("_offset"),
-    )
-    within = F.row_number().over(Window.partitionBy("_bucket").orderBy(order_col))
-    return (
-        bucketed.join(offsets, "_bucket")
-        .withColumn(out, (F.col("_offset") + within).cast("bigint"))
-        .drop("_bucket", "_offset")
-    )
+    positioned = ordered_positions(df, [F.asc(order_col)], out="_pos")
+    return positioned.withColumn(out, (F.col("_pos") + 1).cast("bigint")).drop("_pos")
 
 
 def largest_key(table: DataFrame, key: str) -> Column:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.dates import as_of_column
 from tillroll.operators.changes import Applied, apply_in_order
 from tillroll.operators.joins import left_join_on_key
-from tillroll.operators.keys import allocate_keys, largest_key
+from tillroll.operators.keys import largest_key
 from tillroll.operators.validation import unique_changes
 from tillroll.sources.tables import RetailTables
 
@@ -43,14 +43,23 @@ class SavedOrders:
         return orders.unionByName(lines)
 
 
-def temporary_ids(shop_orders: DataFrame, order_changes: DataFrame) -> DataFrame:
-    """``(temp_id, order_id)`` of the new orders; a temporary id sent twice means the later insert."""
-    inserts = unique_changes(order_changes.where(F.col("op") == "insert"))
-    numbered = allocate_keys(inserts.withColumnRenamed("order_id", "temp_id"), shop_orders, "order_id")
+def temporary_ids(order_outcomes: DataFrame, order_changes: DataFrame) -> DataFrame:
+    """``(temp_id, new_order_id)`` of the orders just inserted; a temporary id sent twice means the later insert.
+
+    The new numbers are read from the outcome of the order changes, so they
+    are exactly the keys the orders were saved under.
+    """
+    inserted = order_outcomes.where(F.col("outcome") == "inserted").select(
+        "seq", F.col("order_id").alias("new_order_id")
+    )
+    sent = unique_changes(order_changes.where(F.col("op") == "insert")).select(
+        "seq", F.col("order_id").alias("temp_id")
+    )
     return (
-        numbered.where(F.col("temp_id").isNotNull())
+        inserted.join(sent, "seq")
+        .where(F.col("temp_id").isNotNull())
         .groupBy("temp_id")
-        .agg(F.max_by("order_id", "seq").alias("new_order_id"))
+        .agg(F.max_by("new_order_id", "seq").alias("new_order_id"))
     )
 
 
@@ -82,7 +91,7 @@ def save_orders_with_lines(
     ins = F.col("op") == "insert"
     mapped = (
         unique_changes(order_item_changes)
-        .join(temporary_ids(db.shop_orders, order_changes), F.col("order_id") == F.col("temp_id"), "left")
+        .join(temporary_ids(orders.outcomes, order_changes), F.col("order_id") == F.col("temp_id"), "left")
         .withColumn(
             "order_id",
             F.when(ins & (F.col("order_id") < 0), F.col("new_order_id")).otherwise(F.col("order_id")),

@@ -5,6 +5,7 @@ import tempfile
 
 from conftest import assert_same_rows, spark_rows
 from tillroll.plans import jobs
+from tillroll.sources.sinks import SnapshotStore
 
 
 def test_report_job_exports_pages_from_the_same_rows(spark, root):
@@ -21,3 +22,19 @@ def test_report_job_exports_pages_from_the_same_rows(spark, root):
     )
     assert body.startswith("<!DOCTYPE html>") and "<title>Catalogue value per category</title>" in body
     assert body.count("<tr><td>") == len(plain)
+
+
+def test_snapshots_never_overwrite_and_survive_a_failed_write(spark):
+    base = tempfile.mkdtemp(prefix="tillroll-snap-")
+    store = SnapshotStore(spark, base)
+    first = spark.createDataFrame([(1, "a")], "k BIGINT, v STRING")
+    second = spark.createDataFrame([(1, "a"), (2, "b")], "k BIGINT, v STRING")
+    store.write("t", first)
+    store.write("t", second)
+    # A write that died half-way: its folder exists but was never committed.
+    os.makedirs(os.path.join(base, "t", "v=2"))
+    assert store.versions("t") == [0, 1]
+    assert sorted(tuple(r) for r in store.read("t").collect()) == [(1, "a"), (2, "b")]
+    store.write("t", first)
+    assert store.versions("t") == [0, 1, 3]
+    assert store.read("t").count() == 1

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from tillroll.operators import catalog, directory, export, quality, sales
 from tillroll.session import scratch_path
 from tillroll.sources.loader import load_retail_tables
-from tillroll.sources.sinks import write_each, write_snapshot
+from tillroll.schema import PRODUCTS
+from tillroll.sources.sinks import SnapshotStore, write_each, write_snapshot
 from tillroll.sources.sql import sql_query
 from tillroll.sources.tables import read_changes, read_tables
 
@@ -76,8 +77,10 @@ def export_report_html_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def write_table_snapshot_job(spark: SparkSession, root: str) -> DataFrame:
-    products = read_tables(spark, root).products
-    return write_snapshot(spark, products, scratch_path(spark, "products_snapshot"))
+    """Persist the products table as a new snapshot and return what the next read sees."""
+    store = SnapshotStore(spark, scratch_path(spark, "snapshots"))
+    store.write("products", read_tables(spark, root).products)
+    return store.read("products", PRODUCTS)
 
 
 def run_sql_query_job(spark: SparkSession, root: str) -> DataFrame:

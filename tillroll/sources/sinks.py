@@ -38,3 +38,64 @@ def write_all(spark: SparkSession, tables: dict[str, DataFrame], base: str) -> d
     """
     computed = {name: df.checkpoint(eager=True) for name, df in tables.items()}
     return {name: write_snapshot(spark, df, f"{base}/{name}") for name, df in computed.items()}
+
+
+def _filesystem(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+class SnapshotStore:
+    """Tables kept as numbered snapshots: ``base/<name>/v=<n>``, the newest committed one is current.
+
+    A write always goes to a new version folder and never touches an older
+    one. A version counts only once Spark's ``_SUCCESS`` marker is in it, so a
+    write that fails half-way leaves the previous snapshot as the current one.
+    One writer per table is assumed.
+    """
+
+    def __init__(self, spark: SparkSession, base: str):
+        self.spark = spark
+        self.base = base.rstrip("/")
+
+    def _table_dir(self, name: str) -> str:
+        return f"{self.base}/{name}"
+
+    def versions(self, name: str) -> list[int]:
+        """Committed versions of ``name``, oldest first."""
+        hpath, fs = _filesystem(self.spark, self._table_dir(name))
+        if not fs.exists(hpath):
+            return []
+        found = []
+        for status in fs.listStatus(hpath):
+            folder = status.getPath().getName()
+            if folder.startswith("v=") and folder[2:].isdigit():
+                marker, _ = _filesystem(self.spark, f"{self._table_dir(name)}/{folder}/_SUCCESS")
+                if fs.exists(marker):
+                    found.append(int(folder[2:]))
+        return sorted(found)
+
+    def _next_version(self, name: str) -> int:
+        hpath, fs = _filesystem(self.spark, self._table_dir(name))
+        if not fs.exists(hpath):
+            return 0
+        taken = [
+            int(s.getPath().getName()[2:])
+            for s in fs.listStatus(hpath)
+            if s.getPath().getName().startswith("v=") and s.getPath().getName()[2:].isdigit()
+        ]
+        return max(taken, default=-1) + 1
+
+    def write(self, name: str, df: DataFrame) -> DataFrame:
+        """Write ``df`` as the next version of ``name`` and return it read back."""
+        path = f"{self._table_dir(name)}/v={self._next_version(name)}"
+        return write_snapshot(self.spark, df, path)
+
+    def read(self, name: str, schema=None) -> DataFrame:
+        """The current (newest committed) snapshot of ``name``."""
+        committed = self.versions(name)
+        if not committed:
+            raise FileNotFoundError(f"no committed snapshot of {name} under {self.base}")
+        reader = self.spark.read if schema is None else self.spark.read.schema(schema)
+        return reader.parquet(f"{self._table_dir(name)}/v={committed[-1]}")

@@ -32,9 +32,10 @@ from tillroll.functions.text import is_blank, parse_id, parse_price, well_formed
 from tillroll.operators.keys import allocate_keys
 from tillroll.operators.joins import left_join_on_key
 from tillroll.operators.validation import unique_changes
+from tillroll.schema import PRODUCT_FORM_FIELDS
 
 MIN_SEQ = -(2**63)
-PRODUCT_FIELDS = ("price", "category_id", "shipper_id", "storage_id")
+PRODUCT_FIELDS = PRODUCT_FORM_FIELDS
 
 
 @dataclass(frozen=True)

@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.text import is_blank
+from tillroll.schema import PRODUCT_FORM_FIELDS
 
-PRODUCT_FIELDS = ("price", "category_id", "shipper_id", "storage_id")
+PRODUCT_FIELDS = PRODUCT_FORM_FIELDS
 REQUIRED_NAME_TARGETS = ("categories", "customers")
 MASTER_TARGETS = ("shippers", "storages", "stores")
 EDITS = ("insert", "update")

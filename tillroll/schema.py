@@ -10,7 +10,6 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql.types import (
-    BooleanType,
     DateType,
     DecimalType,
     IntegerType,
@@ -108,7 +107,8 @@ ORDER_ITEM_CHANGES = _struct(
     ("changed_at", TimestampType()),
 )
 
-VALIDATION_RESULT = _struct(("seq", LongType()), ("valid", BooleanType()), ("reason", StringType()))
+# The fields of a product form that are typed as text and must parse.
+PRODUCT_FORM_FIELDS = ("price", "category_id", "shipper_id", "storage_id")
 
 # The eight database tables, in dependency order (parents first).
 RETAIL_TABLES: dict[str, StructType] = {

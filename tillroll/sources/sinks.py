@@ -11,6 +11,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillroll.sources.paths import child_names, exists
+
 
 def write_table(df: DataFrame, path: str) -> str:
     """Write ``df`` as Parquet to ``path``, which must not exist yet; return ``path``."""
@@ -40,12 +42,6 @@ def write_all(spark: SparkSession, tables: dict[str, DataFrame], base: str) -> d
     return {name: write_snapshot(spark, df, f"{base}/{name}") for name, df in computed.items()}
 
 
-def _filesystem(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-
-
 class SnapshotStore:
     """Tables kept as numbered snapshots: ``base/<name>/v=<n>``, the newest committed one is current.
 
@@ -62,30 +58,17 @@ class SnapshotStore:
     def _table_dir(self, name: str) -> str:
         return f"{self.base}/{name}"
 
+    def _numbered(self, name: str) -> list[int]:
+        folders = child_names(self.spark, self._table_dir(name))
+        return [int(f[2:]) for f in folders if f.startswith("v=") and f[2:].isdigit()]
+
     def versions(self, name: str) -> list[int]:
         """Committed versions of ``name``, oldest first."""
-        hpath, fs = _filesystem(self.spark, self._table_dir(name))
-        if not fs.exists(hpath):
-            return []
-        found = []
-        for status in fs.listStatus(hpath):
-            folder = status.getPath().getName()
-            if folder.startswith("v=") and folder[2:].isdigit():
-                marker, _ = _filesystem(self.spark, f"{self._table_dir(name)}/{folder}/_SUCCESS")
-                if fs.exists(marker):
-                    found.append(int(folder[2:]))
-        return sorted(found)
+        table_dir = self._table_dir(name)
+        return sorted(v for v in self._numbered(name) if exists(self.spark, f"{table_dir}/v={v}/_SUCCESS"))
 
     def _next_version(self, name: str) -> int:
-        hpath, fs = _filesystem(self.spark, self._table_dir(name))
-        if not fs.exists(hpath):
-            return 0
-        taken = [
-            int(s.getPath().getName()[2:])
-            for s in fs.listStatus(hpath)
-            if s.getPath().getName().startswith("v=") and s.getPath().getName()[2:].isdigit()
-        ]
-        return max(taken, default=-1) + 1
+        return max(self._numbered(name), default=-1) + 1
 
     def write(self, name: str, df: DataFrame) -> DataFrame:
         """Write ``df`` as the next version of ``name`` and return it read back."""

@@ -9,6 +9,14 @@ folder is empty (a failed write leaves no data files) and is written. Together
 with the query checkpoint, which records the committed batches, every change
 is applied exactly once and none is skipped; nothing is ever deleted, and no
 unbounded state lives in executor memory.
+
+Why not the built-in state store: a re-sent line may arrive arbitrarily late,
+so no watermark can ever expire a seen key, and ``dropDuplicates`` would keep
+every line id of the whole history in the state store, checkpointed with
+every batch. Distinct orders per product would also need a second stateful
+operator after the de-duplication, which update mode does not allow. The
+logs below hold the same information as ordinary tables, partitioned so that
+a batch reads only the key buckets it touches.
 """
 
 from __future__ import annotations

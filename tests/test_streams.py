@@ -20,7 +20,7 @@ from tillroll.operators import browse_sql
 from tillroll.schema import ORDER_ITEMS, PRODUCT_CHANGES, SHOP_ORDERS
 from tillroll.sources.tables import read_tables
 from tillroll.streaming import jobs
-from tillroll.streaming.state import BatchLog, stream_table
+from tillroll.streaming.state import BatchLog, run_continuously, stream_table
 
 PARTS = 4
 
@@ -147,3 +147,25 @@ def test_a_log_of_empty_batches_reads_as_empty(spark):
     log.write(spark.createDataFrame([], ORDER_ITEMS), 0)
     assert log.all().count() == 0
     assert log.before(1).count() == 0
+
+
+def test_a_continuous_run_picks_up_files_as_they_arrive(spark, small_root):
+    pieces = _split(small_root, "order_items")
+    folder = tempfile.mkdtemp(prefix="tillroll-stream-src-")
+    state = tempfile.mkdtemp(prefix="tillroll-stream-state-")
+    lines = BatchLog(spark, f"{state}/lines", jobs.LINE_LOG, partition_by=("bucket",))
+
+    def on_batch(batch, batch_id):
+        lines.write(jobs.new_lines(batch, batch_id, lines), batch_id)
+
+    _deliver(folder, "order_items", pieces[:1], 0)
+    stream = stream_table(spark, folder, "order_items", ORDER_ITEMS, max_files_per_trigger=1)
+    query = run_continuously(stream, on_batch, f"{state}/checkpoint", every="1 second")
+    try:
+        query.processAllAvailable()
+        _deliver(folder, "order_items", pieces[1:], 1)
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    want = duck(small_root).execute("SELECT COUNT(DISTINCT item_id) FROM order_items").fetchall()[0][0]
+    assert lines.all().count() == want

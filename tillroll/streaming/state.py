@@ -24,6 +24,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
@@ -69,6 +70,23 @@ def run_to_end(stream: DataFrame, on_batch: Callable[[DataFrame, int], None], ch
     query.awaitTermination()
 
 
+def run_continuously(
+    stream: DataFrame, on_batch: Callable[[DataFrame, int], None], checkpoint: str, every: str = "1 minute"
+) -> StreamingQuery:
+    """Keep processing new files every ``every``; returns the running query.
+
+    The same batch function and checkpoint as ``run_to_end`` apply, so a job
+    can be caught up with ``run_to_end`` and then left running, or the other
+    way round.
+    """
+    return (
+        stream.writeStream.foreachBatch(on_batch)
+        .option("checkpointLocation", checkpoint)
+        .trigger(processingTime=every)
+        .start()
+    )
+
+
 class VersionedTable:
     """A table with one complete version per micro-batch under ``base/v=<batch>``."""
 

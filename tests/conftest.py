@@ -36,9 +36,10 @@ def spark():
     session.stop()
 
 
-@pytest.fixture(scope="session")
-def root() -> str:
-    return data_root("sf0.01")
+@pytest.fixture(scope="session", params=["sf0.01", "odd"])
+def root(request) -> str:
+    """The tables the query tests run on: a regular scale and a copy with NULLs, repeats and repeated keys."""
+    return data_root(request.param)
 
 
 def duck(root: str) -> duckdb.DuckDBPyConnection:

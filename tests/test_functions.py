@@ -21,8 +21,9 @@ from tillroll.functions.text import (
 )
 from tillroll.functions.dates import in_trailing_year
 from tillroll.operators.changes import apply_in_order
-from tillroll.operators.export import export_report_html
+from tillroll.operators.export import export_report_html, format_cells
 from tillroll.operators.positions import ordered_positions
+from tillroll.operators.relations import project_labeled
 from tillroll.operators.keys import rank_by
 from tillroll.schema import CATEGORIES
 from tillroll.sources.loader import load_table
@@ -168,3 +169,23 @@ def test_loader_quarantines_and_fails_on_mismatch(spark):
     with pytest.raises(SchemaMismatch):
         load_table(spark, root, "shippers", os.path.join(root, "out2"))
     assert LongType() == CATEGORIES["category_id"].dataType
+
+
+def test_cell_text_for_every_kind_of_value(spark):
+    # Made-up report row with a NULL, a negative number, a date, an amount and raw text.
+    df = spark.createDataFrame(
+        [(7, -3, dt.date(2024, 2, 29), Decimal("1234.50"), "  <b>'x'</b> "), (8, None, None, None, None)],
+        "k BIGINT, n INT, d DATE, amount DECIMAL(38,2), s STRING",
+    )
+    got = [tuple(r) for r in format_cells(df, key="k").orderBy("k").collect()]
+    assert got == [
+        (7, "7", "-3", "2024-02-29", "1234.50", "  <b>'x'</b> "),
+        (8, "8", "", "", "", ""),
+    ]
+
+
+def test_project_labeled_hides_and_renames(spark):
+    df = spark.createDataFrame([(1, "Milk", Decimal("80.00"))], "product_id BIGINT, product_name STRING, price DECIMAL(12,2)")
+    out = project_labeled(df, [("product_name", "Товар"), ("price", "Цена")])
+    assert out.columns == ["Товар", "Цена"]
+    assert tuple(out.first()) == ("Milk", Decimal("80.00"))

@@ -73,7 +73,7 @@ def order_lines(db: RetailTables, order_ids: DataFrame | None = None) -> DataFra
     """
     lines = db.order_items.join(parent_keys(db, "shop_orders", order_ids), "order_id", "left_semi")
     lines = lines.dropDuplicates(["order_id", "item_id"])
-    hot = hot_keys(db.order_items.select("product_id"), "product_id")
+    hot = hot_keys(db.order_items.select("product_id"), "product_id").cache()
     rows = join_splitting_hot_keys(lines, db.products.select("product_id", "product_name"), "product_id", hot)
     return rows.select("item_id", "quantity", "product_name", "order_id").orderBy("order_id", "item_id")
 

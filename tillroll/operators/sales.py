@@ -35,8 +35,13 @@ from tillroll.sources.tables import RetailTables
 
 
 def hot_products(db: RetailTables) -> DataFrame:
-    """Products on more than a thousandth of all order lines (at most a thousand of them)."""
-    return hot_keys(db.order_items.select("product_id"), "product_id")
+    """Products on more than a thousandth of all order lines (at most a thousand of them).
+
+    The list is cached: it has at most a thousand rows, and Spark matches
+    cached plans by their content, so every report of a session over the same
+    lines reuses it instead of counting the lines again.
+    """
+    return hot_keys(db.order_items.select("product_id"), "product_id").cache()
 
 
 def qualifying_orders(orders: DataFrame, as_of: dt.date | str | None = None, trailing_year: bool = False) -> DataFrame:

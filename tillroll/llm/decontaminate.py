@@ -29,6 +29,7 @@ ITEMS_AT_ONCE = 2000
 # Words in more than this share of the documents say nothing about a passage.
 MAX_DOCUMENT_SHARE = 0.01
 STEP = 16
+TEXTS_AT_ONCE = 500
 MIN_COSINE = 0.5
 MIN_ORDERED = 0.6
 VERBATIM = 0.85
@@ -156,40 +157,45 @@ def prepare(docs: DataFrame, block: list) -> Passages | None:
     return Passages([row.item_id for row in block], words, answers, rare, idf[:, None] * basis, places)
 
 
-def leaks_in(text: str | None, passages: Passages) -> list[tuple[int, float, float, bool]]:
-    """``(item, cosine, ordered share, answer found)`` of every passage that the text holds."""
-    words = words_of(text)
-    hits = [(i, passages.feature[w]) for i, w in enumerate(words) if w in passages.feature]
-    if len(hits) < 2:
-        return []
+def leaks_in(texts: list[str | None], passages: Passages) -> Iterator[tuple[int, int, float, float, bool]]:
+    """``(text, item, cosine, ordered share, answer found)`` of every passage that the texts hold."""
+    words = [words_of(text) for text in texts]
+    # All texts lie on one line, with gaps that no stretch spans.
+    lengths = [2 * STEP]
+    while lengths[-1] < 2 * max(map(len, passages.words)):
+        lengths.append(2 * lengths[-1])
+    gap = 2 * lengths[-1]
+    offsets = np.cumsum([0, *((len(w) // gap + 2) * gap for w in words)])
+    hits = [(o + i, passages.feature[w]) for o, text in zip(offsets.tolist(), words) for i, w in enumerate(text) if w in passages.feature]
+    if not hits:
+        return
     at, features = np.array(hits).T
-    # Stretches of 4, 8 and so on steps, half overlapping: each passage fits closely into one of them.
-    vectors, longest, found = passages.basis[features], max(map(len, passages.words)), {}
-    sums = np.vstack([np.zeros(vectors.shape[1]), np.cumsum(vectors, axis=0, dtype=np.float64)])
-    length = 2 * STEP
-    while True:
-        starts = np.unique(np.maximum(0, np.concatenate([at // (length // 2) - 1, at // (length // 2)]))) * (length // 2)
+    sums = np.vstack([np.zeros(passages.basis.shape[1]), np.cumsum(passages.basis[features], axis=0, dtype=np.float64)])
+    found: dict[tuple[int, int, int], tuple[float, int]] = {}
+    for length in lengths:  # half-overlapping stretches: each passage fits closely into one of them
+        half = length // 2
+        starts = np.unique(np.concatenate([at // half - 1, at // half])) * half
         low, high = np.searchsorted(at, starts), np.searchsorted(at, starts + length)
         dense = high - low > 1
-        starts, stretch = starts[dense], (sums[high] - sums[low])[dense]
+        starts, low, high = starts[dense], low[dense], high[dense]
         for first in range(0, len(starts), 4096):
-            part = stretch[first : first + 4096]
-            cosines = part @ passages.places.T / np.maximum(np.linalg.norm(part, axis=1, keepdims=True), 1e-9)
-            for s, item in zip(*np.nonzero(cosines >= MIN_COSINE)):
-                key = (int(item), int(starts[first + s]) // length)
-                found[key] = max(found.get(key, (0, 0, 0)), (float(cosines[s, item]), int(starts[first + s]), length))
-        if length >= 2 * longest or length >= 2 * len(words):
-            break
-        length *= 2
-    best: dict[int, tuple[float, float, bool]] = {}
-    for (item, _), (cosine, start, length) in found.items():
-        wanted, answer = passages.words[item], passages.answers[item]
-        near = words[max(0, start - len(wanted)) : start + length + len(wanted)]
+            part = slice(first, first + 4096)
+            stretch = sums[high[part]] - sums[low[part]]
+            cosines = stretch @ passages.places.T / np.maximum(np.linalg.norm(stretch, axis=1, keepdims=True), 1e-9)
+            for s, item in zip(*(x.tolist() for x in np.nonzero(cosines >= MIN_COSINE))):
+                start = int(starts[first + s])
+                key = (int(np.searchsorted(offsets, at[low[first + s]], "right")) - 1, item, start // gap)
+                found[key] = max(found.get(key, (0.0, 0, 0)), (float(cosines[s, item]), start, length))
+    best: dict[tuple[int, int], tuple[float, float, bool]] = {}
+    for (text, item, _), (cosine, start, length) in found.items():
+        wanted, answer, start = passages.words[item], passages.answers[item], start - int(offsets[text])
+        near = words[text][max(0, start - len(wanted)) : start + length + len(wanted)]
         ordered = common_subsequence(wanted, near) / len(wanted)
-        answered = common_subsequence(answer, near) * 2 >= len(answer) if answer else True
+        answered = common_subsequence(answer, near) * 2 >= len(answer)
         if ordered >= VERBATIM or (ordered >= MIN_ORDERED and answered):
-            best[item] = max(best.get(item, (0.0, 0.0, False)), (ordered, cosine, answered))
-    return [(item, cosine, ordered, answered) for item, (ordered, cosine, answered) in sorted(best.items())]
+            best[text, item] = max(best.get((text, item), (0.0, 0.0, False)), (ordered, cosine, answered))
+    for (text, item), (ordered, cosine, answered) in sorted(best.items()):
+        yield text, item, cosine, ordered, answered
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -212,10 +218,11 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
         def search(batches, passages=passages):
             for batch in batches:
+                texts = batch.column(1).to_pylist()
                 rows = [
-                    (i, passages.ids[item], cosine, ordered, answered)
-                    for i, text in enumerate(batch.column(1).to_pylist())
-                    for item, cosine, ordered, answered in leaks_in(text, passages)
+                    (first + i, passages.ids[item], *rest)
+                    for first in range(0, len(texts), TEXTS_AT_ONCE)
+                    for i, item, *rest in leaks_in(texts[first : first + TEXTS_AT_ONCE], passages)
                 ]
                 which, ids, *rest = zip(*rows) if rows else [()] * 5
                 yield pa.RecordBatch.from_arrays(

@@ -69,16 +69,13 @@ def near_fingerprints(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     their fingerprints and compare them.
     """
     masks = F.array(*[F.lit(m - (1 << 64) if m >> 63 else m) for m in ball_masks(max_bits)])
-    posted = prints.select("print").distinct().select("print", F.explode(masks).alias("mask")).select("print", F.col("print").bitwiseXOR(F.col("mask")).alias("key"))
-    met = posted.groupBy("key").agg(F.min("print").alias("low"), F.max("print").alias("high"), F.count("*").alias("n")).where("n > 1")
+    partitions = int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    distinct = prints.select("print").distinct().repartition(partitions, "print")  # few bytes, but many postings each
+    posted = distinct.select("print", F.explode(masks).alias("mask")).select("print", F.col("print").bitwiseXOR(F.col("mask")).alias("key"))
     if max_bits % 2 == 0:
-        # Two at a key need no second look at the postings.
-        pairs = met.where("n = 2").select(F.col("low").alias("a"), F.col("high").alias("b"))
-        more = met.where("n > 2").join(posted, "key").where("print != low").select(F.col("low").alias("a"), F.col("print").alias("b"))
-        links = pairs.union(more)
+        links = posted.select(F.min("print").over(Window.partitionBy("key")).alias("a"), F.col("print").alias("b")).where("a != b")
     else:
-        left, right = met.join(posted, "key").select("key", F.col("print").alias("a")), posted.select("key", F.col("print").alias("b"))
-        links = left.join(right, "key").where("a < b")
+        links = posted.select("key", F.col("print").alias("a")).join(posted.select("key", F.col("print").alias("b")), "key").where("a < b")
     return links.where(F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_bits).distinct()
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm import decontaminate, language, pieces, pii, quality, secrets, simhash
+from tillroll.llm import backoff, decontaminate, language, pieces, pii, quality, repeats, secrets, simhash
 from tillroll.llm.shared import id_remainder, read_documents
 
 
@@ -21,6 +21,22 @@ def language_job(spark: SparkSession, root: str) -> DataFrame:
     return docs.select("doc_id", "held_out", language.language_of(F.col("text"), prototypes).alias("p")).select("doc_id", "held_out", "p.*")
 
 
+def repeated_passages_job(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of every document once passages of 13 words from earlier documents are removed."""
+    return repeats.remove_repeated_words(read_documents(spark, root))
+
+
+def repeated_strings_job(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of every document once strings of 100 bytes that stand earlier are removed."""
+    return repeats.remove_repeated_bytes(read_documents(spark, root))
+
+
+def model_scores_job(spark: SparkSession, root: str) -> DataFrame:
+    """How likely every document is under a backoff model of the others; one in seven is held out of the training."""
+    docs = read_documents(spark, root).withColumn("held_out", id_remainder("doc_id", 7) == 2)
+    return backoff.score(docs, backoff.train(docs.where("not held_out")), "held_out")
+
+
 def near_duplicates_job(spark: SparkSession, root: str) -> DataFrame:
     """Fingerprint and near-duplicate group of every document."""
     found = simhash.near_duplicates(read_documents(spark, root), shingle_words=3, max_bits=2)

@@ -1,27 +1,44 @@
 from __future__ import annotations
 
+import glob
 import os
+import re
 import tempfile
 
-from conftest import assert_same_rows, spark_rows
+import pytest
+
+from conftest import data_root
 from tillroll.plans import jobs
 from tillroll.sources.sinks import SnapshotStore
 
 
-def test_report_job_exports_pages_from_the_same_rows(spark, root):
-    out = os.path.join(tempfile.mkdtemp(prefix="tillroll-export-"), "category_value")
-    exported = spark_rows(jobs.category_value_job(spark, root, export_dir=out))
-    plain = spark_rows(jobs.category_value_job(spark, root))
-    assert_same_rows(exported, plain, ordered=True)
-    pages = sorted(d for d in os.listdir(os.path.join(out, "html")) if d.startswith("page="))
-    assert pages and pages[0] == "page=0"
-    body = "".join(
-        open(os.path.join(out, "html", "page=0", f), encoding="utf-8").read()
-        for f in os.listdir(os.path.join(out, "html", "page=0"))
-        if f.endswith(".txt")
-    )
-    assert body.startswith("<!DOCTYPE html>") and "<title>Catalogue value per category</title>" in body
-    assert body.count("<tr><td>") == len(plain)
+REPORTS = {
+    jobs.sales_by_product_job: "Sales by product",
+    jobs.sales_by_product_last_year_job: "Sales by product, twelve months to 2024-02-29",
+    jobs.sales_by_category_job: "Sales by category",
+    jobs.sales_by_category_last_year_job: "Sales by category, twelve months to 2024-02-29",
+    jobs.product_purchase_stats_job: "Purchases per product",
+    jobs.category_value_job: "Catalogue value per category",
+    jobs.products_by_price_job: "Products by price",
+    jobs.products_ordered_last_year_job: None,
+    jobs.orders_report_job: "Orders",
+    jobs.orders_view_job: "Latest orders",
+    jobs.manager_orders_view_job: None,
+}
+
+
+@pytest.mark.parametrize("job", REPORTS, ids=[j.__name__ for j in REPORTS])
+def test_report_jobs_export_all_rows_in_order(spark, monkeypatch, job):
+    out = os.path.join(tempfile.mkdtemp(prefix="tillroll-export-"), "report")
+    monkeypatch.setattr(jobs, "scratch_path", lambda spark, purpose: out)
+    rows = job(spark, data_root("sf0.001")).collect()
+    pages = sorted(glob.glob(os.path.join(out, "html", "page=*", "*.txt")), key=lambda p: int(p.split("page=")[1].split("/")[0]))
+    body = "".join(open(page, encoding="utf-8").read() for page in pages)
+    assert body.startswith("<!DOCTYPE html>") and f"<title>{REPORTS[job] or ''}" in body
+    cells = re.findall(r"<tr><td>(.*?)</td>", body, re.S)
+    assert len(cells) == len(rows)
+    assert [c for c in cells if c.isdigit()] == [str(r[0]) for r, c in zip(rows, cells) if c.isdigit()]
+    assert not re.search("<(?!/?(!DOCTYPE|html|head|meta|title|body|h1|table|tr|td|th)[ >])", body)
 
 
 def test_snapshots_never_overwrite_and_survive_a_failed_write(spark):

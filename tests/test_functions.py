@@ -106,7 +106,8 @@ def test_ordered_positions_and_pages(spark):
     assert pos == {k: 6 - k for k in range(7)}
 
     out = os.path.join(tempfile.mkdtemp(prefix="tillroll-pages-"), "report")
-    pages = export_report_html(spark, df, "Отчёт <1>", ["name", "v"], ["Имя", "V&V"], [F.desc("v"), F.asc("k")], out, page_size=3)
+    export_report_html(spark, df, "Отчёт <1>", ["name", "v"], ["Имя", "V&V"], [F.desc("v"), F.asc("k")], out, page_size=3)
+    pages = spark.read.text(out, wholetext=True).select("page", "value")
     docs = {r.page: r.value for r in pages.collect()}
     assert sorted(docs) == [0, 1, 2]
     assert "<title>Отчёт &lt;1&gt;</title>" in docs[0] and "<th>V&amp;V</th>" in docs[0]
@@ -117,7 +118,8 @@ def test_ordered_positions_and_pages(spark):
 def test_empty_report_gives_one_no_data_page(spark):
     df = spark.createDataFrame([], "k BIGINT, name STRING")
     out = os.path.join(tempfile.mkdtemp(prefix="tillroll-pages-"), "report")
-    pages = export_report_html(spark, df, "Пусто", ["k", "name"], ["K", "Name"], [F.asc("k")], out).collect()
+    export_report_html(spark, df, "Пусто", ["k", "name"], ["K", "Name"], [F.asc("k")], out)
+    pages = spark.read.text(out, wholetext=True).select("page", "value").collect()
     assert len(pages) == 1
     assert '<td colspan="2">Нет данных</td>' in pages[0].value
 

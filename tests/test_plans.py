@@ -26,6 +26,12 @@ def plan_text(df, mode: str = "formatted") -> str:
     return buffer.getvalue()
 
 
+@pytest.fixture(autouse=True)
+def unstored_reports(monkeypatch):
+    """Show the reports' own plans, not the scan of the stored copy."""
+    monkeypatch.setattr(jobs, "exported", lambda spark, report, *rest: report)
+
+
 @pytest.mark.parametrize("job", REPORT_JOBS, ids=[j.__name__ for j in REPORT_JOBS])
 def test_no_python_rows_and_no_cartesian_products(spark, root, job):
     text = plan_text(job(spark, root))
@@ -39,3 +45,9 @@ def test_flagship_pushes_the_period_and_prunes_columns(spark, root):
     assert "LessThanOrEqual(order_date,2024-02-29)" in text
     assert "ReadSchema: struct<order_id:bigint,order_date:date>" in text
     assert "ReadSchema: struct<item_id:bigint,quantity:int,product_id:bigint,order_id:bigint>" in text
+
+
+@pytest.mark.parametrize("job, column", [(jobs.orders_report_job, "order_date"), (jobs.products_by_price_job, "price")])
+def test_label_joins_read_the_main_table_once(spark, root, job, column):
+    scans = [line for line in plan_text(job(spark, root)).splitlines() if line.startswith("ReadSchema") and f"{column}:" in line]
+    assert len(scans) == 1

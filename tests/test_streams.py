@@ -17,10 +17,11 @@ import pytest
 from conftest import data_root, duck, duck_rows, norm
 from replay import product_fields, replay
 from tillroll.operators import browse_sql
+from tillroll.operators.changes import apply_product_changes
 from tillroll.schema import ORDER_ITEMS, PRODUCT_CHANGES, SHOP_ORDERS
 from tillroll.sources.tables import read_tables
 from tillroll.streaming import jobs
-from tillroll.streaming.state import BatchLog, run_continuously, stream_table
+from tillroll.streaming.state import BatchLog, VersionedTable, run_continuously, stream_table
 
 PARTS = 4
 
@@ -130,6 +131,43 @@ def test_product_changes_apply_once_across_restarts(spark, small_root):
     assert all(isinstance(r[2], (Decimal, type(None))) for r in results[0])
 
 
+@pytest.mark.parametrize("per_batch", [1, 64])
+def test_product_changes_arriving_backwards_apply_in_the_order_made(spark, per_batch):
+    root = data_root("odd")
+    db, table = read_tables(spark, root), pq.read_table(os.path.join(root, "product_changes.parquet"))
+    table = table.sort_by([("seq", "descending")])
+    step = -(-table.num_rows // 3)
+    folder, state = tempfile.mkdtemp(prefix="tillroll-stream-src-"), tempfile.mkdtemp(prefix="tillroll-stream-state-")
+    stream = lambda: stream_table(spark, folder, "product_changes", PRODUCT_CHANGES, per_batch)
+    _deliver(folder, "product_changes", [table.slice(0, step)], 0)
+    jobs.apply_product_changes_stream(spark, stream(), db.products, db.order_items, state)
+    _deliver(folder, "product_changes", [table.slice(step, step), table.slice(2 * step)], 1)
+    got = jobs.apply_product_changes_stream(spark, stream(), db.products.limit(0), db.order_items, state)
+    changes = spark.read.parquet(os.path.join(root, "product_changes.parquet"))
+    want = apply_product_changes(db.products, db.order_items, changes).table
+    assert norm_rows(got) == norm_rows(want)
+    assert jobs.applied_product_changes(spark, state).count() == changes.select("seq").distinct().count()
+
+
+def test_a_half_finished_batch_is_written_again_and_counts_once(spark):
+    base = os.path.join(tempfile.mkdtemp(prefix="tillroll-log-"), "lines")
+    log = BatchLog(spark, base, ORDER_ITEMS)
+    batch = spark.createDataFrame([(1, 2, 3, 4), (5, None, None, 6)], ORDER_ITEMS)
+    # The job died after its files were in place and before the commit marker.
+    batch.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(f"{base}/batch=0/attempt=0")
+    assert log.all() is None
+    log.write(batch, 0)
+    assert log.all().count() == 2
+
+
+def test_the_newest_version_counts_even_if_empty(spark):
+    table = VersionedTable(spark, tempfile.mkdtemp(prefix="tillroll-versions-"), ORDER_ITEMS)
+    table.write(spark.createDataFrame([(1, 2, 3, 4)], ORDER_ITEMS), 0)
+    table.write(spark.createDataFrame([], ORDER_ITEMS), 1)
+    assert table.latest().count() == 0
+    assert table.latest(before=1).count() == 1
+
+
 def test_a_replayed_batch_writes_its_rows_once(spark):
     base = os.path.join(tempfile.mkdtemp(prefix="tillroll-log-"), "lines")
     log = BatchLog(spark, base, ORDER_ITEMS)

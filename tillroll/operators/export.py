@@ -71,8 +71,8 @@ def export_report_html(
     order: list[Column],
     path: str,
     page_size: int = DEFAULT_PAGE_SIZE,
-) -> DataFrame:
-    """Write ``rows`` as titled HTML pages under ``path/page=N`` and return the pages.
+) -> None:
+    """Write ``rows`` as titled HTML pages under ``path/page=N``.
 
     ``order`` is the report order and must end with a unique key. An empty
     report still gives one page, with one "no data" cell spanning all columns.
@@ -97,4 +97,3 @@ def export_report_html(
     )
     out = docs.unionByName(empty)
     out.write.mode("errorifexists").partitionBy("page").text(path)
-    return spark.read.text(path, wholetext=True).select("page", "value")

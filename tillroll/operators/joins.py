@@ -1,9 +1,9 @@
-"""Join helpers for keys that may be NULL.
+"""Join helpers for keys that may be NULL or very common.
 
 A NULL key never matches, but a shuffled join still hashes every NULL-key row
 to the same reducer; when a tenth or a third of a table has no customer, that
-one task gets all of them. Rows with a NULL key are therefore split off before
-the join and get NULL columns directly, without taking part in the shuffle.
+one task gets all of them. The left joins here therefore also join on a salt
+that spreads those rows.
 """
 
 from __future__ import annotations
@@ -13,17 +13,16 @@ from pyspark.sql import functions as F
 
 
 def left_join_on_key(df: DataFrame, other: DataFrame, key: str) -> DataFrame:
-    """``df LEFT JOIN other USING (key)`` with NULL-key rows kept out of the shuffle.
+    """``df LEFT JOIN other USING (key)`` with NULL-key rows spread over all reducers.
 
     The result has the columns of the plain join: ``key``, the rest of ``df``,
-    then the rest of ``other``.
+    then the rest of ``other``. Both sides are read once.
     """
-    extra = [f for f in other.schema.fields if f.name != key]
-    matched = df.where(F.col(key).isNotNull()).join(other, key, "left")
-    unmatched = df.where(F.col(key).isNull()).select(
-        key, *[c for c in df.columns if c != key], *[F.lit(None).cast(f.dataType).alias(f.name) for f in extra]
-    )
-    return matched.unionByName(unmatched)
+    rest = [c for c in df.columns if c != key]
+    spread = F.when(F.col(key).isNull(), F.xxhash64(*rest) if rest else F.lit(0)).otherwise(0)
+    # A plain 0 on the right would be folded away, and the salt with it.
+    salted = other.withColumn("_salt", F.pmod(F.xxhash64(key), F.lit(1)).cast("bigint"))
+    return df.withColumn("_salt", spread.cast("bigint")).join(salted, [key, "_salt"], "left").drop("_salt")
 
 
 # A key carried by more than this share of a table's rows is "hot". At most

@@ -7,13 +7,14 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.operators.joins import hot_keys
 from tillroll.schema import KEYS, RELATIONSHIPS
 from tillroll.sources.tables import RetailTables
 
 # Relative standard deviation asked of the HyperLogLog++ sketches: about 1%,
 # so that every estimate stays well within 5% of the exact count.
 APPROX_RSD = 0.01
+# log2 of the registers of a per-product sketch: a standard error under 1%.
+SKETCH_BITS = 14
 
 
 def dedupe_order_items(order_items: DataFrame) -> DataFrame:
@@ -30,9 +31,12 @@ def dedupe_order_items(order_items: DataFrame) -> DataFrame:
     ).orderBy("item_id")
 
 
-def _children(db: RetailTables, table: str) -> DataFrame:
-    df = db.table(table)
-    return df.dropDuplicates(["item_id"]) if table == "order_items" else df
+def _values_per_key(db: RetailTables, child: str) -> DataFrame:
+    """``column``, ``value`` and row count ``n`` for every value of every foreign key of ``child``, from one pass over it."""
+    df, columns = db.table(child), [rel.column for rel in RELATIONSHIPS if rel.child == child]
+    df = df.dropDuplicates(["item_id"]) if child == "order_items" else df
+    keys = F.explode(F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).alias("value")) for c in columns]))
+    return df.select(keys.alias("k")).groupBy("k.column", "k.value").agg(F.count(F.lit(1)).alias("n"))
 
 
 def orphan_keys_report(db: RetailTables) -> DataFrame:
@@ -43,10 +47,9 @@ def orphan_keys_report(db: RetailTables) -> DataFrame:
     joined with the parent keys, so no join sees the skew of the fact tables.
     """
     parts = []
+    counted = {child: _values_per_key(db, child).checkpoint() for child in {rel.child for rel in RELATIONSHIPS}}
     for rel in RELATIONSHIPS:
-        per_value = _children(db, rel.child).groupBy(F.col(rel.column).alias("value")).agg(
-            F.count(F.lit(1)).alias("n")
-        )
+        per_value = counted[rel.child].where(F.col("column") == rel.column).select("value", "n")
         parents = db.table(rel.parent).select(F.col(KEYS[rel.parent]).alias("value")).withColumn(
             "_parent", F.lit(True)
         )
@@ -70,37 +73,18 @@ def approx_orders_per_product(order_items: DataFrame) -> DataFrame:
     """Per product id on the lines: exact distinct lines and an estimate of distinct orders.
 
     Copies are dropped first (one shuffle by ``item_id``, which no product's
-    skew reaches). The products on more than a thousandth of the lines (at most
-    a thousand of them) get HyperLogLog++ sketches, merged map-side, so their
-    many orders are never shuffled as pairs; every other product has few
-    orders, which are counted exactly from its (product, order) pairs, because
-    a fixed-size sketch per product would cost more than those pairs. Both
-    parts stay within the estimate's tolerance: the sketch's relative error is
-    about 1%, the exact count has none.
+    skew reaches). Then each product has one sketch of its order ids, merged
+    map-side: it stays small for a product with few orders and never exceeds
+    ``2 ** SKETCH_BITS`` registers, so no (product, order) pairs are shuffled.
     """
     lines = order_items.where(F.col("product_id").isNotNull()).groupBy("item_id", "product_id").agg(
         F.any_value("order_id").alias("order_id")
     )
-    hot = F.broadcast(hot_keys(order_items.select("product_id"), "product_id"))
-    sketched = (
-        lines.join(hot, "product_id", "left_semi")
-        .groupBy("product_id")
-        .agg(
-            F.count(F.lit(1)).alias("exact_lines"),
-            F.approx_count_distinct("order_id", APPROX_RSD).alias("orders_estimate"),
-        )
-    )
-    counted = (
-        lines.join(hot, "product_id", "left_anti")
-        .groupBy("product_id", "order_id")
-        .agg(F.count(F.lit(1)).alias("_lines"))
-        .groupBy("product_id")
-        .agg(
-            F.sum("_lines").cast("bigint").alias("exact_lines"),
-            F.count("order_id").cast("bigint").alias("orders_estimate"),
-        )
+    sketches = lines.groupBy("product_id").agg(
+        F.count(F.lit(1)).alias("exact_lines"), F.hll_sketch_agg("order_id", SKETCH_BITS).alias("_orders")
     )
-    return sketched.unionByName(counted).orderBy("product_id")
+    estimate = F.coalesce(F.hll_sketch_estimate("_orders"), F.lit(0)).cast("bigint")
+    return sketches.select("product_id", "exact_lines", estimate.alias("orders_estimate")).orderBy("product_id")
 
 
 def approx_customers_per_store(shop_orders: DataFrame) -> DataFrame:

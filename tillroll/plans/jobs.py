@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from tillroll.operators import catalog, orders, relations, sales, search
 from tillroll.operators.export import export_report_html
+from tillroll.session import scratch_path
 from tillroll.sources.sinks import write_snapshot
 from tillroll.sources.tables import read_changes, read_tables
 
@@ -30,13 +31,13 @@ TODAY = dt.date(2025, 1, 1)
 def exported(
     spark: SparkSession, report: DataFrame, title: str, order: list[Column], export_dir: str | None
 ) -> DataFrame:
-    """The report itself, or, with ``export_dir``, the report stored once and exported as HTML pages.
+    """The report, stored once and exported as titled HTML pages in report order.
 
     The rows are written to ``export_dir/rows`` first, so the pages under
     ``export_dir/html`` and the returned rows come from one computation.
+    Without ``export_dir`` a new folder under the checkpoint folder is used.
     """
-    if export_dir is None:
-        return report
+    export_dir = export_dir or scratch_path(spark, "reports")
     stored = write_snapshot(spark, report, f"{export_dir}/rows")
     export_report_html(spark, stored, title, stored.columns, stored.columns, order, f"{export_dir}/html")
     return stored.orderBy(*order)

@@ -21,9 +21,10 @@ SALES_BY_CATEGORY_COLUMNS = ["group_name", "total_quantity", "orders_count", "to
 SALES_BY_CATEGORY_LABELS = ["Категория", "Продано, шт.", "Заказов", "Сумма"]
 
 # The ad-hoc statement the SQL job runs: orders and pieces per store since a date.
+# A line may be delivered more than once and counts once.
 STORE_ACTIVITY_SQL = """
 SELECT o.store_id, COUNT(DISTINCT o.order_id) AS orders, CAST(SUM(li.quantity) AS BIGINT) AS pieces
-FROM shop_orders o JOIN order_items li ON li.order_id = o.order_id
+FROM shop_orders o JOIN (SELECT DISTINCT * FROM order_items) li ON li.order_id = o.order_id
 WHERE o.order_date >= ? AND o.store_id IS NOT NULL
 GROUP BY o.store_id
 ORDER BY o.store_id

@@ -101,7 +101,7 @@ LOAD_RETAIL_TABLES_SQL = (
 
 RUN_SQL_QUERY_SQL = """
 SELECT o.store_id, COUNT(DISTINCT o.order_id) AS orders, CAST(SUM(li.quantity) AS BIGINT) AS pieces
-FROM shop_orders o JOIN order_items li ON li.order_id = o.order_id
+FROM shop_orders o JOIN (SELECT DISTINCT * FROM order_items) li ON li.order_id = o.order_id
 WHERE o.order_date >= DATE '2024-01-01' AND o.store_id IS NOT NULL
 GROUP BY o.store_id
 ORDER BY o.store_id

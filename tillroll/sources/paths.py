@@ -27,3 +27,9 @@ def child_names(spark: SparkSession, path: str) -> list[str]:
     if not fs.exists(hpath):
         return []
     return [status.getPath().getName() for status in fs.listStatus(hpath)]
+
+
+def matching(spark: SparkSession, pattern: str) -> list[str]:
+    """Paths that match a glob pattern, from one listing."""
+    hpath, fs = _filesystem(spark, pattern)
+    return [status.getPath().toString() for status in fs.globStatus(hpath) or []]

@@ -15,7 +15,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from tillroll.operators.changes import apply_product_changes
 from tillroll.operators.orders import latest_orders
-from tillroll.schema import AMOUNT, ORDER_ITEMS, PRODUCTS, SHOP_ORDERS
+from tillroll.schema import AMOUNT, ORDER_ITEMS, PRODUCT_CHANGES, PRODUCTS, SHOP_ORDERS
 from tillroll.streaming.state import BatchLog, VersionedTable, run_to_end
 
 # Width of the key buckets the line and pair logs are partitioned by. A batch
@@ -27,14 +27,13 @@ LINE_COLUMNS = ORDER_ITEMS.fieldNames()
 BUCKET = StructField("bucket", LongType())
 LINE_LOG = StructType([*ORDER_ITEMS.fields, BUCKET])
 PAIR_LOG = StructType([StructField("product_id", LongType()), StructField("order_id", LongType()), BUCKET])
-OUTCOME_LOG = StructType(
+OUTCOMES = StructType(
     [
         StructField("seq", LongType()),
         StructField("op", StringType()),
         StructField("product_id", LongType()),
         StructField("outcome", StringType()),
         StructField("reason", StringType()),
-        BUCKET,
     ]
 )
 TOTALS = StructType(
@@ -43,6 +42,7 @@ TOTALS = StructType(
         StructField("line_count", LongType()),
         StructField("total_quantity", LongType()),
         StructField("orders_count", LongType()),
+        StructField("total_amount", AMOUNT),
     ]
 )
 
@@ -51,22 +51,15 @@ def _bucket(col: str) -> F.Column:
     return F.floor(F.col(col) / F.lit(BUCKET_WIDTH)).cast("bigint")
 
 
-# At most this many bucket numbers are fetched to prune a log scan; a batch
-# touching more buckets reads the whole log instead (same result, more I/O).
-MAX_PRUNED_BUCKETS = 10_000
-
-
 def in_buckets_of(log_rows: DataFrame, batch_rows: DataFrame) -> DataFrame:
-    """The logged rows in the key buckets the batch touches.
+    """The logged rows between the lowest and the highest key bucket the batch touches.
 
-    New lines and changes carry recent, dense keys, so a batch touches a few
-    buckets. Their numbers (a bounded list, never rows) filter the partition
-    column, so the scan reads only those bucket folders of the log.
+    New lines carry recent, dense keys, so this is a short range of the log's
+    partitions; the scan reads only those folders.
     """
-    touched = batch_rows.select("bucket").distinct().limit(MAX_PRUNED_BUCKETS + 1).collect()
-    if len(touched) > MAX_PRUNED_BUCKETS:
-        return log_rows
-    return log_rows.where(F.col("bucket").isin([row["bucket"] for row in touched]))
+    low, high = batch_rows.agg(F.min("bucket"), F.max("bucket")).first()
+    # Rows without a key are in no bucket.
+    return log_rows.where(F.col("bucket").between(low, high) | F.col("bucket").isNull())
 
 
 def new_lines(batch: DataFrame, batch_id: int, lines: BatchLog) -> DataFrame:
@@ -107,6 +100,11 @@ def sales_by_product_stream(spark: SparkSession, stream: DataFrame, products: Da
     totals = VersionedTable(spark, f"{state_dir}/totals", TOTALS)
     known = products.select("product_id")
 
+    def priced(sums: DataFrame) -> DataFrame:
+        amount = F.coalesce(F.col("price") * F.col("total_quantity"), F.lit(0)).cast(AMOUNT).alias("total_amount")
+        counts = ["product_id", "line_count", "total_quantity", "orders_count"]
+        return sums.join(products.select("product_id", "price"), "product_id").select(*counts, amount)
+
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         lines.write(new_lines(batch, batch_id, lines), batch_id)
         fresh = lines.of_batch(batch_id).join(known, "product_id", "left_semi")
@@ -141,23 +139,13 @@ def sales_by_product_stream(spark: SparkSession, stream: DataFrame, products: Da
                 )
             ],
         )
-        totals.write(merged, batch_id)
+        totals.write(priced(merged), batch_id)
 
     run_to_end(stream, on_batch, f"{state_dir}/checkpoint")
     current = totals.latest()
     if current is None:
         current = spark.createDataFrame([], TOTALS)
-    return (
-        current.join(products.select("product_id", "price"), "product_id")
-        .select(
-            "product_id",
-            "line_count",
-            "total_quantity",
-            "orders_count",
-            F.coalesce(F.col("price") * F.col("total_quantity"), F.lit(0)).cast(AMOUNT).alias("total_amount"),
-        )
-        .orderBy("product_id")
-    )
+    return priced(current).orderBy("product_id")
 
 
 def latest_orders_stream(spark: SparkSession, stream: DataFrame, state_dir: str, k: int = 10) -> DataFrame:
@@ -187,34 +175,30 @@ def apply_product_changes_stream(
 ) -> DataFrame:
     """Apply product changes as they arrive, publishing the products table after each batch.
 
-    The outcome of every applied ``seq`` is logged (with the reason for a
-    rejection); a re-sent copy of a logged ``seq`` is skipped. New keys start
-    above every key handed out before, including keys deleted since.
+    Changes take effect in the order they were made (``seq``), which is not the
+    order they arrive in. So every change is logged once, and each batch
+    publishes the starting table with the whole log applied to it: the result is
+    the same however the changes are split into batches. The starting table is
+    stored with the state, so that a restart goes on from the same one.
     """
+    start = VersionedTable(spark, f"{state_dir}/start", PRODUCTS)
+    changes = BatchLog(spark, f"{state_dir}/changes", PRODUCT_CHANGES)
     current = VersionedTable(spark, f"{state_dir}/products", PRODUCTS)
-    outcomes = BatchLog(spark, f"{state_dir}/outcomes", OUTCOME_LOG, partition_by=("bucket",))
-    initial_top = products.agg(F.max("product_id")).scalar()
+    outcomes = VersionedTable(spark, f"{state_dir}/outcomes", OUTCOMES)
+    start.write(products, 0)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        table = current.latest(before=batch_id)
-        if table is None:
-            table = products
-        fresh = batch.dropDuplicates(["seq"]).withColumn("bucket", _bucket("seq"))
-        done = outcomes.before(batch_id)
-        floor = initial_top
-        if done is not None:
-            fresh = fresh.join(in_buckets_of(done.select("bucket", "seq"), fresh), ["bucket", "seq"], "left_anti")
-            inserted = done.where(F.col("outcome") == "inserted")
-            floor = F.greatest(initial_top, inserted.agg(F.max("product_id")).scalar())
-        applied = apply_product_changes(table, order_items, fresh.drop("bucket"), key_floor=floor)
-        outcomes.write(applied.outcomes.withColumn("bucket", _bucket("seq")), batch_id)
+        changes.write(batch, batch_id)
+        logged = changes.before(batch_id + 1).drop("batch").dropDuplicates(["seq"])
+        applied = apply_product_changes(start.latest(), order_items, logged)
+        outcomes.write(applied.outcomes.select(*OUTCOMES.fieldNames()), batch_id)
         current.write(applied.table, batch_id)
 
     run_to_end(stream, on_batch, f"{state_dir}/checkpoint")
     result = current.latest()
-    return (result if result is not None else products).orderBy("product_id")
+    return (result if result is not None else start.latest()).orderBy("product_id")
 
 
 def applied_product_changes(spark: SparkSession, state_dir: str) -> DataFrame | None:
     """Every change the product stream has handled, with its outcome and the reason for a rejection."""
-    return BatchLog(spark, f"{state_dir}/outcomes", OUTCOME_LOG, partition_by=("bucket",)).all()
+    return VersionedTable(spark, f"{state_dir}/outcomes", OUTCOMES).latest()

@@ -3,9 +3,10 @@
 The streaming jobs keep their state as ordinary Parquet tables written from
 ``foreachBatch``. Batch ``N`` reads what batches before ``N`` wrote and writes
 only its own folder. A micro-batch replayed after a failure reads the same
-input files and so computes the same rows: if its folder was already committed
-(Spark's ``_SUCCESS`` marker is there) the write is skipped, otherwise the
-folder is empty (a failed write leaves no data files) and is written. Together
+input files and so computes the same rows: if an attempt of it was already
+committed (Spark's ``_SUCCESS`` marker is there) the write is skipped, otherwise
+a new attempt folder is written. Readers only see committed attempts, so what a
+failed attempt left behind counts for nothing. Together
 with the query checkpoint, which records the committed batches, every change
 is applied exactly once and none is skipped; nothing is ever deleted, and no
 unbounded state lives in executor memory.
@@ -21,14 +22,14 @@ a batch reads only the key buckets it touches.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from tillroll.sources.paths import exists, is_dir
+from tillroll.sources.paths import is_dir, matching
 from tillroll.sources.tables import table_path
 
 
@@ -49,14 +50,21 @@ def stream_table(
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(root.rstrip("/"))
 
 
-def write_once(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> None:
-    """Write ``df`` to ``path`` unless an earlier attempt already committed it there."""
-    if exists(df.sparkSession, f"{path}/_SUCCESS"):
+def committed_attempts(spark: SparkSession, base: str, column: str) -> dict[int, str]:
+    """The committed attempt folder of each batch under ``base/<column>=<batch>/attempt=<id>``, found by name."""
+    found: dict[int, str] = {}
+    for marker in sorted(matching(spark, f"{base}/{column}=*/attempt=*/_SUCCESS")):
+        folder = marker.rsplit("/", 1)[0]
+        found.setdefault(int(folder.rsplit("/", 2)[1].split("=")[1]), folder)
+    return found
+
+
+def write_once(df: DataFrame, base: str, column: str, batch: int, partition_by: tuple[str, ...] = ()) -> None:
+    """Write ``df`` as a new attempt of ``batch`` unless an earlier attempt already committed."""
+    if matching(df.sparkSession, f"{base}/{column}={batch}/attempt=*/_SUCCESS"):
         return
-    writer = df.write.mode("append")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+    writer = df.write.partitionBy(*partition_by) if partition_by else df.write
+    writer.parquet(f"{base}/{column}={batch}/attempt={uuid.uuid4().hex}")
 
 
 def run_to_end(stream: DataFrame, on_batch: Callable[[DataFrame, int], None], checkpoint: str) -> None:
@@ -95,32 +103,14 @@ class VersionedTable:
         self.base = base.rstrip("/")
         self.schema = schema
 
-    def path(self, version: int) -> str:
-        return f"{self.base}/v={version}"
-
     def write(self, df: DataFrame, version: int) -> None:
-        write_once(df, self.path(version))
-
-    def read(self, version: int) -> DataFrame | None:
-        """Version ``version``, or None when it was never written."""
-        if version < 0 or not exists(self.spark, self.path(version)):
-            return None
-        return self.spark.read.schema(self.schema).parquet(self.path(version))
+        write_once(df, self.base, "v", version)
 
     def latest(self, before: int | None = None) -> DataFrame | None:
-        """The newest version (before batch ``before`` if given), or None when there is none.
-
-        The newest version number is a scalar subquery over the partition
-        column, so finding it reads folder names, not data.
-        """
-        if not exists(self.spark, self.base):
-            return None
-        with_version = StructType([*self.schema.fields, StructField("v", LongType())])
-        versions = self.spark.read.schema(with_version).parquet(self.base)
-        if before is not None:
-            versions = versions.where(F.col("v") < before)
-        newest = versions.agg(F.max("v")).scalar()
-        return versions.where(F.col("v") == newest).drop("v")
+        """The newest committed version (before batch ``before`` if given), or None when there is none."""
+        versions = committed_attempts(self.spark, self.base, "v")
+        newest = max((v for v in versions if before is None or v < before), default=None)
+        return None if newest is None else self.spark.read.schema(self.schema).parquet(versions[newest])
 
 
 class BatchLog:
@@ -138,24 +128,24 @@ class BatchLog:
         self.partition_by = partition_by
         self.read_schema = StructType([*schema.fields, StructField("batch", LongType())])
 
-    def _rows(self) -> DataFrame:
-        return self.spark.read.schema(self.read_schema).parquet(self.base)
+    def _rows(self, wanted: Callable[[int], bool]) -> DataFrame | None:
+        batches = committed_attempts(self.spark, self.base, "batch")
+        paths = [path for batch, path in batches.items() if wanted(batch)]
+        if not paths:
+            return None
+        return self.spark.read.schema(self.read_schema).option("basePath", self.base).parquet(*paths).drop("attempt")
 
     def before(self, batch_id: int) -> DataFrame | None:
         """Everything batches before ``batch_id`` added (None before the first write)."""
-        if not exists(self.spark, self.base):
-            return None
-        return self._rows().where(F.col("batch") < batch_id)
+        return self._rows(lambda batch: batch < batch_id)
 
     def all(self) -> DataFrame | None:
-        if not exists(self.spark, self.base):
-            return None
-        return self._rows()
+        return self._rows(lambda batch: True)
 
     def of_batch(self, batch_id: int) -> DataFrame:
         """The rows batch ``batch_id`` wrote (read back, so they are not computed twice)."""
-        return self._rows().where(F.col("batch") == batch_id)
+        return self._rows(lambda batch: batch == batch_id)
 
     def write(self, df: DataFrame, batch_id: int) -> None:
         """Write this batch's rows under ``batch=<batch_id>``, once."""
-        write_once(df, f"{self.base}/batch={batch_id}", self.partition_by)
+        write_once(df, self.base, "batch", batch_id, self.partition_by)

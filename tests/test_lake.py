@@ -7,7 +7,7 @@ from tillroll.plans import lake
 from tillroll.plans import lake_sql as q
 
 CASES = [
-    (lake.dedupe_order_items_job, q.DEDUPE_ORDER_ITEMS_SQL, True),
+    (lake.dedupe_order_items_job, q.DEDUPE_ORDER_ITEMS_SQL, False),
     (lake.orphan_keys_report_job, q.ORPHAN_KEYS_REPORT_SQL, True),
     (lake.format_report_cells_job, q.FORMAT_REPORT_CELLS_SQL, True),
     (lake.export_report_html_job, q.EXPORT_REPORT_HTML_SQL, False),

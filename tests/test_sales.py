@@ -28,4 +28,4 @@ CASES = [
 def test_sales_reports_match_reference_sql(spark, root, job, sql):
     got = spark_rows(job(spark, root))
     want = duck_rows(duck(root), sql)
-    assert_same_rows(got, want, ordered=True)
+    assert_same_rows(got, want, ordered=job is not jobs.order_totals_job)

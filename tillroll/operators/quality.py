@@ -28,7 +28,7 @@ def dedupe_order_items(order_items: DataFrame) -> DataFrame:
         F.any_value("product_id").alias("product_id"),
         F.any_value("order_id").alias("order_id"),
         F.count(F.lit(1)).alias("copies_seen"),
-    ).orderBy("item_id")
+    )
 
 
 def _values_per_key(db: RetailTables, child: str) -> DataFrame:

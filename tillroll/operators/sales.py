@@ -59,13 +59,18 @@ def sale_lines(db: RetailTables, as_of: dt.date | str | None = None, trailing_ye
 
 
 def unique_lines(order_items: DataFrame) -> DataFrame:
-    """Every order line once, whatever its order; hash-partitioned by order id."""
-    return order_items.repartition("order_id").dropDuplicates(["order_id", "item_id"])
+    """Every order line once, whatever its order; the lines of an order share a partition.
+
+    Lines without an order would all meet in one task, so ``spread`` deals them out by their own id.
+    """
+    lines = order_items.withColumn("spread", F.when(F.col("order_id").isNull(), F.col("item_id")))
+    return lines.repartition("order_id", "spread").dropDuplicates(["order_id", "spread", "item_id"])
 
 
 def product_measures(lines: DataFrame) -> DataFrame:
     """Per product id on the lines: ``total_quantity`` and ``orders_count`` (distinct non-NULL orders)."""
-    pairs = lines.groupBy("product_id", "order_id").agg(F.sum("quantity").alias("quantity"))
+    together = [c for c in ("order_id", "spread") if c in lines.columns]
+    pairs = lines.groupBy("product_id", *together).agg(F.sum("quantity").alias("quantity"))
     return pairs.groupBy("product_id").agg(
         F.sum("quantity").alias("total_quantity"),
         F.count("order_id").alias("orders_count"),
@@ -262,7 +267,7 @@ def customer_purchase_history(db: RetailTables) -> DataFrame:
 
 def order_totals(db: RetailTables) -> DataFrame:
     """Every order with its line count, pieces and amount at current list prices."""
-    lines = unique_lines(db.order_items)
+    lines = unique_lines(db.order_items.where(F.col("order_id").isNotNull()))
     per_order = (
         join_splitting_hot_keys(
             lines, db.products.select("product_id", "price"), "product_id", hot_products(db), how="left"
@@ -283,7 +288,7 @@ def order_totals(db: RetailTables) -> DataFrame:
         _zero("total_quantity"),
         F.coalesce(F.col("total_amount"), F.lit(0)).cast(AMOUNT).alias("total_amount"),
     )
-    return rows.orderBy("order_id")
+    return rows
 
 
 def top_products_last_year(db: RetailTables, as_of: dt.date | str | None = None, k: int = 10) -> DataFrame:

@@ -1,209 +1,190 @@
 """Scheduled maintenance jobs: checking and applying the change sets clients send.
 
-Each job reads the tables and change sets under ``root``, writes what it
-changes to a fresh folder below the cluster's checkpoint root (never over its
-input), and returns a DataFrame read back from what it wrote, so the work is
-done once and the result survives the loss of executors.
+Each job reads the change sets under ``root`` and writes to the snapshot store
+in the folder ``out`` (by default a fresh one below the cluster's checkpoint
+root), never over its input. Tables start as those under ``root``; once a job
+has changed one, later jobs with the same ``out`` go on from its new state.
+What a job refuses is stored beside the tables as ``rejected``, with the reason
+where there is more than one:
+
+    store = SnapshotStore(spark, out, source=root)
+    store.read("products"), store.read("rejected")
+
+``rejected`` is that of the latest job. The returned DataFrame is read back
+from what was written, so the work is done once.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators import additions, cascade, changes, order_save, validation
 from tillroll.plans.jobs import TODAY
 from tillroll.session import scratch_path
-from tillroll.sources.sinks import write_all, write_each, write_snapshot, write_table
-from tillroll.sources.tables import read_changes, read_tables
+from tillroll.sources.sinks import SnapshotStore
+from tillroll.sources.tables import read_changes
+
+
+def open_store(spark: SparkSession, root: str, out: str | None, purpose: str) -> SnapshotStore:
+    return SnapshotStore(spark, out or scratch_path(spark, purpose), source=root)
+
+
+def _split_job(store: SnapshotStore, halves: tuple[DataFrame, DataFrame]) -> DataFrame:
+    """Store valid and rejected entries apart; return both, each with its flag."""
+    valid, rejected = halves
+    return store.write("valid", valid).unionByName(store.write("rejected", rejected)).orderBy("seq")
+
+
+def validate_products_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    store = open_store(spark, root, out, "validate_products")
+    return _split_job(store, validation.validate_products(read_changes(spark, root, "product_changes")))
 
 
-def validate_products_job(spark: SparkSession, root: str) -> DataFrame:
-    checked = validation.check_products(read_changes(spark, root, "product_changes"))
-    return checked.orderBy("seq")
+def validate_required_name_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    store = open_store(spark, root, out, "validate_required_name")
+    return _split_job(store, validation.validate_required_name(read_changes(spark, root, "directory_changes")))
 
 
-def validate_required_name_job(spark: SparkSession, root: str) -> DataFrame:
-    return validation.check_required_name(read_changes(spark, root, "directory_changes")).orderBy("seq")
+def validate_new_master_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    store = open_store(spark, root, out, "validate_new_master")
+    return _split_job(store, validation.validate_new_master(read_changes(spark, root, "directory_changes")))
 
 
-def validate_new_master_job(spark: SparkSession, root: str) -> DataFrame:
-    return validation.check_new_master(read_changes(spark, root, "directory_changes")).orderBy("seq")
+def insert_products_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    store = open_store(spark, root, out, "insert_products")
+    accepted, refused = changes.insert_products(store.read("products"), read_changes(spark, root, "product_changes"))
+    store.write("rejected", refused)
+    return _append(store, "products", accepted)
 
 
-def insert_products_job(spark: SparkSession, root: str) -> DataFrame:
-    db = read_tables(spark, root)
-    accepted, refused = changes.insert_products(db.products, read_changes(spark, root, "product_changes"))
-    out = scratch_path(spark, "insert_products")
-    written = write_snapshot(spark, accepted, f"{out}/inserted")
-    write_table(refused, f"{out}/refused")
-    write_table(db.products.unionByName(written.drop("seq")), f"{out}/products")
-    return written.orderBy("seq")
+def _append(store: SnapshotStore, table: str, new: DataFrame) -> DataFrame:
+    """Store the new rows with what is known about them as ``created``, and add them to their table."""
+    columns = store.read(table).columns
+    created = store.write("created", new)
+    store.append(table, created.select(*columns))
+    return created.orderBy("seq")
 
 
-def update_products_job(spark: SparkSession, root: str) -> DataFrame:
-    db = read_tables(spark, root)
-    applied = changes.update_products(db.products, read_changes(spark, root, "product_changes"))
-    out = scratch_path(spark, "update_products")
-    tables = write_each(spark, {"products": applied.table, "rejected": applied.rejected}, out)
-    return tables["products"].orderBy("product_id")
+def update_products_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    store = open_store(spark, root, out, "update_products")
+    applied = changes.update_products(store.read("products"), read_changes(spark, root, "product_changes"))
+    store.write("rejected", applied.rejected)
+    return store.write("products", applied.table)
 
 
-def delete_products_restrict_job(spark: SparkSession, root: str) -> DataFrame:
-    db = read_tables(spark, root)
-    outcomes, products = changes.delete_products_restrict(
-        db.products, db.order_items, read_changes(spark, root, "product_changes")
+def delete_products_restrict_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    store = open_store(spark, root, out, "delete_products_restrict")
+    products = store.read("products")
+    outcomes, _ = changes.delete_products_restrict(
+        products, store.read("order_items"), read_changes(spark, root, "product_changes")
     )
-    out = scratch_path(spark, "delete_products_restrict")
-    written = write_snapshot(spark, outcomes, f"{out}/outcomes")
+    written = store.write("outcomes", outcomes)
     deleted = written.where(F.col("outcome") == "deleted").select("product_id")
-    write_table(db.products.join(deleted, "product_id", "left_anti"), f"{out}/products")
+    store.write("products", products.join(deleted, "product_id", "left_anti").select(*products.columns))
     return written.orderBy("product_id")
 
 
-def create_orders_job(spark: SparkSession, root: str) -> DataFrame:
-    db = read_tables(spark, root)
-    new = additions.create_orders(db.shop_orders, read_changes(spark, root, "order_changes"), TODAY)
-    out = scratch_path(spark, "create_orders")
-    written = write_snapshot(spark, new, f"{out}/created")
-    write_table(db.shop_orders.unionByName(written.drop("seq", "temp_id")), f"{out}/shop_orders")
-    return written.orderBy("seq")
+def create_orders_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    store = open_store(spark, root, out, "create_orders")
+    new = additions.create_orders(store.read("shop_orders"), read_changes(spark, root, "order_changes"), TODAY)
+    return _append(store, "shop_orders", new)
 
 
-def add_store_orders_job(spark: SparkSession, root: str) -> DataFrame:
-    db = read_tables(spark, root)
+def add_store_orders_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    store = open_store(spark, root, out, "add_store_orders")
+    db = store.read_tables()
     new = additions.add_store_orders(
         db.shop_orders, db.stores, db.customers, read_changes(spark, root, "order_changes"), TODAY
     )
-    out = scratch_path(spark, "add_store_orders")
-    written = write_snapshot(spark, new, f"{out}/created")
-    write_table(db.shop_orders.unionByName(written.drop("seq")), f"{out}/shop_orders")
-    return written.orderBy("seq")
+    return _append(store, "shop_orders", new)
 
 
-def add_order_items_job(spark: SparkSession, root: str) -> DataFrame:
-    db = read_tables(spark, root)
+def add_order_items_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    store = open_store(spark, root, out, "add_order_items")
+    db = store.read_tables()
     new = additions.add_order_items(
         db.order_items, db.shop_orders, db.products, read_changes(spark, root, "order_item_changes")
     )
-    out = scratch_path(spark, "add_order_items")
-    written = write_snapshot(spark, new, f"{out}/candidates")
-    accepted = written.where(F.col("reason").isNull()).select("item_id", "quantity", "product_id", "order_id")
-    write_table(db.order_items.unionByName(accepted), f"{out}/order_items")
-    return written.orderBy("seq")
+    judged = store.write("candidates", new)
+    store.write("rejected", judged.where(F.col("reason").isNotNull()))
+    store.append("order_items", judged.where(F.col("reason").isNull()).select(*db.order_items.columns))
+    return judged.orderBy("seq")
 
 
-def _add_products_job(spark: SparkSession, root: str, add, purpose: str) -> DataFrame:
-    db = read_tables(spark, root)
+def _add_products_job(spark: SparkSession, root: str, out: str | None, add: Callable, purpose: str) -> DataFrame:
+    store = open_store(spark, root, out, purpose)
+    db = store.read_tables()
     new = add(db.products, db.categories, db.shippers, db.storages, read_changes(spark, root, "product_changes"))
-    out = scratch_path(spark, purpose)
-    written = write_snapshot(spark, new, f"{out}/created")
-    write_table(db.products.unionByName(written.drop("seq")), f"{out}/products")
-    return written.orderBy("seq")
+    return _append(store, "products", new)
 
 
-def add_shipper_products_job(spark: SparkSession, root: str) -> DataFrame:
-    return _add_products_job(spark, root, additions.add_shipper_products, "add_shipper_products")
+def add_shipper_products_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    return _add_products_job(spark, root, out, additions.add_shipper_products, "add_shipper_products")
 
 
-def add_storage_products_job(spark: SparkSession, root: str) -> DataFrame:
-    return _add_products_job(spark, root, additions.add_storage_products, "add_storage_products")
+def add_storage_products_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    return _add_products_job(spark, root, out, additions.add_storage_products, "add_storage_products")
 
 
-def apply_product_changes_job(spark: SparkSession, root: str) -> DataFrame:
-    db = read_tables(spark, root)
+def apply_product_changes_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    store = open_store(spark, root, out, "apply_product_changes")
     applied = changes.apply_product_changes(
-        db.products, db.order_items, read_changes(spark, root, "product_changes")
+        store.read("products"), store.read("order_items"), read_changes(spark, root, "product_changes")
     )
-    out = scratch_path(spark, "apply_product_changes")
-    tables = write_each(spark, {"products": applied.table, "rejected": applied.rejected}, out)
-    return tables["products"].orderBy("product_id")
+    return store.write_together({"products": applied.table, "rejected": applied.rejected})["products"]
 
 
-def apply_category_changes_job(spark: SparkSession, root: str) -> DataFrame:
-    db = read_tables(spark, root)
+def apply_category_changes_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    store = open_store(spark, root, out, "apply_category_changes")
     applied = changes.apply_category_changes(
-        db.categories, db.products, read_changes(spark, root, "directory_changes")
+        store.read("categories"), store.read("products"), read_changes(spark, root, "directory_changes")
     )
-    out = scratch_path(spark, "apply_category_changes")
-    tables = write_each(spark, {"categories": applied.table, "rejected": applied.rejected}, out)
-    return tables["categories"].orderBy("category_id")
+    return store.write_together({"categories": applied.table, "rejected": applied.rejected})["categories"]
 
 
-def apply_customer_changes_job(spark: SparkSession, root: str) -> DataFrame:
-    db = read_tables(spark, root)
+def apply_customer_changes_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    store = open_store(spark, root, out, "apply_customer_changes")
     applied = changes.apply_customer_changes(
-        db.customers, db.shop_orders, read_changes(spark, root, "directory_changes")
+        store.read("customers"), store.read("shop_orders"), read_changes(spark, root, "directory_changes")
     )
-    out = scratch_path(spark, "apply_customer_changes")
-    tables = write_each(spark, {"customers": applied.table, "rejected": applied.rejected}, out)
-    return tables["customers"].orderBy("customer_id")
+    return store.write_together({"customers": applied.table, "rejected": applied.rejected})["customers"]
 
 
-def delete_orders_cascade_job(spark: SparkSession, root: str) -> DataFrame:
-    db = read_tables(spark, root)
+def _cascade_job(store: SnapshotStore, result: cascade.Cascade, changed: list[str]) -> DataFrame:
+    """Publish the tables that lost rows together, with the list of removed rows."""
+    tables = {"removed": result.removed} | {name: result.db.table(name) for name in changed}
+    return store.write_together(tables)["removed"].orderBy("table_name", "row_key")
+
+
+def delete_orders_cascade_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    store = open_store(spark, root, out, "delete_orders_cascade")
     keys = cascade.delete_keys(read_changes(spark, root, "order_changes"), "order_id")
-    result = cascade.delete_orders_cascade(db, keys)
-    out = scratch_path(spark, "delete_orders_cascade")
-    tables = write_each(
-        spark,
-        {
-            "removed": result.removed,
-            "shop_orders": result.db.shop_orders,
-            "order_items": result.db.order_items,
-        },
-        out,
-    )
-    return tables["removed"].orderBy("table_name", "row_key")
+    return _cascade_job(store, cascade.delete_orders_cascade(store.read_tables(), keys), ["shop_orders", "order_items"])
 
 
-def delete_stores_cascade_job(spark: SparkSession, root: str) -> DataFrame:
-    db = read_tables(spark, root)
+def delete_stores_cascade_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    store = open_store(spark, root, out, "delete_stores_cascade")
     keys = cascade.delete_keys(read_changes(spark, root, "directory_changes"), "row_key", "stores")
-    result = cascade.delete_stores_cascade(db, keys)
-    out = scratch_path(spark, "delete_stores_cascade")
-    tables = write_each(
-        spark,
-        {
-            "removed": result.removed,
-            "stores": result.db.stores,
-            "shop_orders": result.db.shop_orders,
-            "order_items": result.db.order_items,
-        },
-        out,
-    )
-    return tables["removed"].orderBy("table_name", "row_key")
+    result = cascade.delete_stores_cascade(store.read_tables(), keys)
+    return _cascade_job(store, result, ["stores", "shop_orders", "order_items"])
 
 
-def delete_storages_cascade_job(spark: SparkSession, root: str) -> DataFrame:
-    db = read_tables(spark, root)
+def delete_storages_cascade_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    store = open_store(spark, root, out, "delete_storages_cascade")
     keys = cascade.delete_keys(read_changes(spark, root, "directory_changes"), "row_key", "storages")
-    result = cascade.delete_storages_cascade(db, keys)
-    out = scratch_path(spark, "delete_storages_cascade")
-    tables = write_each(
-        spark,
-        {"removed": result.removed, "storages": result.db.storages, "products": result.db.products},
-        out,
-    )
-    return tables["removed"].orderBy("table_name", "row_key")
+    return _cascade_job(store, cascade.delete_storages_cascade(store.read_tables(), keys), ["storages", "products"])
 
 
-def save_orders_with_lines_job(spark: SparkSession, root: str) -> DataFrame:
-    db = read_tables(spark, root)
+def save_orders_with_lines_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    store = open_store(spark, root, out, "save_orders_with_lines")
     saved = order_save.save_orders_with_lines(
-        db,
+        store.read_tables(),
         read_changes(spark, root, "order_changes"),
         read_changes(spark, root, "order_item_changes"),
         TODAY,
     )
-    out = scratch_path(spark, "save_orders_with_lines")
-    tables = write_all(
-        spark,
-        {
-            "shop_orders": saved.db.shop_orders,
-            "order_items": saved.db.order_items,
-            "rejected": saved.rejected,
-        },
-        out,
-    )
-    return tables["order_items"].orderBy("item_id")
+    tables = {"shop_orders": saved.db.shop_orders, "order_items": saved.db.order_items, "rejected": saved.rejected}
+    return store.write_together(tables)["order_items"]

@@ -14,6 +14,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.operators.joins import left_join_on_key
 from tillroll.schema import KEYS, RETAIL_TABLES
 from tillroll.sources.sinks import write_table
 from tillroll.sources.tables import SchemaMismatch, check_schema, table_path
@@ -40,7 +41,7 @@ def tag_rows(df: DataFrame, key: str) -> DataFrame:
         .where(F.col("_versions") > 1)
         .select(key, F.lit(True).alias("_conflict"))
     )
-    return distinct.join(conflicts, key, "left").select(
+    return left_join_on_key(distinct, conflicts, key).select(
         *df.columns,
         "_copies",
         F.when(F.col(key).isNull(), F.lit("null key"))

@@ -21,6 +21,12 @@ def is_dir(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())
 
 
+def create_empty(spark: SparkSession, path: str) -> None:
+    """Create an empty file, such as a marker."""
+    hpath, fs = _filesystem(spark, path)
+    fs.create(hpath).close()
+
+
 def child_names(spark: SparkSession, path: str) -> list[str]:
     """Names of the entries directly under ``path`` (empty when it does not exist)."""
     hpath, fs = _filesystem(spark, path)

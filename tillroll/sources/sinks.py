@@ -10,8 +10,11 @@ the reader's back.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-from tillroll.sources.paths import child_names, exists
+from tillroll.schema import RETAIL_TABLES
+from tillroll.sources.paths import child_names, create_empty, exists
+from tillroll.sources.tables import RetailTables, scan_table
 
 
 def write_table(df: DataFrame, path: str) -> str:
@@ -31,54 +34,75 @@ def write_each(spark: SparkSession, tables: dict[str, DataFrame], base: str) ->
     return {name: write_snapshot(spark, df, f"{base}/{name}") for name, df in tables.items()}
 
 
-def write_all(spark: SparkSession, tables: dict[str, DataFrame], base: str) -> dict[str, DataFrame]:
-    """Compute every table before writing any, then write each under ``base/<name>``.
-
-    Each table is first materialised with a reliable checkpoint (in the
-    cluster's checkpoint folder), so a failure while computing one table
-    cannot leave another half-written; only then are they written.
-    """
-    computed = {name: df.checkpoint(eager=True) for name, df in tables.items()}
-    return {name: write_snapshot(spark, df, f"{base}/{name}") for name, df in computed.items()}
-
-
 class SnapshotStore:
-    """Tables kept as numbered snapshots: ``base/<name>/v=<n>``, the newest committed one is current.
+    """Tables kept as numbered versions below ``base/<name>``; readers see the newest committed state.
 
-    A write always goes to a new version folder and never touches an older
-    one. A version counts only once Spark's ``_SUCCESS`` marker is in it, so a
-    write that fails half-way leaves the previous snapshot as the current one.
-    One writer per table is assumed.
+    ``v=<n>`` holds a whole table, ``add=<n>`` rows added to the version before
+    it, so adding a few rows does not rewrite the table. No write touches an
+    older folder. A folder counts only once Spark's ``_SUCCESS`` marker is in it,
+    so a write that fails half-way changes nothing for readers. One writer per
+    table is assumed.
+
+    With ``source``, a table that has no whole version yet starts as the one
+    stored under that folder.
     """
 
-    def __init__(self, spark: SparkSession, base: str):
+    def __init__(self, spark: SparkSession, base: str, source: str | None = None):
         self.spark = spark
         self.base = base.rstrip("/")
+        self.source = source
 
     def _table_dir(self, name: str) -> str:
         return f"{self.base}/{name}"
 
-    def _numbered(self, name: str) -> list[int]:
-        folders = child_names(self.spark, self._table_dir(name))
-        return [int(f[2:]) for f in folders if f.startswith("v=") and f[2:].isdigit()]
+    def _folders(self, name: str) -> list[tuple[int, str]]:
+        """``(number, kind)`` of every folder of a table, committed or not, oldest first."""
+        parts = [f.partition("=") for f in child_names(self.spark, self._table_dir(name))]
+        return sorted((int(n), kind) for kind, _, n in parts if kind in ("v", "add") and n.isdigit())
 
-    def versions(self, name: str) -> list[int]:
-        """Committed versions of ``name``, oldest first."""
+    def _committed(self, name: str) -> list[tuple[int, str]]:
         table_dir = self._table_dir(name)
-        return sorted(v for v in self._numbered(name) if exists(self.spark, f"{table_dir}/v={v}/_SUCCESS"))
+        return [(n, kind) for n, kind in self._folders(name) if exists(self.spark, f"{table_dir}/{kind}={n}/_SUCCESS")]
 
-    def _next_version(self, name: str) -> int:
-        return max(self._numbered(name), default=-1) + 1
+    def _next_path(self, name: str, kind: str) -> str:
+        newest = max((n for n, _ in self._folders(name)), default=-1)
+        return f"{self._table_dir(name)}/{kind}={newest + 1}"
+
+    def versions(self, name: str) -> list[int]:
+        """Committed whole versions of ``name``, oldest first."""
+        return [n for n, kind in self._committed(name) if kind == "v"]
 
     def write(self, name: str, df: DataFrame) -> DataFrame:
-        """Write ``df`` as the next version of ``name`` and return it read back."""
-        path = f"{self._table_dir(name)}/v={self._next_version(name)}"
-        return write_snapshot(self.spark, df, path)
-
-    def read(self, name: str, schema=None) -> DataFrame:
-        """The current (newest committed) snapshot of ``name``."""
-        committed = self.versions(name)
-        if not committed:
+        """Write ``df`` as the next whole version of ``name`` and return it read back."""
+        return write_snapshot(self.spark, df, self._next_path(name, "v"))
+
+    def append(self, name: str, df: DataFrame) -> DataFrame:
+        """Add the rows of ``df`` to the current state of ``name`` and return just them, read back."""
+        return write_snapshot(self.spark, df, self._next_path(name, "add"))
+
+    def write_together(self, tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
+        """Write whole versions of several tables, and commit them only once all are complete."""
+        paths = {name: self._next_path(name, "v") for name in tables}
+        for name, df in tables.items():
+            df.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(paths[name])
+        for path in paths.values():
+            create_empty(self.spark, f"{path}/_SUCCESS")
+        return {name: self.spark.read.schema(df.schema).parquet(paths[name]) for name, df in tables.items()}
+
+    def read(self, name: str, schema: StructType | None = None) -> DataFrame:
+        """The current state of ``name``: its newest whole version and the rows added since."""
+        committed = self._committed(name)
+        whole = max((n for n, kind in committed if kind == "v"), default=None)
+        if whole is None and self.source is None:
             raise FileNotFoundError(f"no committed snapshot of {name} under {self.base}")
-        reader = self.spark.read if schema is None else self.spark.read.schema(schema)
-        return reader.parquet(f"{self._table_dir(name)}/v={committed[-1]}")
+        paths = [f"{self._table_dir(name)}/{kind}={n}" for n, kind in committed if whole is None or n >= whole]
+        first = scan_table(self.spark, self.source, name) if whole is None else None
+        schema = schema or (first.schema if first else None)
+        if not paths:
+            return first
+        stored = (self.spark.read.schema(schema) if schema else self.spark.read).parquet(*paths)
+        return first.unionByName(stored) if first else stored
+
+    def read_tables(self) -> RetailTables:
+        """The current state of all retail tables."""
+        return RetailTables(**{name: self.read(name, schema) for name, schema in RETAIL_TABLES.items()})

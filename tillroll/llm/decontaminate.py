@@ -13,6 +13,8 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 import numpy as np
 import pyarrow as pa
@@ -39,17 +41,26 @@ def words_of(text: str | None) -> list[str]:
     return WORD.findall((text or "").lower())
 
 
-def common_subsequence(a: list, b: list) -> int:
-    """Length of the longest common subsequence, with one bit per element of ``a``."""
-    places: dict = {}
-    for i, x in enumerate(a):
-        places[x] = places.get(x, 0) | 1 << i
-    full = (1 << len(a)) - 1
-    row = full
-    for x in b:
-        hit = row & places.get(x, 0)
+def word_places(words: list[str]) -> dict[str, int]:
+    """For every word the places where it stands, as bits."""
+    places: dict[str, int] = {}
+    for i, word in enumerate(words):
+        places[word] = places.get(word, 0) | 1 << i
+    return places
+
+
+def common_subsequence(places: dict[str, int], length: int, other: list[str], least: float = 0) -> int:
+    """How many of the ``length`` words with these ``places`` also follow in order in ``other``; 0 if under ``least``."""
+    shared = list(filter(None, map(places.get, other)))
+    # In whatever order, no more words can be common than have a counterpart.
+    if reduce(or_, set(shared), 0).bit_count() < least:
+        return 0
+    full = row = (1 << length) - 1
+    for at in shared:
+        hit = row & at
         row = ((row + hit) | (row - hit)) & full
-    return len(a) - row.bit_count()
+    found = length - row.bit_count()
+    return found if found >= least else 0
 
 
 @dataclass
@@ -171,7 +182,7 @@ def leaks_in(texts: list[str | None], passages: Passages) -> Iterator[tuple[int,
         return
     at, features = np.array(hits).T
     sums = np.vstack([np.zeros(passages.basis.shape[1]), np.cumsum(passages.basis[features], axis=0, dtype=np.float64)])
-    found: dict[tuple[int, int, int], tuple[float, int]] = {}
+    found: dict[tuple[int, int, int], tuple[float, int, int]] = {}
     for length in lengths:  # half-overlapping stretches: each passage fits closely into one of them
         half = length // 2
         starts = np.unique(np.concatenate([at // half - 1, at // half])) * half
@@ -186,12 +197,15 @@ def leaks_in(texts: list[str | None], passages: Passages) -> Iterator[tuple[int,
                 start = int(starts[first + s])
                 key = (int(np.searchsorted(offsets, at[low[first + s]], "right")) - 1, item, start // gap)
                 found[key] = max(found.get(key, (0.0, 0, 0)), (float(cosines[s, item]), start, length))
+    item_places, answer_places = ([word_places(w) for w in part] for part in (passages.words, passages.answers))
     best: dict[tuple[int, int], tuple[float, float, bool]] = {}
     for (text, item, _), (cosine, start, length) in found.items():
-        wanted, answer, start = passages.words[item], passages.answers[item], start - int(offsets[text])
-        near = words[text][max(0, start - len(wanted)) : start + length + len(wanted)]
-        ordered = common_subsequence(wanted, near) / len(wanted)
-        answered = common_subsequence(answer, near) * 2 >= len(answer)
+        size, answer, start = len(passages.words[item]), len(passages.answers[item]), start - int(offsets[text])
+        near = words[text][max(0, start - size) : start + length + size]
+        ordered = common_subsequence(item_places[item], size, near, least=MIN_ORDERED * size) / size
+        if not ordered:
+            continue
+        answered = common_subsequence(answer_places[item], answer, near) * 2 >= answer
         if ordered >= VERBATIM or (ordered >= MIN_ORDERED and answered):
             best[text, item] = max(best.get((text, item), (0.0, 0.0, False)), (ordered, cosine, answered))
     for (text, item), (ordered, cosine, answered) in sorted(best.items()):

@@ -28,4 +28,5 @@ CASES = [
 def test_maintenance_matches_reference_sql(spark, root, job, sql):
     got = spark_rows(job(spark, root))
     want = duck_rows(duck(root), sql)
-    assert_same_rows(got, want, ordered=True)
+    # A whole new table has no order of its own; lists of changes come in theirs.
+    assert_same_rows(got, want, ordered=job is not m.update_products_job)

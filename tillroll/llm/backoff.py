@@ -1,144 +1,349 @@
-"""An n-gram language model with Katz backoff, trained and evaluated as joins of tables.
+"""An n-gram language model with Katz backoff, trained and evaluated on shards of documents.
 
 Counts of seen sequences are discounted by Good-Turing estimates. What the
 discounts free goes to the words not seen after a context, shared out by the
 next shorter context; the backoff weight is the exact quotient of both
 remainders, so the probabilities after any context add up to one.
+
+Texts are cut into shards of about two million tokens. A shard sends each distinct
+sequence once, with its local count, to the bucket of the sequence's hash. The
+bucket adds the counts up, keeps them as its part of the model, and answers every
+shard in the order it asked. So a very common sequence costs one entry per shard,
+and tokens never travel one by one.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Iterator
+from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.shared import saved, split_words, text_bytes, word_hashes
+from tillroll.llm.shared import saved, word_hashes
 
 ORDER = 2
 # Counts above this are reliable and not discounted.
 RELIABLE = 5
+# A shard is closed at this many tokens; a bucket gets the sequences of about this many bytes of text.
+SHARD_TOKENS = 2_000_000
+BUCKET_BYTES = 16_000_000
+# Documents cut into words at a time.
+ROWS = 500
 END = word_hashes([b" end"])
-START = word_hashes([b" start"])
+START = word_hashes([b" start"])[0]
+SENT = "bucket int, shard long, keys binary, sums array<binary>"
+ANSWERS = f"{SENT}, first binary, counts array<long>"
 
 
 @dataclass
 class BackoffModel:
-    """``words``: (word, n). ``grams[i]``: (context, word, p) and ``weights[i]``: (context, weight) for contexts of i + 1 words."""
+    """``tables`` hold the summed counts by bucket: under ``i`` of sequences with ``i`` context words, under ``-i`` of those contexts.
+
+    ``discounts[i][n]`` is the factor on the count ``n`` of a sequence with ``i`` context words.
+    """
 
-    words: DataFrame
-    tokens: int
-    vocabulary: int
-    grams: list[DataFrame]
-    weights: list[DataFrame]
+    order: int
+    buckets: int
+    tokens: int = 0
+    vocabulary: int = 0
+    discounts: dict[int, list[float]] = field(default_factory=dict)
+    tables: dict[int, DataFrame] = field(default_factory=dict)
 
-    def base(self, n: Column) -> Column:
-        """Smoothed share of a word counted ``n`` times; all unknown words together are one more entry of the vocabulary."""
-        return (F.coalesce(n, F.lit(0)) + 1) / F.lit(float(self.tokens + self.vocabulary + 1))
+    def kinds(self) -> list[int]:
+        """Shorter contexts come first, since longer ones back off to them."""
+        return [0, *(kind for i in range(1, self.order) for kind in (i, -i))]
 
 
-def sequences(text: str | None, order: int) -> np.ndarray:
-    """A row per token (lower-cased words, then one end): the hash of the token, then of its contexts of 1, 2, ... words."""
-    tokens = np.concatenate([word_hashes(split_words(text_bytes(text).lower().decode("utf-8", "surrogatepass"))), END])
-    padded, columns = np.concatenate([np.repeat(START, order - 1), tokens]), [tokens]
-    context = np.zeros(len(tokens), np.uint64)
-    for back in range(1, order):
-        context = (context ^ (context >> np.uint64(31))) * np.uint64(0x9E3779B97F4A7C15) + padded[order - 1 - back : len(padded) - back]
-        columns.append(context)
-    return np.stack(columns, axis=1)
+def packed(values: np.ndarray) -> bytes:
+    """Numbers stored byte place by byte place, which makes runs of equal high bytes."""
+    return zstandard.compress(np.ascontiguousarray(values).view(np.uint8).reshape(-1, values.itemsize).T.tobytes())
 
 
-def counted(docs: DataFrame, keys: list[str], order: int) -> DataFrame:
-    """``keys`` and the distinct token sequences of each row with their count ``n``."""
-    names = ["word", *(f"context{i}" for i in range(1, order))]
-    fields = [docs.schema[k] for k in keys]
+def unpacked(data: bytes, kind: type) -> np.ndarray:
+    size = np.dtype(kind).itemsize
+    return np.ascontiguousarray(np.frombuffer(zstandard.decompress(data), np.uint8).reshape(size, -1).T).view(kind).ravel()
 
-    def count(batches):
-        for batch in batches:
-            for first in range(0, batch.num_rows, 500):
-                part = batch.slice(first, 500)
-                rows, owners = [], []
-                for i, text in enumerate(part.column(len(keys)).to_pylist()):
-                    rows.append(sequences(text, order))
-                    owners.append(np.full(len(rows[-1]), i if keys else 0))
-                values, owner = np.concatenate(rows), np.concatenate(owners)
-                by = np.lexsort((*values.T, owner))
-                values, owner = values[by], owner[by]
-                new = np.flatnonzero(np.append(True, (values[1:] != values[:-1]).any(axis=1) | (owner[1:] != owner[:-1])))
-                n = np.diff(np.append(new, len(values)))
-                arrays = [part.column(k).take(pa.array(owner[new])) for k in range(len(keys))]
-                yield pa.RecordBatch.from_arrays([*arrays, *(pa.array(c.view(np.int64)) for c in np.ascontiguousarray(values[new].T)), pa.array(n)], names=[*keys, *names, "n"])
-
-    schema = docs.select(*keys).schema if fields else None
-    columns = ", ".join([*(f"{f.name} {f.dataType.simpleString()}" for f in (schema or [])), *(f"{n} long" for n in names), "n long"])
-    return docs.select(*keys, "text").mapInArrow(count, columns)
-
-
-def discounts(counts: dict[int, int]) -> dict[int, float]:
-    """Good-Turing discount per count up to ``RELIABLE``; 1 where the counts of counts are too thin to say."""
-    share = (RELIABLE + 1) * counts.get(RELIABLE + 1, 0) / max(1, counts.get(1, 0))
-    found = {}
+
+def packed_keys(keys: np.ndarray) -> bytes:
+    return packed(np.diff(keys, prepend=np.uint64(0)))
+
+
+def unpacked_keys(data: bytes) -> np.ndarray:
+    return np.cumsum(unpacked(data, np.uint64), dtype=np.uint64)
+
+
+def mixed(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    x = (a ^ (a >> np.uint64(31))) * np.uint64(0x9E3779B97F4A7C15) + b
+    x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
+    return x ^ (x >> np.uint64(27))
+
+
+class Shard:
+    """The tokens of some documents, each with its contexts; ``sizes`` and ``learned`` are per document."""
+
+    def __init__(self, sizes: bytes, learned: bytes, vocabulary: bytes, tokens: bytes, order: int):
+        self.sizes, learn = unpacked(sizes, np.int64), unpacked(learned, np.bool_)
+        self.starts = np.cumsum(self.sizes) - self.sizes
+        self.learned = np.repeat(learn, self.sizes)
+        self.vocabulary, self.tokens = np.append(unpacked_keys(vocabulary), START), unpacked(tokens, np.uint32)
+        self.words = self.vocabulary[self.tokens]
+        place = np.arange(len(self.words)) - np.repeat(self.starts, self.sizes)
+        self.contexts = [np.zeros(len(self.words), np.uint64)]
+        for back in range(1, order):
+            self.contexts.append(mixed(self.contexts[-1], np.where(place >= back, np.roll(self.words, back), START)))
+        self.before = np.where(place >= 1, np.roll(self.tokens, 1), len(self.vocabulary) - 1)
+
+    def distinct(self, kind: int) -> tuple[np.ndarray, np.ndarray]:
+        """The sorted keys of all sequences of a kind, and for every token the place of its key."""
+        if kind in (0, -1):
+            # One word tells these, so it is enough to sort the vocabulary.
+            keys, place = np.unique(mixed(np.zeros(len(self.vocabulary), np.uint64), self.vocabulary), return_inverse=True)
+            return keys, place[self.before if kind else self.tokens]
+        return np.unique(self.contexts[-kind] if kind < 0 else mixed(self.contexts[kind], self.words), return_inverse=True)
+
+    def probabilities(self, answers: dict[int, list[np.ndarray]], model: BackoffModel, longest: int) -> np.ndarray:
+        """Of every token after at most ``longest`` context words."""
+        size = model.tokens + model.vocabulary + 1
+        p = (answers[0][0] + 1) / size
+        for i in range(1, longest + 1):
+            (n,), (total, freed, lower) = answers[i], answers[-i]
+            # A context whose counts are all reliable still keeps the share of one more count for other words.
+            share = np.where(freed > 0, freed, 1.0)
+            whole = np.where(freed > 0, total, total + 1)
+            weight = np.where(total > 0, share / whole / np.maximum(1 - lower / size, 1e-12), 1.0)
+            p = np.where(n > 0, discounted(n, model.discounts[i]) / whole, weight * p)
+        return p
+
+
+def discounted(n: np.ndarray, factors: list[float]) -> np.ndarray:
+    return n * np.asarray(factors)[np.minimum(n, RELIABLE + 1).astype(np.int64)]
+
+
+def discounts(counts: list[int]) -> list[float]:
+    """Good-Turing factor per count, given how many sequences have each; 1 above ``RELIABLE`` and where too few sequences tell."""
+    share = (RELIABLE + 1) * counts[RELIABLE + 1] / max(1, counts[1])
+    found = [1.0] * (RELIABLE + 2)
     for r in range(1, RELIABLE + 1):
-        expected = (r + 1) * counts.get(r + 1, 0) / (r * max(1, counts.get(r, 0)))
+        expected = (r + 1) * counts[r + 1] / (r * max(1, counts[r]))
         ratio = (expected - share) / (1 - share) if share < 1 else 1.0
         found[r] = ratio if 0 < ratio < 1 else 1.0
     return found
 
 
-def train(docs: DataFrame, order: int = ORDER) -> BackoffModel:
-    """Learn from all texts of ``docs``; a null text counts as empty. The tables are kept partitioned by context."""
-    names = [f"context{i}" for i in range(1, order)]
-    grams = saved(counted(docs, [], order).groupBy("word", *names).agg(F.sum("n").alias("n")))
-    words = saved(grams.groupBy("word").agg(F.sum("n").alias("n")))
-    size = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    model = BackoffModel(words, size[0], size[1], [], [])
-    lower = words.select("word", model.base(F.col("n")).alias("lower"))
-    for i, context in enumerate(names):
-        shorter = names[:i]
-        seen = grams.groupBy("word", *names[: i + 1]).agg(F.sum("n").alias("n")).select("word", *shorter, F.col(context).alias("context"), "n")
-        few = {r.n: r.k for r in seen.where(F.col("n") <= RELIABLE + 1).groupBy("n").agg(F.count("*").alias("k")).collect()}
-        discount = F.lit(1.0)
-        for r, value in discounts(few).items():
-            discount = F.when(F.col("n") == r, value).otherwise(discount)
-        totals = seen.groupBy("context").agg(F.sum("n").alias("total"), F.sum(F.col("n") * discount).alias("left"))
-        # A context whose counts are all reliable still keeps the share of one more count for other words.
-        totals = totals.select("context", F.when(F.col("left") < F.col("total"), F.col("total")).otherwise(F.col("total") + 1).alias("total"))
-        joined = seen.join(totals, "context").join(lower, ["word", *shorter[-1:]])
-        known = saved(joined.select("context", "word", (F.col("n") * discount / F.col("total")).alias("p"), "lower"))
-        weights = known.groupBy("context").agg(((1 - F.sum("p")) / F.greatest(1 - F.sum("lower"), F.lit(1e-12))).alias("weight"))
-        model.grams.append(known.select("context", "word", "p"))
-        model.weights.append(saved(weights))
-        lower = known.select("word", F.col("context").alias(context), F.col("p").alias("lower"))
-    return model
+def in_shards(docs: DataFrame, learn: Column, keep: list[str]) -> DataFrame:
+    """One row per shard. They are saved, so that a shard asks and is answered under the same id whatever is computed anew."""
+    rows = docs.select(F.struct("doc_id", *keep).alias("doc"), F.coalesce(learn, F.lit(False)).alias("learn"), "text")
 
+    def close(owners, learned, sizes, words) -> pa.RecordBatch:
+        words = pa.chunked_array(words, pa.string()).dictionary_encode()
+        found = words.chunk(0).dictionary if words.num_chunks else pa.array([], pa.string())
+        ids = np.concatenate([np.empty(0, np.int64), *(c.indices.to_numpy() for c in words.chunks)])
+        sizes = np.concatenate(sizes) + 1
+        tokens = np.full(sizes.sum(), len(found))
+        inside = np.ones(len(tokens), np.bool_)
+        inside[np.cumsum(sizes) - 1] = False
+        tokens[inside] = ids
+        hashes = np.append(word_hashes(found.cast(pa.binary()).to_pylist()), END)
+        # Common words get small numbers, which pack well; equally common ones stand in the order of their hashes.
+        by = np.lexsort((hashes, -np.bincount(tokens, minlength=len(hashes))))
+        number = np.empty(len(by), np.uint32)
+        number[by] = np.arange(len(by))
+        owner = pa.concat_arrays(owners)
+        columns = [packed(sizes), packed(np.concatenate(learned)), packed_keys(hashes[by]), packed(number[tokens])]
+        return pa.RecordBatch.from_arrays(
+            [pa.ListArray.from_arrays(pa.array([0, len(owner)], pa.int32()), owner), *(pa.array([c], pa.binary()) for c in columns)],
+            names=["docs", "sizes", "learned", "vocabulary", "tokens"],
+        )
+
+    def cut(batches) -> Iterator[pa.RecordBatch]:
+        parts, size = [], 0
+        for batch in batches:
+            for first in range(0, batch.num_rows, ROWS):
+                part = batch.slice(first, ROWS)
+                split = pc.ascii_split_whitespace(pc.fill_null(pc.ascii_lower(part.column(2)), ""))
+                words, owner = split.flatten(), pc.list_parent_indices(split)
+                filled = pc.not_equal(words, "")
+                sizes = np.bincount(owner.filter(filled).to_numpy(), minlength=part.num_rows)
+                parts.append((part.column(0), part.column(1).to_numpy(zero_copy_only=False), sizes, words.filter(filled)))
+                size += len(parts[-1][3])
+                if size >= SHARD_TOKENS:
+                    yield close(*zip(*parts))
+                    parts, size = [], 0
+        if parts:
+            yield close(*zip(*parts))
+
+    kind = rows.schema["doc"].dataType.simpleString()
+    shards = rows.mapInArrow(cut, f"docs array<{kind}>, sizes binary, learned binary, vocabulary binary, tokens binary")
+    return saved(shards.withColumn("shard", F.monotonically_increasing_id()))
+
+
+def opened(rows: pa.Table | pa.RecordBatch, order: int) -> Iterator[tuple[int, Shard]]:
+    names = ("shard", "sizes", "learned", "vocabulary", "tokens")
+    for i in range(rows.num_rows):
+        shard, *columns = (rows[name][i].as_py() for name in names)
+        yield shard, Shard(*columns, order)
+
+
+def answered(shard: Shard, rows: pa.Table) -> tuple[dict[int, list[np.ndarray]], dict[int, np.ndarray]]:
+    """The sums per token for each kind of sequence, and one token of each sequence that this shard answers for."""
+    parts: dict[int, list] = {}
+    for kind, bucket, sums, first in zip(*(rows[name].to_pylist() for name in ("kind", "bucket", "sums", "first"))):
+        parts.setdefault(kind, []).append((bucket, [unpacked(s, np.float64) for s in sums], unpacked(first, np.bool_)))
+    answers, own = {}, {}
+    for kind, found in parts.items():
+        found.sort(key=lambda part: part[0])
+        keys, place = shard.distinct(kind)
+        answers[kind] = [np.concatenate(column)[place] for column in zip(*(sums for _, sums, _ in found))]
+        if kind > 0:
+            token = np.empty(len(keys), np.int64)
+            token[place] = np.arange(len(place))
+            own[kind] = token[np.concatenate([first for *_, first in found])]
+    return answers, own
+
+
+def by_bucket(shard: int, keys: np.ndarray, sums: list[np.ndarray], buckets: int) -> Iterator[tuple]:
+    """Sorted keys and their values, cut where the next bucket begins."""
+    bucket = ((keys >> np.uint64(32)) * np.uint64(buckets)) >> np.uint64(32)
+    edges = np.searchsorted(bucket, np.arange(buckets + 1, dtype=np.uint64))
+    for i in np.flatnonzero(np.diff(edges)).tolist():
+        part = slice(edges[i], edges[i + 1])
+        yield i, shard, packed_keys(keys[part]), [packed(s[part].astype(np.float64)) for s in sums]
 
-def score(docs: DataFrame, model: BackoffModel, *keep: str) -> DataFrame:
-    """``doc_id``, the columns ``keep``, counts and log10 probabilities for every row of ``docs``.
 
-    ``n_tokens`` counts words and the end, ``n_known`` those seen in training;
-    ``base_score`` uses single words only, ``score`` the whole model.
+def as_table(rows: list[tuple], extra: tuple = ()) -> pa.Table:
+    fields = [("bucket", pa.int32()), ("shard", pa.int64()), ("keys", pa.binary()), ("sums", pa.list_(pa.binary())), *extra]
+    return pa.table([pa.array(column, kind) for column, (_, kind) in zip(list(zip(*rows)) or [()] * len(fields), fields)], names=[name for name, _ in fields])
+
+
+def send_counts(shards: DataFrame, kind: int, model: BackoffModel) -> DataFrame:
+    """How often each sequence of a shard stands in its documents to learn from; 0 asks only."""
+    order, buckets = model.order, model.buckets
+
+    def count(batches) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for number, shard in opened(batch, order):
+                keys, place = shard.distinct(kind)
+                # A known context has three sums.
+                n = [np.bincount(place, shard.learned, len(keys))] if kind >= 0 else [np.zeros(len(keys))] * 3
+                yield from as_table(list(by_bucket(number, keys, n, buckets))).to_batches()
+
+    return shards.drop("docs").mapInArrow(count, SENT)
+
+
+def send_contexts(shards: DataFrame, answers: DataFrame, kind: int, model: BackoffModel) -> DataFrame:
+    """Per context: the count of what follows it, what the discounts free, and how likely the seen words are after the shorter context.
+
+    Each sequence counts in one shard only. The last sum is scaled to whole numbers for single words, so that it adds up exactly.
+    """
+    plain = BackoffModel(model.order, model.buckets, model.tokens, model.vocabulary, dict(model.discounts))
+
+    def count(mine: pa.Table, found: pa.Table) -> pa.Table:
+        rows: list[tuple] = []
+        for number, shard in opened(mine, plain.order):
+            known, own = answered(shard, found)
+            lower = shard.probabilities(known, plain, -kind - 1) * (plain.tokens + plain.vocabulary + 1)
+            n, token = known[-kind][0], own[-kind]
+            keys, place = shard.distinct(kind)
+            token = token[n[token] > 0]
+            n, at = n[token], place[token]
+            lower = np.round(lower[token]) if kind == -1 else lower[token]
+            sums = [np.bincount(at, values, len(keys)) for values in (n, n - discounted(n, plain.discounts[-kind]), lower)]
+            rows += by_bucket(number, keys, sums, plain.buckets)
+        return as_table(rows)
+
+    return shards.drop("docs").groupBy("shard").cogroup(answers.groupBy("shard")).applyInArrow(count, SENT)
+
+
+def add_up(sent: DataFrame) -> DataFrame:
+    """The sums of every bucket: a row without a shard for the model, and an answer for each shard that sent something."""
+
+    def add(rows: pa.Table) -> pa.Table:
+        bucket, keys = rows["bucket"][0].as_py(), [unpacked_keys(k.as_py()) for k in rows["keys"]]
+        ends = np.cumsum([len(k) for k in keys])
+        known, first, place = np.unique(np.concatenate(keys), return_index=True, return_inverse=True)
+        columns = zip(*([unpacked(s, np.float64) for s in sums] for sums in rows["sums"].to_pylist()))
+        sums = [np.bincount(place, np.concatenate(column), len(known)) for column in columns]
+        owner = np.zeros(len(place), np.bool_)
+        owner[first] = True
+        seen = sums[0] > 0
+        n = sums[0][seen]
+        sizes = np.bincount(np.minimum(n, RELIABLE + 2).astype(np.int64), minlength=RELIABLE + 3)[: RELIABLE + 2]
+        out = [(bucket, None, packed_keys(known[seen]), [packed(s[seen]) for s in sums], None, [len(n), int(n.sum()), *sizes.tolist()])]
+        for shard, end, size in zip(rows["shard"].to_pylist(), ends.tolist(), map(len, keys)):
+            if shard is not None:
+                part = slice(end - size, end)
+                out.append((bucket, shard, None, [packed(s[place[part]]) for s in sums], packed(owner[part]), None))
+        return as_table(out, (("first", pa.binary()), ("counts", pa.list_(pa.int64()))))
+
+    return saved(sent.groupBy("bucket").applyInArrow(add, ANSWERS))
+
+
+def learn_and_score(docs: DataFrame, learn: Column, *keep: str, order: int = ORDER, known: BackoffModel | None = None) -> tuple[DataFrame, BackoffModel]:
+    """A model of the rows where ``learn`` holds, and the scores of all rows of ``docs``; ``known`` is used in place of a new model.
+
+    The scores have ``doc_id``, the columns ``keep``, ``n_tokens`` (words and the
+    end), ``n_known`` (those seen in training), ``train_tokens``, ``base_score``
+    (log10 probability by single words) and ``score`` (by the whole model).
+    A null text counts as empty, and repeated rows count and are scored each.
     """
-    rows = docs.select(F.xxhash64("doc_id", "text").alias("row"), "doc_id", *keep, "text")
-    names = [f"context{i}" for i in range(1, len(model.grams) + 1)]
-    tokens = counted(rows, ["row"], len(names) + 1)
-    tokens = tokens.join(model.words.withColumnRenamed("n", "seen"), "word", "left").withColumn("base", F.log10(model.base(F.col("seen")))).withColumn("logp", F.col("base"))
-    for context, grams, weights in zip(names, model.grams, model.weights):
-        tokens = tokens.join(grams.withColumnRenamed("context", context), [context, "word"], "left").join(weights.withColumnRenamed("context", context), context, "left")
-        backed_off = F.col("logp") + F.log10(F.coalesce("weight", F.lit(1.0)))
-        tokens = tokens.withColumn("logp", F.coalesce(F.log10("p"), backed_off)).drop("p", "weight")
-    scores = tokens.groupBy("row").agg(
-        F.sum("n").alias("n_tokens"),
-        F.sum(F.when(F.col("seen").isNotNull(), F.col("n")).otherwise(0)).alias("n_known"),
-        F.sum(F.col("n") * F.col("base")).alias("base_score"),
-        F.sum(F.col("n") * F.col("logp")).alias("score"),
-    )
-    # Rows that repeat both id and text have been summed together.
-    copies = rows.groupBy("row").agg(F.count("*").alias("copies"))
-    scores = scores.join(copies, "row").select(
-        "row",
-        *((F.col(c) / F.col("copies")).cast("long").alias(c) for c in ("n_tokens", "n_known")),
-        *((F.col(c) / F.col("copies")).alias(c) for c in ("base_score", "score")),
-    )
-    return rows.drop("text").join(scores, "row").select("doc_id", *keep, "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score")
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    model = known or BackoffModel(order, int(size // BUCKET_BYTES) + 1)
+    shards, answers = in_shards(docs, learn, list(keep)), None
+    for kind in model.kinds():
+        if known:
+            sent = send_counts(shards, kind, model).union(known.tables[kind])
+        else:
+            sent = send_counts(shards, kind, model) if kind >= 0 else send_contexts(shards, answers, kind, model)
+        found = add_up(sent)
+        mine = found.where("shard is not null").select("shard", F.lit(kind).alias("kind"), "bucket", "sums", "first")
+        answers = mine if answers is None else answers.union(mine)
+        if known:
+            continue
+        table = found.where("shard is null")
+        model.tables[kind] = table.select("bucket", "shard", "keys", "sums")
+        if kind >= 0:
+            distinct, total, *counts = (n or 0 for n in table.agg(*(F.sum(F.col("counts")[i]) for i in range(RELIABLE + 4))).first())
+            model.discounts[kind] = discounts(counts)
+            if kind == 0:
+                model.tokens, model.vocabulary = total, distinct
+    return scores(shards, answers, model), model
+
+
+def scores(shards: DataFrame, answers: DataFrame, model: BackoffModel) -> DataFrame:
+    plain = BackoffModel(model.order, model.buckets, model.tokens, model.vocabulary, dict(model.discounts))
+
+    def evaluate(mine: pa.Table, found: pa.Table) -> pa.Table:
+        tables = []
+        for i, (_, shard) in enumerate(opened(mine, plain.order)):
+            known, _ = answered(shard, found)
+            add = lambda values: np.add.reduceat(values, shard.starts)
+            columns = {
+                "doc": mine["docs"][i].values,
+                "n_tokens": shard.sizes,
+                "n_known": add((known[0][0] > 0).astype(np.int64)),
+                "train_tokens": np.full(len(shard.sizes), plain.tokens, np.int64),
+                "base_score": add(np.log10(shard.probabilities(known, plain, 0))),
+                "score": add(np.log10(shard.probabilities(known, plain, plain.order - 1))),
+            }
+            tables.append(pa.table(columns))
+        return pa.concat_tables(tables)
+
+    kind = shards.schema["docs"].dataType.elementType.simpleString()
+    schema = f"doc {kind}, n_tokens long, n_known long, train_tokens long, base_score double, score double"
+    found = shards.groupBy("shard").cogroup(answers.groupBy("shard")).applyInArrow(evaluate, schema)
+    return found.select("doc.*", "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def train(docs: DataFrame, order: int = ORDER) -> BackoffModel:
+    """Learn from all texts of ``docs``."""
+    return learn_and_score(docs, F.lit(True), order=order)[1]
+
+
+def score(docs: DataFrame, model: BackoffModel, *keep: str) -> DataFrame:
+    """Scores of ``docs`` under a model learnt before; the columns are those of ``learn_and_score``."""
+    return learn_and_score(docs, F.lit(False), *keep, known=model)[0]

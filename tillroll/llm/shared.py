@@ -9,6 +9,8 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def read_documents(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(f"{root}/documents.parquet")
@@ -17,7 +19,8 @@ def read_documents(spark: SparkSession, root: str) -> DataFrame:
 def saved(df: DataFrame) -> DataFrame:
     """``df`` computed once and kept in the cluster's shared checkpoint folder.
 
-    Later reads neither recompute it nor depend on the executors that made it.
+    Later reads neither recompute it nor depend on the executors that made it,
+    so the files shuffled on the way are removed at once.
     A local session without a checkpoint folder gets one of its own.
     """
     context = df.sparkSession.sparkContext
@@ -25,7 +28,14 @@ def saved(df: DataFrame) -> DataFrame:
         if not context.master.startswith("local"):
             raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder that every node can read")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="tillroll-checkpoints-"))
-    return df.checkpoint()
+    settings = df.sparkSession.conf
+    before = settings.get(SHUFFLE_CLEANUP)
+    settings.set(SHUFFLE_CLEANUP, "true")
+    try:
+        # The setting holds for queries planned from here on.
+        return df.select("*").checkpoint()
+    finally:
+        settings.set(SHUFFLE_CLEANUP, before)
 
 
 def id_remainder(column: str, divisor: int):

@@ -2,9 +2,11 @@
 
 Benchmark passages span a low-dimensional space of word use (TF-IDF and a
 randomised singular value decomposition). Stretches of documents are placed in
-the same space, those close to a passage by cosine become candidates, and a
-candidate counts once the passage's words also follow in order and its answer is
-there.
+the same space, and those close to a passage by cosine become candidates. So do
+places that share a few neighbouring words with a passage: the words of a passage
+that leaked into very many documents are common ones, and the rarer words around
+it can hide it from the cosine. A candidate counts once the passage's words also
+follow in order and its answer is there.
 """
 
 from __future__ import annotations
@@ -14,6 +16,7 @@ from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
+from itertools import chain, repeat
 from operator import or_
 
 import numpy as np
@@ -28,9 +31,9 @@ RANK = 128
 FEATURES = 1 << 15
 # Benchmark items are searched for in blocks of this size, each in one pass over all documents.
 ITEMS_AT_ONCE = 2000
-# Words in more than this share of the documents say nothing about a passage.
-MAX_DOCUMENT_SHARE = 0.01
 STEP = 16
+# With up to 15% of its words replaced, a passage keeps a run of this many.
+RUN = 5
 TEXTS_AT_ONCE = 500
 MIN_COSINE = 0.5
 MIN_ORDERED = 0.6
@@ -73,6 +76,8 @@ class Passages:
     feature: dict[str, int]
     basis: np.ndarray  # a row per feature: idf times its place in the latent space
     places: np.ndarray  # a unit row per item
+    runs: np.ndarray  # sorted hashes of the items' runs of neighbouring words
+    run_places: np.ndarray  # for each of them the item and where in it the run begins
 
 
 def term_counts(words: list[str], feature: dict[str, int], idf: np.ndarray) -> np.ndarray:
@@ -83,6 +88,15 @@ def term_counts(words: list[str], feature: dict[str, int], idf: np.ndarray) -> n
     return row * idf
 
 
+def run_hashes(features: np.ndarray) -> np.ndarray:
+    """A hash of every ``RUN`` neighbours."""
+    n = max(0, len(features) - RUN + 1)
+    total = np.zeros(n, np.uint64)
+    for i in range(RUN):
+        total = total * np.uint64(0x9E3779B97F4A7C15) + features[i : i + n].astype(np.uint64) + np.uint64(1)
+    return total
+
+
 def latent_space(items: DataFrame, feature: dict[str, int], idf: np.ndarray, rank: int) -> np.ndarray:
     """An orthonormal basis (features x rank) of the items' TF-IDF rows.
 
@@ -153,19 +167,32 @@ def prepare(docs: DataFrame, block: list) -> Passages | None:
     counts = np.zeros(len(used) + 1)
     for row in seen:
         counts[row.feature] = row.n
-    share = counts[:-1] / max(1, counts[-1])
-    idf = np.log((1 + counts[-1]) / (1 + counts[:-1])) + 1
-    # In a small corpus every word is in a large share of the documents; a handful is never too many.
-    idf[(share > MAX_DOCUMENT_SHARE) & (counts[:-1] > 20)] = 0
-    idf = idf.astype(np.float32)
+    idf = (np.log((1 + counts[-1]) / (1 + counts[:-1])) + 1).astype(np.float32)
     spark = docs.sparkSession
     items = spark.createDataFrame([(row.text,) for row in block], "text string")
     basis = latent_space(items, feature, idf, min(RANK, len(idf)))
     places = np.array([term_counts(w, feature, idf) for w in words]) @ basis
     places /= np.maximum(np.linalg.norm(places, axis=1, keepdims=True), 1e-9)
     answers = [words_of(row.answer) if row.answer else w[-max(1, len(w) // 4) :] for row, w in zip(block, words)]
-    rare = {word: f for word, f in feature.items() if idf[f]}
-    return Passages([row.item_id for row in block], words, answers, rare, idf[:, None] * basis, places)
+    hashes = [run_hashes(np.array([feature[w] for w in item], np.int64)) for item in words]
+    runs = np.concatenate(hashes)
+    run_places = np.array([(item, i) for item, found in enumerate(hashes) for i in range(len(found))], np.int64).reshape(-1, 2)
+    by = np.argsort(runs, kind="stable")
+    return Passages([row.item_id for row in block], words, answers, feature, idf[:, None] * basis, places.astype(np.float32), runs[by], run_places[by])
+
+
+def shared_runs(at: np.ndarray, features: np.ndarray, passages: Passages) -> np.ndarray:
+    """``(item, start)`` wherever known words at the places ``at`` share a run with an item; the item as a whole would start there."""
+    hashes = run_hashes(features)
+    near = np.flatnonzero(at[RUN - 1 :] - at[: len(hashes)] == RUN - 1) if len(hashes) else np.empty(0, np.int64)
+    low = np.searchsorted(passages.runs, hashes[near])
+    hit = low < len(passages.runs)
+    hit[hit] = passages.runs[low[hit]] == hashes[near[hit]]
+    near, low = near[hit], low[hit]
+    n = np.searchsorted(passages.runs, hashes[near], "right") - low
+    which = np.repeat(low - np.cumsum(n) + n, n) + np.arange(n.sum())
+    item, place = passages.run_places[which].T
+    return np.unique(np.stack([item, np.repeat(at[near], n) - place], axis=1), axis=0)
 
 
 def leaks_in(texts: list[str | None], passages: Passages) -> Iterator[tuple[int, int, float, float, bool]]:
@@ -177,29 +204,49 @@ def leaks_in(texts: list[str | None], passages: Passages) -> Iterator[tuple[int,
         lengths.append(2 * lengths[-1])
     gap = 2 * lengths[-1]
     offsets = np.cumsum([0, *((len(w) // gap + 2) * gap for w in words)])
-    hits = [(o + i, passages.feature[w]) for o, text in zip(offsets.tolist(), words) for i, w in enumerate(text) if w in passages.feature]
-    if not hits:
+    sizes = np.array([len(w) for w in words])
+    features = np.fromiter(map(passages.feature.get, chain.from_iterable(words), repeat(-1)), np.int64, sizes.sum())
+    known = np.flatnonzero(features >= 0)
+    if not len(known):
         return
-    at, features = np.array(hits).T
-    sums = np.vstack([np.zeros(passages.basis.shape[1]), np.cumsum(passages.basis[features], axis=0, dtype=np.float64)])
-    found: dict[tuple[int, int, int], tuple[float, int, int]] = {}
+    at, features = (np.arange(len(features)) + np.repeat(offsets[:-1] - np.cumsum(sizes) + sizes, sizes))[known], features[known]
+    # Stretches begin and end at multiples of STEP, so the words between two of them are added up first.
+    steps, begin = np.unique(at // STEP, return_index=True)
+    sums = np.zeros((len(steps) + 1, passages.basis.shape[1]))
+    for first in range(0, len(steps), 2048):
+        edges = begin[first : first + 2049]
+        last = edges[-1] if len(edges) > 2048 else len(at)
+        sums[first + 1 : first + 2049] = np.add.reduceat(passages.basis[features[edges[0] : last]], edges[:2048] - edges[0], axis=0)
+    np.cumsum(sums, axis=0, out=sums)
+    found = []
     for length in lengths:  # half-overlapping stretches: each passage fits closely into one of them
         half = length // 2
-        starts = np.unique(np.concatenate([at // half - 1, at // half])) * half
-        low, high = np.searchsorted(at, starts), np.searchsorted(at, starts + length)
-        dense = high - low > 1
-        starts, low, high = starts[dense], low[dense], high[dense]
+        cells = np.unique(steps * STEP // half)
+        starts = np.union1d(cells - 1, cells) * half
+        low, high = np.searchsorted(steps, starts // STEP), np.searchsorted(steps, (starts + length) // STEP)
         for first in range(0, len(starts), 4096):
             part = slice(first, first + 4096)
-            stretch = sums[high[part]] - sums[low[part]]
-            cosines = stretch @ passages.places.T / np.maximum(np.linalg.norm(stretch, axis=1, keepdims=True), 1e-9)
-            for s, item in zip(*(x.tolist() for x in np.nonzero(cosines >= MIN_COSINE))):
-                start = int(starts[first + s])
-                key = (int(np.searchsorted(offsets, at[low[first + s]], "right")) - 1, item, start // gap)
-                found[key] = max(found.get(key, (0.0, 0, 0)), (float(cosines[s, item]), start, length))
+            stretch = (sums[high[part]] - sums[low[part]]).astype(np.float32)
+            stretch /= np.maximum(np.linalg.norm(stretch, axis=1, keepdims=True), 1e-9)
+            cosines = stretch @ passages.places.T
+            which, item = np.nonzero(cosines >= MIN_COSINE)
+            text = np.searchsorted(offsets, steps[low[part]] * STEP, "right")[which] - 1
+            found.append((text, item, cosines[which, item], starts[part][which], np.full(len(which), length)))
+    text, item, cosine, start, length = map(np.concatenate, zip(*found))
+    # Of the stretches near each other, the closest to the item stands for all.
+    order = np.lexsort((length, start, cosine, start // gap, item, text))
+    key = np.stack([text, item, start // gap])[:, order]
+    closest = order[np.any(np.diff(key, append=-1), axis=0)]
+    candidates = list(zip(*(column[closest].tolist() for column in (text, item, cosine, start, length))))
+    for item, start in shared_runs(at, features, passages).tolist():
+        size = len(passages.words[item])
+        low, high = np.searchsorted(at, (start, start + size))
+        stretch = passages.basis[features[low:high]].sum(axis=0)
+        cosine = float(stretch @ passages.places[item] / max(np.linalg.norm(stretch), 1e-9))
+        candidates.append((int(np.searchsorted(offsets, at[low], "right")) - 1, item, cosine, start, size))
     item_places, answer_places = ([word_places(w) for w in part] for part in (passages.words, passages.answers))
     best: dict[tuple[int, int], tuple[float, float, bool]] = {}
-    for (text, item, _), (cosine, start, length) in found.items():
+    for text, item, cosine, start, length in candidates:
         size, answer, start = len(passages.words[item]), len(passages.answers[item]), start - int(offsets[text])
         near = words[text][max(0, start - size) : start + length + size]
         ordered = common_subsequence(item_places[item], size, near, least=MIN_ORDERED * size) / size
@@ -217,8 +264,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     ``benchmark`` has ``item_id``, ``text`` and may have ``answer``; without one,
     the last quarter of the passage stands in for it. Null or empty texts and
-    items match nothing, nor does an item without any word rarer than one in
-    ``1 / MAX_DOCUMENT_SHARE`` documents; repeated documents and items each have their own rows.
+    items match nothing; repeated documents and items each have their own rows.
     """
     answer = F.col("answer").cast("string") if "answer" in benchmark.columns else F.lit(None).cast("string")
     items = benchmark.select("item_id", "text", answer.alias("answer"))

@@ -5,7 +5,9 @@ every passage with every other would move the corpus many times over, so it is
 done by ranks of growing length. First, each passage is filed under the smallest
 hash among its short sequences. Neighbouring passages mostly share that sequence,
 so only a few ranks per text are sorted, and those that occur once drop out.
-Then the passages filed under a recurring rank are compared in full.
+Then the passages filed under a recurring rank are compared in full. A phrase
+that very many texts share gives one rank to all the different passages around
+it; these are filed once more, each under a hash of its own.
 """
 
 from __future__ import annotations
@@ -23,7 +25,11 @@ from tillroll.llm.shared import split_words, text_bytes, word_hashes
 
 # Documents are dealt into parts of about this many bytes; one part is in a task's memory at a time.
 PART_BYTES = 8_000_000
+# A rank given by more places than this is split into its passages.
+MANY = 2000
+UNITS_AT_ONCE = 1_000_000
 LAST = (1 << 63) - 1
+RUNS = pa.schema([*((name, pa.int64()) for name in ("rank", "doc", "row", "first", "last")), ("body", pa.binary())])
 
 
 @dataclass(frozen=True)
@@ -93,23 +99,57 @@ def ranks(hashes: np.ndarray, unit: Unit) -> tuple[np.ndarray, np.ndarray]:
     return rank, short[around == short]
 
 
-def find_repeats(docs: DataFrame, unit: Unit, finish: Callable, schema: str) -> DataFrame:
-    """Mark every unit of every text that an earlier passage covers, and hand text and marks to ``finish``.
-
-    ``docs`` needs ``doc_id`` and ``text``. A passage is repeated if it also
-    starts in a document with a smaller id. Null ids come after all others and
-    not before each other; rows that share an id do not repeat each other.
-    ``finish(text, covered)`` returns the result columns after ``doc_id``.
-
-    Documents travel once, to the part they belong to. A very common passage is
-    sent once per part, not per document.
-    """
+def single_passages(runs: list[tuple[int, int, int, np.ndarray]], unit: Unit) -> tuple[np.ndarray, ...]:
+    """Two hashes, document, row and place of every passage in the ``runs`` (document, row, place, unit hashes)."""
+    found, part, size = [], [], 0
+    for i, run in enumerate(runs):
+        part.append(run)
+        size += len(run[3])
+        if size < UNITS_AT_ONCE and i + 1 < len(runs):
+            continue
+        doc, row, first, hashes = zip(*part)
+        sizes, units = np.array([len(h) for h in hashes]), np.concatenate(hashes)
+        n = sizes - unit.length + 1
+        inside = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
+        at = inside + np.repeat(np.cumsum(sizes) - sizes, n)
+        both = (sequence_hashes(h, unit.length)[at] for h in (units, mixed(units, ~units)))
+        found.append((*both, *(np.repeat(np.array(c, np.int64), n) for c in (doc, row)), np.repeat(first, n) + inside))
+        part, size = [], 0
+    return tuple(map(np.concatenate, zip(*found)))
+
+
+def split_runs(runs: list[tuple[int, int, int, np.ndarray]], unit: Unit) -> list[pa.Table]:
+    """The passages of ``runs``, each under its own hash; those that stand earlier among them are settled here."""
+    if not runs:
+        return []
+    columns = single_passages(runs, unit)
+    order = np.lexsort(columns[::-1])
+    rank, check, doc, row, at = (c[order] for c in columns)
+    new = np.append(True, (rank[1:] != rank[:-1]) | (check[1:] != check[:-1]))
+    repeated = doc[np.flatnonzero(new)][np.cumsum(new) - 1] < doc
+    if unit.repeats_within:
+        repeated[1:] |= ~new[1:] & (row[1:] == row[:-1])
+    unsettled = ~repeated
+    ends = np.arange(unsettled.sum() + 1, dtype=np.int32) * 8
+    body = pa.Array.from_buffers(pa.binary(), len(ends) - 1, [None, pa.py_buffer(ends), pa.py_buffer(check[unsettled].tobytes())])
+    sent = pa.table([rank[unsettled].view(np.int64), doc[unsettled], row[unsettled], at[unsettled], at[unsettled] + 1, body], schema=RUNS)
+    by = np.lexsort((at[repeated], row[repeated]))
+    doc, row, at = (c[repeated][by] for c in (doc, row, at))
+    begin = np.flatnonzero((np.diff(row, prepend=0) != 0) | (np.diff(at, prepend=-2) != 1))
+    last = at[np.append(begin[1:], len(at))[: len(begin)] - 1] + 1
+    return [sent, pa.table([row[begin], doc[begin], row[begin], at[begin], last, pa.nulls(len(begin), pa.binary())], schema=RUNS)]
+
+
+def parted(docs: DataFrame) -> tuple[DataFrame, int]:
+    """The texts with their part and a hash that tells their rows apart, and the number of parts."""
     total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     parts = int(total // PART_BYTES) + 1
-    texts = docs.select(
-        F.pmod(F.xxhash64("doc_id", "text"), F.lit(parts)).cast("int").alias("part"), "doc_id", "text", F.xxhash64("doc_id", "text").alias("row")
-    )
+    row = F.xxhash64("doc_id", "text")
+    return docs.select(F.pmod(row, F.lit(parts)).cast("int").alias("part"), "doc_id", "text", row.alias("row")), parts
+
 
+def recurring_runs(texts: DataFrame, unit: Unit) -> DataFrame:
+    """The passages that may repeat, as runs of neighbours under the rank they share; runs without a ``body`` are known to repeat."""
     def file_ranks(batches) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             dealt: dict[int, list[np.ndarray]] = {}
@@ -117,17 +157,19 @@ def find_repeats(docs: DataFrame, unit: Unit, finish: Callable, schema: str) ->
                 dealt.setdefault(part, []).append(ranks(unit.hashes(unit.cut(text.as_py())), unit)[1])
             for part, found in dealt.items():
                 rank, n = np.unique(np.concatenate(found), return_counts=True)
-                yield pa.RecordBatch.from_pydict({"rank": rank.view(np.int64), "part": np.full(len(rank), part, np.int32), "n": np.minimum(n, 2).astype(np.int32)})
+                yield pa.RecordBatch.from_pydict({"rank": rank.view(np.int64), "part": np.full(len(rank), part, np.int32), "n": n.astype(np.int32)})
 
     filed = texts.select("part", "text").mapInArrow(file_ranks, "rank long, part int, n int")
-    recurring = filed.select("rank", "part", F.sum("n").over(Window.partitionBy("rank")).alias("n")).where("n > 1").select("rank", "part")
+    recurring = filed.select("rank", "part", F.sum("n").over(Window.partitionBy("rank")).alias("n")).where("n > 1").select("rank", "part", (F.col("n") > MANY).alias("many"))
 
     def compare_locally(mine: pa.Table, known: pa.Table) -> pa.Table:
         """The passages of a part under recurring ranks, each distinct run once; later copies are settled here."""
-        recur = np.unique(known["rank"].to_numpy().view(np.uint64))
+        recur, at = np.unique(known["rank"].to_numpy().view(np.uint64), return_index=True)
+        many = known["many"].to_numpy()[at]
         rows = {row: (LAST if doc is None else doc, text) for row, doc, text in zip(mine["row"].to_pylist(), mine["doc_id"].to_pylist(), mine["text"])}
         seen: dict[tuple[int, bytes], int] = {}
         out: list[tuple] = []
+        split: list[tuple[int, int, int, np.ndarray]] = []
         for row, (doc, text) in sorted(rows.items(), key=lambda item: (item[1][0], item[0])) if len(recur) else ():
             units = unit.cut(text.as_py())
             hashes = unit.hashes(units)
@@ -144,13 +186,31 @@ def find_repeats(docs: DataFrame, unit: Unit, finish: Callable, schema: str) ->
                 key = (int(rank[start].view(np.int64)), body)
                 first = seen.setdefault(key, doc)
                 # A copy needs no comparison any more; it travels under its row, so that copies do not pile up.
-                out.append((row, doc, row, start, end, None) if first < doc < LAST or first < LAST == doc else (key[0], doc, row, start, end, body))
+                if first < doc:
+                    out.append((row, doc, row, start, end, None))
+                elif many[place[start]]:
+                    split.append((doc, row, start, hashes[start : end + unit.length - 1].copy()))
+                else:
+                    out.append((key[0], doc, row, start, end, body))
         columns = list(zip(*out)) or [()] * 6
-        return pa.table({name: pa.array(c, pa.binary() if name == "body" else pa.int64()) for name, c in zip(("rank", "doc", "row", "first", "last", "body"), columns)})
+        return pa.concat_tables([pa.table([pa.array(c, kind) for c, kind in zip(columns, RUNS.types)], schema=RUNS), *split_runs(split, unit)])
+
+    return texts.groupBy("part").cogroup(recurring.groupBy("part")).applyInArrow(compare_locally, "rank long, doc long, row long, first long, last long, body binary")
 
-    runs = (
-        texts.groupBy("part").cogroup(recurring.groupBy("part")).applyInArrow(compare_locally, "rank long, doc long, row long, first long, last long, body binary")
-    )
+
+def find_repeats(docs: DataFrame, unit: Unit, finish: Callable, schema: str) -> DataFrame:
+    """Mark every unit of every text that an earlier passage covers, and hand text and marks to ``finish``.
+
+    ``docs`` needs ``doc_id`` and ``text``. A passage is repeated if it also
+    starts in a document with a smaller id. Null ids come after all others and
+    not before each other; rows that share an id do not repeat each other.
+    ``finish(text, covered)`` returns the result columns after ``doc_id``.
+
+    Documents travel once, to the part they belong to. A very common passage is
+    sent once per part, not per document.
+    """
+    texts, parts = parted(docs)
+    runs = recurring_runs(texts, unit)
     step, size = (8, 8) if unit.words else (1, unit.length)
 
     def compare(batches) -> Iterator[pa.RecordBatch]:

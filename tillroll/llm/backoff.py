@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from tillroll.llm.shared import saved, word_hashes
 
-ORDER = 2
+ORDER = 3
 # Counts above this are reliable and not discounted.
 RELIABLE = 5
 # A shard is closed at this many tokens; a bucket gets the sequences of about this many bytes of text.

@@ -2,7 +2,7 @@
 
 Some credentials show themselves: an assignment to a password-like name, a
 cloud access id, a long hexadecimal string. Others are only plausible, such as a
-login name, an opaque 40-character string or a service address. A plausible
+login name, an opaque string or a service address. A plausible
 part is reported only where the part that completes it stands close by.
 """
 
@@ -18,7 +18,7 @@ ASSIGNMENT = r"""(?i:(password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*
 ACCESS_ID = r"AKIA[A-Z0-9]+"
 HEX = r"[0-9a-f]{24,}"
 LOGIN = r"""(?i:\b(?:user(?:name)?|login|account|client_?id|key_?id))["']?\x20*[:=]\x20*["']?[A-Za-z0-9@._+-]{3,}"""
-OPAQUE = r"(?<![A-Za-z0-9+/=_-])(?=[a-z0-9+/]*[A-Z])(?=[A-Z0-9+/]*[a-z])(?=[A-Za-z+/]*[0-9])[A-Za-z0-9+/]{40}(?![A-Za-z0-9+/=_-])"
+OPAQUE = r"(?<![A-Za-z0-9+/_-])(?=[a-z0-9+/]*[A-Z])(?=[A-Z0-9+/]*[a-z])(?=[A-Za-z+/]*[0-9])[A-Za-z0-9+/]{20,}+={0,2}+(?![A-Za-z0-9+/=_-])"
 ENDPOINT = r"""\b(?:https?|ftp|ssh|jdbc:[a-z]+|postgres(?:ql)?|mysql|mongodb|redis|amqp|s3)://[^\x00-\x20"'<>]+"""
 
 # Parts belong together when they start within this many characters of each other.
@@ -36,6 +36,7 @@ def find_secrets(docs: DataFrame, scope: int = SCOPE) -> DataFrame:
     Identifiers (access ids, logins) and endpoints complete a secret, a secret
     completes them. The parts are joined within a row on scope-wide buckets and
     their neighbours; spans of a kind never overlap, so a bucket stays small.
+    An opaque string inside a login or an address does not complete it.
     """
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     assigns = F.col("text").contains("=") | F.col("text").contains(":")
@@ -70,14 +71,16 @@ def find_secrets(docs: DataFrame, scope: int = SCOPE) -> DataFrame:
         .select("row", "part", secret.alias("is_secret"), F.floor(F.col("part.start") / scope).alias("bucket"))
     )
     weak = parts.filter(F.col("part.rank") >= 3).select("*", F.explode(F.array(*[F.col("bucket") + i for i in (-1, 0, 1)])).alias("near"))
-    other = parts.select(F.col("row").alias("o_row"), F.col("part.start").alias("o_start"), F.col("is_secret").alias("o_secret"), F.col("bucket").alias("o_bucket"))
+    other = parts.select(F.col("row").alias("o_row"), F.col("part").alias("o_part"), F.col("is_secret").alias("o_secret"), F.col("bucket").alias("o_bucket"))
+    apart = (F.col("part.end") <= F.col("o_part.start")) | (F.col("o_part.end") <= F.col("part.start"))
     linked = (
         weak.join(
             other,
             (F.col("row") == F.col("o_row"))
             & (F.col("near") == F.col("o_bucket"))
             & (F.col("is_secret") != F.col("o_secret"))
-            & (F.abs(F.col("part.start") - F.col("o_start")) <= scope),
+            & (F.abs(F.col("part.start") - F.col("o_part.start")) <= scope)
+            & (apart | ((F.col("part.kind") != "opaque") & (F.col("o_part.kind") != "opaque"))),
             "left_semi",
         )
         .groupBy("row")

@@ -23,7 +23,11 @@ EMAIL = r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Z
 IP = r"(?<![0-9])[0-9]+(?:\.[0-9]+)(?:\.[0-9]+)(?:\.[0-9]+)"
 CARD = r"[0-9](?:[\x20-]?[0-9])++"
 PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
-NUMBER = r"(?<![0-9A-Za-z+.-])\(?[0-9]{2,4}\)?[\x20.-][0-9]{2,4}[\x20.-][0-9]{3,4}(?![0-9A-Za-z-]|[\x20.][0-9])"
+# Two to five groups with at least seven digits, but no date that begins with its year.
+NUMBER = (
+    r"(?<![0-9A-Za-z+.-])(?!(?:19|20)[0-9]{2}-[0-9]{2}-[0-9]{2}(?![0-9]))(?=(?:[\x20().-]{0,2}[0-9]){7})"
+    r"\(?[0-9]{2,5}\)?(?:[\x20.-][0-9]{2,8}){1,4}(?![0-9A-Za-z-]|[\x20.][0-9])"
+)
 SPELLED = r"\b[A-Za-z0-9_-]{1,64}(?:\.[A-Za-z0-9_-]{1,64}){0,4}\x20?[\[(]at[\])]\x20?[A-Za-z0-9-]{1,64}(?:\x20?(?:\.|[\[(]dot[\])])\x20?[A-Za-z0-9-]{1,64}){1,4}"
 KINDS = ("email", "ip", "card", "phone")
 
@@ -57,7 +61,8 @@ GATES = {"email": "@", "ip": ".", "card": None, "phone": "+"}
 
 def votes(found: Column, before: Column, after: Column) -> Column:
     """One character per labeler: ``+`` personal, ``-`` not, ``0`` no opinion."""
-    good_format = found.rlike(r"^\+|@|[\[(]at[\])]|^\(?[0-9]{3}\)?[ .-][0-9]{3}[ .-][0-9]{4}$|^[0-9]{3}-[0-9]{2}-[0-9]{4}$|^[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+$")
+    national = found.rlike(r"^0[1-9]([ .-]?[0-9]{2}){4}$|^\(?0[1-9][0-9]{1,3}\)?[ .-][0-9]{6,8}$")
+    good_format = national | found.rlike(r"^\+|@|[\[(]at[\])]|^\(?[0-9]{3}\)?[ .-][0-9]{3}[ .-][0-9]{4}$|^[0-9]{3}-[0-9]{2}-[0-9]{4}$|^[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+$")
     return F.concat(
         F.when(good_format, "+").otherwise("0"),
         F.when(before.rlike(PERSONAL_WORDS), "+").when(before.rlike(OTHER_WORDS), "-").otherwise("0"),

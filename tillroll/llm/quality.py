@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.shared import split_words, word_hashes
+from tillroll.llm.shared import split_words, text_bytes, word_hashes
 
 WHITE = " \t\n\x0b\x0c\r"
 SYMBOLS = "#*$%&|<>"
@@ -56,9 +56,9 @@ def text_counts(text: str) -> tuple[int, int, int, int, int]:
     )
 
 
-def line_traits(text: str, limit: int | None = None) -> tuple[np.ndarray, np.ndarray]:
+def line_traits(text: str) -> tuple[np.ndarray, np.ndarray]:
     """Traits and word count of each line that has a word."""
-    lines = [line for line in text.split("\n") if line.strip(WHITE)][:limit]
+    lines = [line for line in text.split("\n") if line.strip(WHITE)]
     traits, sizes, seen = np.zeros((len(lines), TRAITS), np.float32), np.zeros(len(lines)), set()
     for i, line in enumerate(lines):
         words, n = line.split(), len(line)
@@ -156,6 +156,14 @@ def gradient(model: LineModel, x: np.ndarray, y: np.ndarray, real: np.ndarray, w
     return emit, np.einsum("dlab,dl->ab", seen - both, share[:, 1:])
 
 
+def training_window(text: str) -> np.ndarray:
+    """Traits of ``TRAINING_LINES`` neighbouring lines from anywhere in the text; the text's hash says where."""
+    traits, _ = line_traits(text)
+    places = max(1, len(traits) - TRAINING_LINES + 1)
+    start = int(word_hashes([text_bytes(text)])[0]) % places
+    return traits[start : start + TRAINING_LINES]
+
+
 def train_line_model(docs: DataFrame, judged: DataFrame) -> LineModel:
     """Fit the line model on a bounded sample of ``judged`` (``doc_id``, ``quality`` 0 or 1), evenly from both judgements.
 
@@ -167,7 +175,7 @@ def train_line_model(docs: DataFrame, judged: DataFrame) -> LineModel:
 
     @F.arrow_udf("array<float>")
     def traits(texts: pa.Array) -> pa.Array:
-        return pa.array([line_traits(t.as_py() or "", TRAINING_LINES)[0].ravel().tolist() for t in texts], pa.list_(pa.float32()))
+        return pa.array([training_window(t.as_py() or "").ravel().tolist() for t in texts], pa.list_(pa.float32()))
 
     sample = docs.select("doc_id", "text").join(F.broadcast(picked[0].union(picked[1])), "doc_id").select("low", traits(F.col("text")).alias("traits"))
     rows = [(np.array(r.traits).reshape(-1, TRAITS), r.low == 1) for r in sample.limit(2 * TRAINING_DOCUMENTS).collect() if r.traits]

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm import backoff, decontaminate, language, pieces, pii, quality, repeats, secrets, simhash
+from tillroll.llm import backoff, decontaminate, language, phrases, pieces, pii, quality, repeats, secrets, simhash
 from tillroll.llm.shared import id_remainder, read_documents
 
 
@@ -63,3 +63,8 @@ def quality_job(spark: SparkSession, root: str) -> DataFrame:
     return quality.judge_quality(read_documents(spark, root), spark.read.parquet(f"{root}/labels.parquet")).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "content_share"
     )
+
+
+def collocations_job(spark: SparkSession, root: str) -> DataFrame:
+    """The phrases of each language whose words hold together most firmly."""
+    return phrases.collocations(read_documents(spark, root))

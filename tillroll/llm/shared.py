@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+from contextlib import contextmanager
 
 import numpy as np
 import xxhash
@@ -16,6 +17,17 @@ def read_documents(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(f"{root}/documents.parquet")
 
 
+@contextmanager
+def shuffles_removed(spark: SparkSession):
+    """Queries planned within remove their shuffle files as soon as they end."""
+    before = spark.conf.get(SHUFFLE_CLEANUP)
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, before)
+
+
 def saved(df: DataFrame) -> DataFrame:
     """``df`` computed once and kept in the cluster's shared checkpoint folder.
 
@@ -28,14 +40,8 @@ def saved(df: DataFrame) -> DataFrame:
         if not context.master.startswith("local"):
             raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder that every node can read")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="tillroll-checkpoints-"))
-    settings = df.sparkSession.conf
-    before = settings.get(SHUFFLE_CLEANUP)
-    settings.set(SHUFFLE_CLEANUP, "true")
-    try:
-        # The setting holds for queries planned from here on.
+    with shuffles_removed(df.sparkSession):
         return df.select("*").checkpoint()
-    finally:
-        settings.set(SHUFFLE_CLEANUP, before)
 
 
 def id_remainder(column: str, divisor: int):

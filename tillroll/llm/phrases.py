@@ -66,23 +66,40 @@ def per_word(lengths: list[int], seeds: list[np.uint64]) -> tuple[np.ndarray, np
     return np.repeat(ends, sizes) - np.arange(ends[-1]), np.repeat(np.array(seeds, np.uint64), sizes)
 
 
-def phrase_keys(words: list[bytes], left: np.ndarray, seeds: np.ndarray, longest: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """For each length up to ``longest``: where its phrases begin, and a 64-bit key of each from its language and words."""
+def marked(marks: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    spot = keys >> np.uint64(64 - MARK_BITS)
+    return (marks[spot >> np.uint64(3)] >> (spot & np.uint64(7)).astype(np.uint8)) & 1 == 1
+
+
+def phrase_keys(
+    words: list[bytes], left: np.ndarray, seeds: np.ndarray, longest: int, marks: np.ndarray | None = None
+) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """For each length up to ``longest``: where its phrases begin, and a 64-bit key of each from its language and words.
+
+    With ``marks``, phrases of three words and more come only if all pairs of neighbours in them are marked.
+    """
     hashes, keys, at = word_hashes(words), seeds, np.arange(len(words))
     for length in range(1, longest + 1):
         fits = left[at] >= length
+        if marks is not None and length > 2:
+            fits &= pairs[at + length - 2]
         at, keys = at[fits], keys[fits]
         keys = (keys ^ (keys >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9) + hashes[at + length - 1]
         keys = (keys ^ (keys >> np.uint64(32))) * np.uint64(0x94D049BB133111EB)
         yield length, at, keys
+        if marks is not None and length == 2:
+            pairs, known = np.zeros(len(words), bool), marked(marks, keys)
+            at, keys = at[known], keys[known]
+            pairs[at] = True
 
 
-def count_keys(longest: int) -> Callable:
+def count_keys(lengths: range, marks=None) -> Callable:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for words, left, seeds in word_groups(batches):
-            for _, _, keys in phrase_keys(words, left, seeds, longest):
-                found, times = np.unique(keys, return_counts=True)
-                yield pa.record_batch({"key": found.view(np.int64), "times": times})
+            for length, _, keys in phrase_keys(words, left, seeds, lengths[-1], marks and marks.value):
+                if length in lengths:
+                    found, times = np.unique(keys, return_counts=True)
+                    yield pa.record_batch({"key": found.view(np.int64), "times": times})
 
     return count
 
@@ -97,9 +114,8 @@ def count_marked(marks, longest: int) -> Callable:
             for words, left, seeds in word_groups(iter([batch])):
                 found, times = np.unique(seeds, return_counts=True)
                 yield pa.record_batch({"lang": pa.array([langs[int(s)] for s in found], pa.string()), "phrase": pa.nulls(len(found), pa.string()), "times": times})
-                for length, at, keys in phrase_keys(words, left, seeds, longest):
-                    spot = keys >> np.uint64(64 - MARK_BITS)
-                    kept = (marks.value[spot >> np.uint64(3)] >> (spot & np.uint64(7)).astype(np.uint8)) & 1 == 1
+                for length, at, keys in phrase_keys(words, left, seeds, longest, marks.value):
+                    kept = marked(marks.value, keys)
                     _, first, times = np.unique(keys[kept], return_index=True, return_counts=True)
                     starts = at[kept][first]
                     yield pa.record_batch(
@@ -114,18 +130,23 @@ def count_marked(marks, longest: int) -> Callable:
 
 
 def locally_frequent(texts: DataFrame, support: int, longest: int, shards: int) -> np.ndarray:
-    """Marks for every phrase that some shard of ``texts`` has at least ``support / shards`` times."""
+    """Marks for every phrase that some shard of ``texts`` has at least ``support / shards`` times.
+
+    Words and pairs come first: a longer phrase can only be as frequent if all its pairs are.
+    """
     marks = np.zeros(1 << (MARK_BITS - 3), np.uint8)
     spot = F.shiftrightunsigned("key", 64 - MARK_BITS) + 1
-    for shard in range(shards):
-        with shuffles_removed(texts.sparkSession):
-            part = texts.where(F.pmod(F.xxhash64("doc_id"), F.lit(shards)) == shard)
-            counts = part.select("text", "lang").mapInArrow(count_keys(longest), "key long, times long").groupBy("key").agg(F.sum("times").alias("times"))
-            frequent = counts.where(F.col("times") * shards >= support)
-            tables = frequent.groupBy(F.bitmap_bucket_number(spot).alias("place")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(spot)).alias("bits"))
-            for row in tables.collect():
-                bits = np.frombuffer(row.bits, np.uint8)
-                marks[(row.place - 1) * len(bits) : row.place * len(bits)] |= bits
+    for lengths in filter(len, (range(1, 3), range(3, longest + 1))):
+        known = texts.sparkSession.sparkContext.broadcast(marks.copy()) if lengths[0] > 2 else None
+        for shard in range(shards):
+            with shuffles_removed(texts.sparkSession):
+                part = texts.where(F.pmod(F.xxhash64("doc_id"), F.lit(shards)) == shard)
+                counts = part.select("text", "lang").mapInArrow(count_keys(lengths, known), "key long, times long").groupBy("key").agg(F.sum("times").alias("times"))
+                frequent = counts.where(F.col("times") * shards >= support)
+                tables = frequent.groupBy(F.bitmap_bucket_number(spot).alias("place")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(spot)).alias("bits"))
+                for row in tables.collect():
+                    bits = np.frombuffer(row.bits, np.uint8)
+                    marks[(row.place - 1) * len(bits) : row.place * len(bits)] |= bits
     return marks
 
 

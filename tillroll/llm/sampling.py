@@ -5,81 +5,100 @@ proportion to its count, in such a way that similar texts tend to pick the same.
 share of equal samples estimates the generalised Jaccard similarity of two texts:
 the sum over all words of the smaller count, divided by that of the larger one.
 
-A word with count ``S`` has the pair ``r`` (gamma distributed) and ``b`` (uniform)
-for its place on the scale of counts, and ``c`` (gamma distributed) to compete with
-the other words. It stands for the step ``t = floor(ln(S) / r + b)``, and the word
-with the smallest ``c * exp(-r * (t + 1 - b))`` is picked, together with its step.
-All three are drawn from hashes, so they are the same in every text. Neighbouring
-samples share their ``r`` and ``b``, which saves most of the logarithms; each
-sample on its own is distributed as if they did not.
+For each sample, a word has a pair ``r`` (gamma distributed) and ``b`` (uniform) for its
+place on the scale of counts, and ``c`` (gamma distributed) to compete with the
+other words. With count ``S`` it stands for the step ``t = floor(ln(S) / r + b)``, and
+the word with the smallest ``ln(c) - r * (t + 1 - b)`` is picked, together with its
+step. All are drawn by hashing the word, so they are the same in every text. They
+come out of small tables, since a logarithm for every word and sample would take
+longer than all the rest.
 """
 
 from __future__ import annotations
 
+import math
+import random
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-SAMPLES = 64
+SAMPLES = 48
+# 12 bits of a hash name a pair (r, b), the others four quantiles of c: so many samples share a pair.
+# Each sample on its own is distributed as if they did not.
+TABLE_BITS = 12
 SHARED = 4
-PART = 4
 # A sample is kept as this many bits of the word and step it picked.
 PICK_BITS = 16
-# Values are compared as whole numbers, in steps of 2**-40.
-STEPS = float(1 << 40)
-
-
-def word_counts(text: Column) -> Column:
-    """The distinct words of a text as an array of (``word``, ``times``), words as 64-bit hashes."""
-    words = F.filter(F.split(F.coalesce(text, F.lit("")), r"[\x20\x09-\x0D]+"), lambda w: w != "")
-    hashes = F.sort_array(F.transform(words, lambda w: F.xxhash64(w)))
-
-    def counted(h: Column) -> Column:
-        begins = F.filter(F.transform(h, lambda x, i: F.when((i == 0) | (F.get(h, i - 1) != x), i)), lambda i: i.isNotNull())
-        return F.transform(F.array(begins), lambda b: F.transform(b, lambda at, i: F.struct(F.get(h, at).alias("word"), (F.coalesce(F.get(b, i + 1), F.size(h)) - at).alias("times"))))[0]
-
-    # Within a one-element array the sorted hashes are computed once, not for every word.
-    return F.transform(F.array(F.when(F.size(hashes) > 0, hashes).otherwise(F.array(F.lit(0).cast("long")))), counted)[0]
-
-
-def uniform(bits: Column, shift: int) -> Column:
-    """A number above 0 and below 1 from 32 bits of a hash."""
-    return (F.shiftrightunsigned(bits, shift).bitwiseAND(F.lit(0xFFFFFFFF)) + 0.5) * F.lit(2.0**-32)
-
-
-def gamma(bits: Column) -> Column:
-    """A gamma(2, 1) distributed number from a hash."""
-    return -F.log(uniform(bits, 32) * uniform(bits, 0))
+# Values are compared as whole numbers of this many to one.
+STEPS = 1e9
+
+
+def word_hashes(text: Column) -> Column:
+    """The hashes of all words of a text, in ascending order."""
+    words = F.array_remove(F.split(F.coalesce(text, F.lit("")), r"[\x20\x09-\x0D]+"), "")
+    return F.sort_array(F.transform(words, lambda word: F.xxhash64(word)))
+
+
+def word_counts(texts: DataFrame, keys: list[str], text: str) -> DataFrame:
+    """``keys`` with each distinct ``word`` of a text, as a hash, and the ``times`` it occurs; word 0 where there is none."""
+    hashed = texts.select(*keys, word_hashes(F.col(text)).alias("__all"))
+    hashed = hashed.select(*keys, F.when(F.size("__all") > 0, F.col("__all")).otherwise(F.array(F.lit(0).cast("long"))).alias("__all"))
+    each = hashed.select(*keys, "__all", F.posexplode("__all").alias("__at", "word"))
+    beside = lambda step: F.get("__all", F.col("__at") + step)
+    last = each.where(~beside(1).eqNullSafe(F.col("word")))
+    times = F.when(~beside(-1).eqNullSafe(F.col("word")), 1).otherwise(F.col("__at") + 2 - F.array_position("__all", F.col("word")))
+    return last.select(*keys, "word", times.alias("times"))
+
+
+def gamma_quantile(share: float) -> float:
+    """The value below which ``share`` of the gamma(2, 1) distribution lies, by Newton's method."""
+    value = math.sqrt(2 * share)
+    for _ in range(20):
+        value += (share - 1 + (1 + value) * math.exp(-value)) / (value * math.exp(-value))
+    return value
+
+
+def drawing_tables() -> Column:
+    """The numbers to draw from: ``r``, ``1 / r``, ``b`` and ``-r * (1 - b)`` of each pair, and the logarithms of evenly spread quantiles of ``c``."""
+    drawn, count = random.Random(1), 1 << TABLE_BITS
+    pairs = [(gamma_quantile(drawn.random()), drawn.random()) for _ in range(count)]
+    tables = {
+        "r": [r for r, _ in pairs],
+        "per_r": [1 / r for r, _ in pairs],
+        "b": [b for _, b in pairs],
+        "first": [-r * (1 - b) for r, b in pairs],
+        "ln_c": [math.log(gamma_quantile((i + 0.5) / count)) for i in range(count)],
+    }
+    # As text, a table is one expression to Spark and not thousands.
+    return F.struct(*[F.split(F.lit(" ".join(map(repr, values))), " ").cast("array<double>").alias(name) for name, values in tables.items()])
+
+
+def sample(number: int) -> Column:
+    """The pick of one sample among the rows of a text, below its value; the smallest is the text's."""
+    bits = F.xxhash64(F.col("word").bitwiseXOR(F.lit(number // SHARED)))
+    draw = lambda name, place: F.get(name, F.shiftrightunsigned(bits, place * TABLE_BITS).bitwiseAND(F.lit((1 << TABLE_BITS) - 1)).cast("int"))
+    step = F.floor(F.col("__size") * draw("per_r", 0) + draw("b", 0))
+    value = draw("ln_c", 1 + number % SHARED) + (draw("first", 0) - draw("r", 0) * step)
+    low = F.lit((1 << PICK_BITS) - 1)
+    pick = (F.col("word").bitwiseAND(low) + step * 40503).bitwiseAND(low)
+    return F.min(F.shiftleft((value * STEPS).cast("long"), PICK_BITS).bitwiseOR(pick))
 
 
 def fingerprints(texts: DataFrame, keys: list[str], text: str = "text", samples: int = SAMPLES) -> DataFrame:
     """``keys`` and the array ``samples`` for each distinct value of the columns ``keys``.
 
     Rows with equal ``keys`` must have equal texts; repeated ones give one row. Null
-    texts and those without words have samples of 0 only. The words of a text are
-    reduced to its samples before anything is shuffled, whatever its length.
+    texts and those without words are alike, and unlike all others. A text is reduced
+    to its samples before anything is shuffled, whatever its length.
     """
     names = [f"__key{i}" for i in range(len(keys))]
-    counted = texts.select(*[F.col(k).alias(n) for k, n in zip(keys, names)], word_counts(F.col(text)).alias("__words"))
-    # A few samples per row keep the compiled code of a stage small enough to be fast.
-    parts = counted.select("*", F.explode(F.sequence(F.lit(0), F.lit(-(-samples // PART) - 1))).alias("__part"))
-    drawn = parts.select(*names, "__part", F.explode("__words").alias("__w"))
-    drawn = drawn.select(*names, "__part", F.xxhash64("__part", "__w.word").alias("__word"), F.log("__w.times").alias("__size"))
-    groups = range(PART // SHARED)
-    place = [c for g in groups for c in (gamma(F.xxhash64("__word", F.lit(g))).alias(f"__r{g}"), uniform(F.xxhash64("__word", F.lit(-1 - g)), 0).alias(f"__b{g}"))]
-    drawn = drawn.select("*", *place)
-    drawn = drawn.select("*", *[F.floor(F.col("__size") / F.col(f"__r{g}") + F.col(f"__b{g}")).alias(f"__t{g}") for g in groups])
-    drawn = drawn.select("*", *[(F.exp(-F.col(f"__r{g}") * (F.col(f"__t{g}") + 1 - F.col(f"__b{g}"))) * STEPS).alias(f"__e{g}") for g in groups])
-    least = []
-    for i in range(PART):
-        g = i // SHARED
-        value = (gamma(F.xxhash64("__word", F.lit(100 + i))) * F.col(f"__e{g}")).cast("long")
-        pick = (F.col("__word") + F.col(f"__t{g}") * 40503).bitwiseAND(F.lit((1 << PICK_BITS) - 1))
-        least.append(F.min(F.shiftleft(value, PICK_BITS).bitwiseOR(pick)).alias(f"__s{i}"))
-    picked = drawn.groupBy(*names, "__part").agg(*least)
-    sample = lambda i: F.col(f"__s{i}").bitwiseAND(F.lit((1 << PICK_BITS) - 1)).cast("int")
-    picked = picked.select(*names, F.struct("__part", F.array(*map(sample, range(PART))).alias("picks")).alias("__picks"))
-    whole = picked.groupBy(*names).agg(F.array_sort(F.collect_list("__picks")).alias("__parts"))
-    return whole.select(*[F.col(n).alias(k) for n, k in zip(names, keys)], F.slice(F.flatten("__parts.picks"), 1, samples).alias("samples"))
+    # An exploded column is kept once in the plan, a constant at each of its many uses.
+    named = texts.select(*[F.col(k).alias(n) for k, n in zip(keys, names)], F.col(text).alias("__text"), F.explode(F.array(drawing_tables())).alias("__tables"))
+    counts = word_counts(named, [*names, "__tables"], "__text")
+    counts = counts.select(*names, "word", F.log("times").alias("__size"), "__tables.*")
+    picked = counts.groupBy(*names).agg(*[sample(i).alias(f"__s{i}") for i in range(samples)])
+    picks = F.array(*[F.col(f"__s{i}").bitwiseAND(F.lit((1 << PICK_BITS) - 1)).cast("int") for i in range(samples)])
+    return picked.select(*[F.col(n).alias(k) for n, k in zip(names, keys)], picks.alias("samples"))
 
 
 def likeness(a: Column, b: Column) -> Column:

@@ -14,6 +14,30 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 
+def in_ranges(df: DataFrame, order: list[Column]) -> DataFrame:
+    """``df`` dealt into ranges of the given order: ``_part`` counts up with it.
+
+    Range bounds are sampled, so the tagged rows are checkpointed to the
+    cluster's checkpoint folder, which keeps them where they are if a task is retried.
+    """
+    return df.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("_part", F.spark_partition_id()).checkpoint(eager=True)
+
+
+def running_sum(df: DataFrame, order: list[Column], value: str, before: str, whole: str) -> DataFrame:
+    """Add ``before``, the sum of ``value`` over all rows that come first in a total order, and ``whole``, that over all rows.
+
+    Only one row per range is summed in a single task.
+    """
+    ranges = in_ranges(df, order)
+    sums = ranges.groupBy("_part").agg(F.sum(value).alias("_sum"))
+    earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sums.select("_part", F.coalesce(F.sum("_sum").over(earlier), F.lit(0)).alias("_offset"), F.sum("_sum").over(Window.partitionBy()).alias(whole))
+    within = Window.partitionBy("_part").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    # One row per partition of ``ranges``: a size bound known before the join.
+    summed = ranges.withColumn("_within", F.coalesce(F.sum(value).over(within), F.lit(0))).join(F.broadcast(offsets), "_part")
+    return summed.withColumn(before, F.col("_offset") + F.col("_within")).drop("_part", "_offset", "_within")
+
+
 def ordered_positions(df: DataFrame, order: list[Column], out: str = "_pos") -> DataFrame:
     """Add ``out``: 0, 1, ... in the given order, which must be total (end it with a unique key).
 

@@ -8,8 +8,8 @@ after the largest existing one.
 A row-by-row replay would be one task. Here the replay is a fixed number of
 joins and grouped aggregations, all keyed by the table key:
 
-* Inserted keys are never reused, and whether a delete is blocked does not
-  change while a change set is applied, so a key's life is one interval: it
+* Inserted keys are never reused, and a key that child rows block becomes free
+  once and for all when the last of them goes, so a key's life is one interval: it
   exists from its creation (before all changes if it was in the table, else at
   its insert) until its first unblocked delete after that.
 * Per key, ``min`` aggregations find the creation and that first delete; every
@@ -35,6 +35,7 @@ from tillroll.operators.validation import unique_changes
 from tillroll.schema import PRODUCT_FORM_FIELDS
 
 MIN_SEQ = -(2**63)
+MAX_SEQ = 2**63 - 1
 PRODUCT_FIELDS = PRODUCT_FORM_FIELDS
 
 
@@ -65,7 +66,8 @@ def apply_in_order(
     ``set_columns``. Inserts and updates write ``set_columns``; columns not
     among them keep their value on update and are NULL on insert.
     ``blocking_keys`` (one column, named anything) lists keys still referenced
-    by child rows: deleting them is refused. ``key_floor`` is a key already
+    by child rows: deleting them is refused. A second column may hold the ``seq`` at
+    which that child row itself goes, NULL if it stays. ``key_floor`` is a key already
     handed out (inserted keys start above it, see ``allocate_keys``).
     """
     ins = F.col("op") == "insert"
@@ -89,21 +91,18 @@ def apply_in_order(
     ).join(initial, key, "left")
     if blocking_keys is not None:
         deleted_keys = events.where(F.col("op") == "delete").select(key).distinct()
-        blocked = (
-            blocking_keys.toDF(key)
-            .join(deleted_keys, key, "left_semi")
-            .distinct()
-            .withColumn("_blocked", F.lit(True))
-        )
-        info = info.join(blocked, key, "left")
+        column, *gone = blocking_keys.columns
+        gone = F.coalesce(F.col(gone[0]), F.lit(MAX_SEQ)) if gone else F.lit(MAX_SEQ)
+        blocked = blocking_keys.select(F.col(column).alias(key), gone.alias("_gone")).join(deleted_keys, key, "left_semi")
+        info = info.join(blocked.groupBy(key).agg(F.max("_gone").alias("_free_after")), key, "left")
     else:
-        info = info.withColumn("_blocked", F.lit(None).cast("boolean"))
+        info = info.withColumn("_free_after", F.lit(None).cast("bigint"))
     info = info.select(
         key,
         F.when(F.col("_initial"), F.lit(MIN_SEQ)).otherwise(F.col("_ins_seq")).alias("_from"),
-        F.coalesce(F.col("_blocked"), F.lit(False)).alias("_blocked"),
+        F.coalesce(F.col("_free_after"), F.lit(MIN_SEQ)).alias("_free_after"),
     )
-    judged = left_join_on_key(events, info, key)
+    judged = left_join_on_key(events, info, key).withColumn("_blocked", F.col("seq") <= F.col("_free_after"))
     first_delete = (
         judged.where((F.col("op") == "delete") & (F.col("seq") > F.col("_from")) & ~F.col("_blocked"))
         .groupBy(key)

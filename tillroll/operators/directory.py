@@ -3,8 +3,13 @@
 Categories, customers and shippers refuse to delete a row still referenced
 (by products, orders and products respectively). Storages cascade to their
 products, but a storage holding a product that is on an order line is
-refused. Stores cascade to their orders and those orders' lines. Every
-directory is judged against the tables as they were before the change set.
+refused. Stores cascade to their orders and those orders' lines.
+
+All edits take effect in one order, so a delete can make room for a later one in
+another directory: once a store is gone with its orders, their customers may go
+too. Only deletes of stores and storages take other rows along, and stores are never refused. The
+directories are therefore applied one after the other: stores first, then storages, then
+those that wait for them. Each passes on at which ``seq`` the rows it took went.
 """
 
 from __future__ import annotations
@@ -16,7 +21,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.operators.cascade import delete_stores_cascade
-from tillroll.operators.changes import DIRECTORY_KEYS, apply_directory
+from tillroll.operators.changes import DIRECTORY_COLUMNS, DIRECTORY_KEYS, MAX_SEQ, Applied, apply_directory
+from tillroll.operators.joins import left_join_on_key
 from tillroll.sources.tables import RetailTables
 
 
@@ -26,38 +32,51 @@ class DirectoryResult:
     outcomes: DataFrame
 
 
-def _blocking_keys(db: RetailTables) -> dict[str, DataFrame | None]:
-    sold = db.order_items.select("product_id").where(F.col("product_id").isNotNull()).distinct()
-    return {
-        "categories": db.products.select("category_id").where(F.col("category_id").isNotNull()),
-        "customers": db.shop_orders.select("customer_id").where(F.col("customer_id").isNotNull()),
-        "shippers": db.products.select("shipper_id").where(F.col("shipper_id").isNotNull()),
-        "storages": db.products.join(sold, "product_id", "left_semi")
-        .select("storage_id")
-        .where(F.col("storage_id").isNotNull()),
-        "stores": None,
-    }
+def gone_with(applied: Applied, children: DataFrame, key: str) -> DataFrame:
+    """``children`` with ``gone``: the ``seq`` at which their parent was deleted, NULL if they stay."""
+    deleted = applied.outcomes.where(F.col("outcome") == "deleted").select(key, F.col("seq").alias("gone"))
+    return left_join_on_key(children, deleted, key)
+
+
+def references(children: DataFrame, key: str) -> DataFrame:
+    """The keys that ``children`` refer to, each with the ``seq`` at which the last of them goes."""
+    last = F.max(F.coalesce(F.col("gone"), F.lit(MAX_SEQ)))
+    return children.where(F.col(key).isNotNull()).groupBy(key).agg(last.alias("gone"))
 
 
 def apply_directory_changes(db: RetailTables, directory_changes: DataFrame) -> DirectoryResult:
     """New tables after all directory edits, and one outcome row per change."""
-    blocking = _blocking_keys(db)
-    tables = {}
-    outcomes = []
-    for target, key in DIRECTORY_KEYS.items():
-        applied = apply_directory(db.table(target), target, directory_changes, blocking[target])
-        tables[target] = applied.table
-        outcomes.append(
-            applied.outcomes.select(
-                "seq", F.lit(target).alias("target"), "op", F.col(key).alias("row_key"), "outcome", "reason"
-            )
-        )
-        if target == "storages":
-            gone = applied.outcomes.where(F.col("outcome") == "deleted").select(F.col(key).alias("storage_id"))
-            tables["products"] = db.products.join(gone, "storage_id", "left_anti").select(*db.products.columns)
-        if target == "stores":
-            gone = applied.outcomes.where(F.col("outcome") == "deleted").select(key)
-            cascaded = delete_stores_cascade(db, gone)
-            tables["shop_orders"] = cascaded.db.shop_orders
-            tables["order_items"] = cascaded.db.order_items
-    return DirectoryResult(db.with_tables(**tables), reduce(DataFrame.unionByName, outcomes))
+    applied = {}
+
+    def apply(target: str, blocking: DataFrame | None = None) -> Applied:
+        applied[target] = apply_directory(db.table(target), target, directory_changes, blocking)
+        return applied[target]
+
+    orders = gone_with(apply("stores"), db.shop_orders.select("order_id", "customer_id", "store_id"), "store_id")
+    lines = left_join_on_key(db.order_items.select("order_id", "product_id"), orders.select("order_id", "gone"), "order_id")
+    stored = db.products.select("product_id", "storage_id").join(references(lines, "product_id"), "product_id")
+    products = db.products.select("category_id", "shipper_id", "storage_id")
+    products = gone_with(apply("storages", references(stored, "storage_id")), products, "storage_id")
+    apply("categories", references(products, "category_id"))
+    apply("shippers", references(products, "shipper_id"))
+    apply("customers", references(orders, "customer_id"))
+
+    deleted = lambda target: applied[target].outcomes.where(F.col("outcome") == "deleted").select(DIRECTORY_KEYS[target])
+    cascaded = delete_stores_cascade(db, deleted("stores")).db
+    tables = {target: result.table for target, result in applied.items()}
+    tables["products"] = db.products.join(deleted("storages"), "storage_id", "left_anti").select(*db.products.columns)
+    outcomes = [
+        result.outcomes.select("seq", F.lit(target).alias("target"), "op", F.col(DIRECTORY_KEYS[target]).alias("row_key"), "outcome", "reason")
+        for target, result in applied.items()
+    ]
+    return DirectoryResult(cascaded.with_tables(**tables), reduce(DataFrame.unionByName, outcomes))
+
+
+def directory_rows(db: RetailTables) -> DataFrame:
+    """All rows of the five directories as ``table_name``, ``row_key``, ``label`` and ``detail``."""
+    parts = []
+    for target, columns in DIRECTORY_COLUMNS.items():
+        fields = {source: F.col(column) for column, source in columns.items()}
+        named = [fields.get(name, F.lit(None)).cast("string").alias(name) for name in ("label", "detail")]
+        parts.append(db.table(target).select(F.lit(target).alias("table_name"), F.col(DIRECTORY_KEYS[target]).alias("row_key"), *named))
+    return reduce(DataFrame.unionByName, parts)

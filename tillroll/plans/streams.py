@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.schema import ORDER_ITEMS, PRODUCT_CHANGES, SHOP_ORDERS
+from tillroll.schema import DIRECTORY_CHANGES, ORDER_ITEMS, PRODUCT_CHANGES, SHOP_ORDERS
 from tillroll.session import scratch_path
 from tillroll.sources.tables import read_tables
 from tillroll.streaming import jobs
@@ -44,3 +44,10 @@ def stream_apply_product_changes_job(spark: SparkSession, root: str, state_dir:
     return jobs.apply_product_changes_stream(
         spark, stream, db.products, db.order_items, state_dir or scratch_path(spark, "stream_apply_product_changes")
     )
+
+
+def stream_apply_directory_changes_job(spark: SparkSession, root: str, state_dir: str | None = None) -> DataFrame:
+    stream = stream_table(spark, root, "directory_changes", DIRECTORY_CHANGES, FILES_PER_BATCH)
+    return jobs.apply_directory_changes_stream(
+        spark, stream, read_tables(spark, root), state_dir or scratch_path(spark, "stream_apply_directory_changes")
+    )

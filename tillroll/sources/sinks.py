@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tillroll.schema import RETAIL_TABLES
-from tillroll.sources.paths import child_names, create_empty, exists
-from tillroll.sources.tables import RetailTables, scan_table
+from tillroll.sources.paths import child_names, create_empty, exists, matching
+from tillroll.sources.tables import RetailTables, scan_table, table_path
 
 
 def write_table(df: DataFrame, path: str) -> str:
@@ -34,6 +34,29 @@ def write_each(spark: SparkSession, tables: dict[str, DataFrame], base: str) ->
     return {name: write_snapshot(spark, df, f"{base}/{name}") for name, df in tables.items()}
 
 
+RUN_COMPLETE = "_COMPLETE"
+
+
+def publish_run(spark: SparkSession, tables: dict[str, DataFrame], base: str) -> str:
+    """Write ``tables`` below a new folder ``base/run=<n>`` and return it; any job can read it as its root.
+
+    The run counts once its last table is complete, so readers that ask
+    ``latest_run`` take all tables of a run or none. One writer is assumed.
+    """
+    numbers = [int(name.removeprefix("run=")) for name in child_names(spark, base) if name.startswith("run=")]
+    path = f"{base}/run={max(numbers, default=-1) + 1}"
+    for name, df in tables.items():
+        write_table(df, table_path(path, name))
+    create_empty(spark, f"{path}/{RUN_COMPLETE}")
+    return path
+
+
+def latest_run(spark: SparkSession, base: str) -> str | None:
+    """The folder of the newest complete run below ``base``, or None."""
+    complete = [path.rsplit("/", 1)[0] for path in matching(spark, f"{base}/run=*/{RUN_COMPLETE}")]
+    return max(complete, key=lambda path: int(path.rsplit("=", 1)[1]), default=None)
+
+
 class SnapshotStore:
     """Tables kept as numbered versions below ``base/<name>``; readers see the newest committed state.
 

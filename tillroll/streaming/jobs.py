@@ -14,8 +14,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from tillroll.operators.changes import apply_product_changes
+from tillroll.operators.directory import apply_directory_changes, directory_rows
 from tillroll.operators.orders import latest_orders
-from tillroll.schema import AMOUNT, ORDER_ITEMS, PRODUCT_CHANGES, PRODUCTS, SHOP_ORDERS
+from tillroll.schema import AMOUNT, DIRECTORY_CHANGES, ORDER_ITEMS, PRODUCT_CHANGES, PRODUCTS, RETAIL_TABLES, SHOP_ORDERS
+from tillroll.sources.tables import RetailTables
 from tillroll.streaming.state import BatchLog, VersionedTable, run_to_end
 
 # Width of the key buckets the line and pair logs are partitioned by. A batch
@@ -36,6 +38,16 @@ OUTCOMES = StructType(
         StructField("reason", StringType()),
     ]
 )
+DIRECTORY_OUTCOMES = StructType(
+    [
+        StructField("seq", LongType()),
+        StructField("target", StringType()),
+        StructField("op", StringType()),
+        StructField("row_key", LongType()),
+        StructField("outcome", StringType()),
+        StructField("reason", StringType()),
+    ]
+)
 TOTALS = StructType(
     [
         StructField("product_id", LongType()),
@@ -202,3 +214,35 @@ def apply_product_changes_stream(
 def applied_product_changes(spark: SparkSession, state_dir: str) -> DataFrame | None:
     """Every change the product stream has handled, with its outcome and the reason for a rejection."""
     return VersionedTable(spark, f"{state_dir}/outcomes", OUTCOMES).latest()
+
+
+def apply_directory_changes_stream(spark: SparkSession, stream: DataFrame, db: RetailTables, state_dir: str) -> DataFrame:
+    """Apply directory edits as they arrive, publishing all tables after each batch; returns the rows of the directories.
+
+    As with product changes, every edit is logged once and the whole log is
+    applied to the starting tables in the order it was made, however it arrived.
+    """
+    tables = {name: VersionedTable(spark, f"{state_dir}/{name}", schema) for name, schema in RETAIL_TABLES.items()}
+    start = {name: VersionedTable(spark, f"{state_dir}/start/{name}", schema) for name, schema in RETAIL_TABLES.items()}
+    changes = BatchLog(spark, f"{state_dir}/changes", DIRECTORY_CHANGES)
+    outcomes = VersionedTable(spark, f"{state_dir}/outcomes", DIRECTORY_OUTCOMES)
+    for name, table in start.items():
+        table.write(db.table(name), 0)
+    first = RetailTables(**{name: table.latest() for name, table in start.items()})
+
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        changes.write(batch, batch_id)
+        logged = changes.before(batch_id + 1).drop("batch").dropDuplicates(["seq"])
+        applied = apply_directory_changes(first, logged)
+        outcomes.write(applied.outcomes, batch_id)
+        for name, table in tables.items():
+            table.write(applied.db.table(name), batch_id)
+
+    run_to_end(stream, on_batch, f"{state_dir}/checkpoint")
+    latest = {name: table.latest() for name, table in tables.items()}
+    return directory_rows(first.with_tables(**{name: df for name, df in latest.items() if df is not None}))
+
+
+def applied_directory_changes(spark: SparkSession, state_dir: str) -> DataFrame | None:
+    """Every directory edit the stream has handled, with its outcome and the reason for a rejection."""
+    return VersionedTable(spark, f"{state_dir}/outcomes", DIRECTORY_OUTCOMES).latest()

@@ -15,17 +15,12 @@ from tillroll.llm import decontaminate, language, pieces, pii, simhash
 from tillroll.llm.shared import read_documents
 from tillroll.session import checkpoint_root
 
-# A long text this far from every known language is not prose. Short texts are judged by their letters only.
-LONG_TEXT = 200
-MIN_LIKENESS = 0.1
-
 
 def identify_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Drop documents without any letters, and long ones unlike every language of the corpus."""
+    """Drop documents in no language: null texts and those without a letter, whatever their length."""
     prototypes = language.learn_languages(docs)
-    judged = docs.withColumn("__language", language.language_of(F.col("text"), prototypes))
-    far = (F.length("text") >= LONG_TEXT) & (F.col("__language.score") < MIN_LIKENESS)
-    return judged.where((F.col("__language.lang_pred") != language.UNKNOWN) & ~far).drop("__language")
+    found = language.language_of(F.col("text"), prototypes)["lang_pred"]
+    return docs.where(found != language.UNKNOWN)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -177,8 +177,10 @@ def train_line_model(docs: DataFrame, judged: DataFrame) -> LineModel:
     def traits(texts: pa.Array) -> pa.Array:
         return pa.array([training_window(t.as_py() or "").ravel().tolist() for t in texts], pa.list_(pa.float32()))
 
-    sample = docs.select("doc_id", "text").join(F.broadcast(picked[0].union(picked[1])), "doc_id").select("low", traits(F.col("text")).alias("traits"))
-    rows = [(np.array(r.traits).reshape(-1, TRAITS), r.low == 1) for r in sample.limit(2 * TRAINING_DOCUMENTS).collect() if r.traits]
+    # An id that stands on several rows gives its first text, so the sample is as large as what was picked.
+    texts = docs.select("doc_id", "text").join(F.broadcast(picked[0].union(picked[1])), "doc_id").groupBy("doc_id", "low").agg(F.min("text").alias("text"))
+    sample = texts.select("doc_id", "low", traits(F.col("text")).alias("traits")).orderBy("doc_id")
+    rows = [(np.array(r.traits).reshape(-1, TRAITS), r.low == 1) for r in sample.collect() if r.traits]
     good = np.array([g for _, g in rows], bool)
     if not len(rows) or good.all() or not good.any():
         return LineModel(np.zeros((TRAITS, 2)), np.zeros((2, 2)))
@@ -207,6 +209,7 @@ def judge_quality(docs: DataFrame, judged: DataFrame) -> DataFrame:
     """Counts, ``base_failed``, ``content_share`` and ``kept`` for every row of ``docs`` (``doc_id``, ``text``).
 
     Texts that are short or mostly repeat themselves fail outright, null and empty ones among them.
+    Repeated rows and ids get a verdict each; the line model sees one text per id.
     """
     result = docs.select("doc_id", assess(F.col("text"), train_line_model(docs, judged)).alias("a")).select("doc_id", "a.*")
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED * F.col("n_words"))

@@ -6,9 +6,10 @@ import re
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
-from conftest import data_root
-from tillroll.plans import jobs
+from conftest import assert_same_rows, data_root, duck, duck_rows, spark_rows
+from tillroll.plans import analyst_reports, jobs, lake_sql
 from tillroll.sources.sinks import SnapshotStore
 
 
@@ -32,11 +33,12 @@ def test_report_jobs_export_all_rows_in_order(spark, monkeypatch, job):
     out = os.path.join(tempfile.mkdtemp(prefix="tillroll-export-"), "report")
     monkeypatch.setattr(jobs, "scratch_path", lambda spark, purpose: out)
     rows = job(spark, data_root("sf0.001")).collect()
-    pages = sorted(glob.glob(os.path.join(out, "html", "page=*", "*.txt")), key=lambda p: int(p.split("page=")[1].split("/")[0]))
+    pages = sorted(glob.glob(os.path.join(out, "html", "*.txt")))
     body = "".join(open(page, encoding="utf-8").read() for page in pages)
     assert body.startswith("<!DOCTYPE html>") and f"<title>{REPORTS[job] or ''}" in body
     cells = re.findall(r"<tr><td>(.*?)</td>", body, re.S)
     assert len(cells) == len(rows)
+    assert len(pages) == max(1, -(-len(rows) // 1000)) == body.count("<!DOCTYPE html>")
     assert [c for c in cells if c.isdigit()] == [str(r[0]) for r, c in zip(rows, cells) if c.isdigit()]
     assert not re.search("<(?!/?(!DOCTYPE|html|head|meta|title|body|h1|table|tr|td|th)[ >])", body)
 
@@ -55,3 +57,20 @@ def test_snapshots_never_overwrite_and_survive_a_failed_write(spark):
     store.write("t", first)
     assert store.versions("t") == [0, 1, 3]
     assert store.read("t").count() == 1
+
+
+def test_analyst_reports_are_published_with_their_headings(spark, root):
+    out = tempfile.mkdtemp(prefix="tillroll-analyst-")
+    got = spark_rows(analyst_reports.publish_analyst_reports_job(spark, root, out))
+    assert_same_rows(got, duck_rows(duck(root), lake_sql.PUBLISH_ANALYST_REPORTS_SQL), ordered=False)
+    for title, folder, _, _, labels in analyst_reports.REPORTS:
+        body = "".join(open(page, encoding="utf-8").read() for page in sorted(glob.glob(f"{out}/{folder}/html/*.txt")))
+        assert f"<title>{title}</title>" in body and "".join(f"<th>{label}</th>" for label in labels.values()) in body
+        assert re.findall("<tr><td>.*?</tr>", body, re.S) == [html for report, html in got if report == title]
+
+
+def test_an_empty_report_says_so_in_one_cell(spark):
+    out = tempfile.mkdtemp(prefix="tillroll-empty-")
+    jobs.exported(spark, spark.createDataFrame([], "a int, b int"), "Empty", [F.asc("a")], out, {"a": "A", "b": "B"})
+    (page,) = glob.glob(f"{out}/html/*.txt")
+    assert '<tr><td colspan="2">Нет данных</td></tr>' in open(page, encoding="utf-8").read()

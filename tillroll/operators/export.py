@@ -1,9 +1,10 @@
 """Report export: display text for every cell, escaped HTML rows, and titled HTML pages.
 
-Rendering runs on the executors. Rows get global positions in report order
-(``tillroll.operators.positions``), pages of at most ``page_size`` rows are grouped
-by position, and each page is written as one complete HTML document. Nothing
-passes through the driver, and no task ever holds more than one page.
+A report is sorted and stored once. The stored rows carry their range and their
+place in it, and both the pages and what a job returns are read from them.
+Pages of bounded size are rendered on the executors, one file each in a
+single folder, named in report order. Nothing passes through the driver, and no
+task ever holds more than one page at a time.
 """
 
 from __future__ import annotations
@@ -12,10 +13,10 @@ import html
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, StringType
+from pyspark.sql.types import DateType, DecimalType, DoubleType, StringType
+from pyspark.sql.window import Window
 
 from tillroll.functions.text import html_escape
-from tillroll.operators.positions import ordered_positions
 
 # The text of the single cell of an empty report ("no data").
 NO_DATA = "Нет данных"
@@ -33,6 +34,13 @@ def cell_text(col: Column, dtype) -> Column:
     return F.coalesce(text, F.lit(""))
 
 
+def rounded_text(col: Column, dtype) -> Column:
+    """Like ``cell_text``, with two decimals for amounts and averages, halves rounded away from zero."""
+    if isinstance(dtype, (DecimalType, DoubleType)):
+        return cell_text(F.round(col.cast("decimal(38,10)"), 2).cast("decimal(38,2)"), DecimalType(38, 2))
+    return cell_text(col, dtype)
+
+
 def format_cells(rows: DataFrame, key: str | None = None) -> DataFrame:
     """Every column of ``rows`` as ``<name>_text``; ``key`` is also kept with its own value."""
     types = {f.name: f.dataType for f in rows.schema.fields}
@@ -41,12 +49,10 @@ def format_cells(rows: DataFrame, key: str | None = None) -> DataFrame:
     return rows.select(*cols)
 
 
-def html_row(rows: DataFrame, columns: list[str]) -> Column:
+def html_row(rows: DataFrame, columns: list[str], text=cell_text) -> Column:
     """``<tr>`` with one escaped ``<td>`` per column, in the given order."""
     types = {f.name: f.dataType for f in rows.schema.fields}
-    cells = [
-        F.concat(F.lit("<td>"), html_escape(cell_text(F.col(c), types[c])), F.lit("</td>")) for c in columns
-    ]
+    cells = [F.concat(F.lit("<td>"), html_escape(text(F.col(c), types[c])), F.lit("</td>")) for c in columns]
     return F.concat(F.lit("<tr>"), *cells, F.lit("</tr>"))
 
 
@@ -62,38 +68,44 @@ def _page_head(title: str, labels: list[str]) -> str:
 PAGE_TAIL = "</table>\n</body></html>\n"
 
 
+def store_in_order(rows: DataFrame, order: list[Column], path: str) -> DataFrame:
+    """Store ``rows`` sorted under ``path`` and return them read back, with ``_part`` and ``_line``: their range and place in it.
+
+    ``order`` is the report order and must end with a unique key.
+    """
+    line = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))
+    placed = rows.repartitionByRange(*order).sortWithinPartitions(*order).select("*", F.spark_partition_id().alias("_part"), line.alias("_line"))
+    placed.write.mode("errorifexists").parquet(path)
+    return rows.sparkSession.read.schema(placed.schema).parquet(path)
+
+
 def export_report_html(
     spark: SparkSession,
-    rows: DataFrame,
+    stored: DataFrame,
     title: str,
     columns: list[str],
     labels: list[str],
-    order: list[Column],
     path: str,
     page_size: int = DEFAULT_PAGE_SIZE,
+    text=cell_text,
 ) -> None:
-    """Write ``rows`` as titled HTML pages under ``path/page=N``.
+    """Write rows that ``store_in_order`` gave as titled HTML pages under ``path``, one file each; file names follow the report.
 
-    ``order`` is the report order and must end with a unique key. An empty
-    report still gives one page, with one "no data" cell spanning all columns.
+    An empty report still gives one page, with one "no data" cell spanning all columns.
     """
-    rendered = rows.withColumn("_html", html_row(rows, columns))
-    positioned = ordered_positions(rendered, order)
+    counts = stored.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
+    earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("_part", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"))
+    # One row per stored range: a size bound known before the join.
+    placed = stored.select("_part", "_line", html_row(stored, columns, text).alias("_html")).join(F.broadcast(offsets), "_part")
+    page = F.floor((F.col("_offset") + F.col("_line")) / page_size).alias("page")
+    pages = placed.groupBy(page).agg(F.array_sort(F.collect_list(F.struct("_part", "_line", "_html"))).alias("_rows"))
     head, tail = _page_head(title, labels), PAGE_TAIL
-    pages = positioned.groupBy(F.floor(F.col("_pos") / page_size).alias("page")).agg(
-        F.array_sort(F.collect_list(F.struct("_pos", "_html"))).alias("_rows")
-    )
-    docs = pages.select(
-        "page",
-        F.concat(
-            F.lit(head),
-            F.array_join(F.transform("_rows", lambda r: r["_html"]), "\n"),
-            F.lit("\n" + tail),
-        ).alias("value"),
-    )
-    empty = spark.range(1).where(rows.agg(F.count(F.lit(1))).scalar() == 0).select(
+    body = F.array_join(F.transform("_rows", lambda r: r["_html"]), "\n")
+    docs = pages.select("page", F.concat(F.lit(head), body, F.lit("\n" + tail)).alias("value"))
+    empty = spark.range(1).where(stored.agg(F.count(F.lit(1))).scalar() == 0).select(
         F.lit(0).cast("bigint").alias("page"),
         F.lit(f'{head}<tr><td colspan="{len(columns)}">{html.escape(NO_DATA)}</td></tr>\n{tail}').alias("value"),
     )
-    out = docs.unionByName(empty)
-    out.write.mode("errorifexists").partitionBy("page").text(path)
+    out = docs.unionByName(empty).repartitionByRange("page").sortWithinPartitions("page")
+    out.select("value").write.mode("errorifexists").option("maxRecordsPerFile", 1).text(path)

@@ -16,9 +16,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators import catalog, orders, relations, sales, search
-from tillroll.operators.export import export_report_html
+from tillroll.operators.export import export_report_html, store_in_order
 from tillroll.session import scratch_path
-from tillroll.sources.sinks import write_snapshot
 from tillroll.sources.tables import read_changes, read_tables
 
 # The reporting date of the scheduled reports: a leap day, so that the
@@ -29,18 +28,25 @@ TODAY = dt.date(2025, 1, 1)
 
 
 def exported(
-    spark: SparkSession, report: DataFrame, title: str, order: list[Column], export_dir: str | None
+    spark: SparkSession,
+    report: DataFrame,
+    title: str,
+    order: list[Column],
+    export_dir: str | None,
+    labels: dict[str, str] | None = None,
 ) -> DataFrame:
-    """The report, stored once and exported as titled HTML pages in report order.
+    """The report, stored once in its order and exported as titled HTML pages.
 
-    The rows are written to ``export_dir/rows`` first, so the pages under
-    ``export_dir/html`` and the returned rows come from one computation.
-    Without ``export_dir`` a new folder under the checkpoint folder is used.
+    The rows are under ``export_dir/rows``; the pages under ``export_dir/html`` and
+    the returned rows are read from there. ``labels`` names the columns to show, with
+    their headings; without it all are shown under their own names. Without
+    ``export_dir`` a new folder under the checkpoint folder is used.
     """
     export_dir = export_dir or scratch_path(spark, "reports")
-    stored = write_snapshot(spark, report, f"{export_dir}/rows")
-    export_report_html(spark, stored, title, stored.columns, stored.columns, order, f"{export_dir}/html")
-    return stored.orderBy(*order)
+    labels = labels or {name: name for name in report.columns}
+    stored = store_in_order(report, order, f"{export_dir}/rows")
+    export_report_html(spark, stored, title, list(labels), list(labels.values()), f"{export_dir}/html")
+    return stored.orderBy("_part", "_line").select(*report.columns)
 
 
 def _by_pieces(name: str, key: str) -> list[Column]:

@@ -11,7 +11,7 @@ from tillroll.operators import catalog, directory, export, quality, sales
 from tillroll.session import scratch_path
 from tillroll.sources.loader import load_retail_tables
 from tillroll.schema import PRODUCTS
-from tillroll.sources.sinks import SnapshotStore, write_each, write_snapshot
+from tillroll.sources.sinks import SnapshotStore, write_each
 from tillroll.sources.sql import sql_query
 from tillroll.sources.tables import read_changes, read_tables
 
@@ -64,15 +64,11 @@ def export_report_html_job(spark: SparkSession, root: str) -> DataFrame:
     are both rendered from the stored copy.
     """
     report = sales.sales_by_category(read_tables(spark, root))
-    stored = write_snapshot(spark, report, scratch_path(spark, "sales_by_category"))
+    order = [F.desc("total_quantity"), F.asc("group_name"), F.asc_nulls_first("category_id")]
+    out = scratch_path(spark, "sales_by_category")
+    stored = export.store_in_order(report, order, f"{out}/rows")
     export.export_report_html(
-        spark,
-        stored,
-        SALES_BY_CATEGORY_TITLE,
-        SALES_BY_CATEGORY_COLUMNS,
-        SALES_BY_CATEGORY_LABELS,
-        [F.desc("total_quantity"), F.asc("group_name"), F.asc_nulls_first("category_id")],
-        scratch_path(spark, "sales_by_category_html"),
+        spark, stored, SALES_BY_CATEGORY_TITLE, SALES_BY_CATEGORY_COLUMNS, SALES_BY_CATEGORY_LABELS, f"{out}/html"
     )
     return stored.select("category_id", export.html_row(stored, SALES_BY_CATEGORY_COLUMNS).alias("row_html"))
 

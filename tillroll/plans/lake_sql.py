@@ -1,5 +1,6 @@
 """Reference SQL (DuckDB dialect) for the lake jobs, over tables registered under their own names."""
 
+from tillroll.operators import browse_sql, sales_sql
 from tillroll.schema import KEYS, RELATIONSHIPS, RETAIL_TABLES
 
 DEDUPE_ORDER_ITEMS_SQL = """
@@ -106,3 +107,37 @@ WHERE o.order_date >= DATE '2024-01-01' AND o.store_id IS NOT NULL
 GROUP BY o.store_id
 ORDER BY o.store_id
 """
+
+
+def _published(title: str, rows: str, columns: list[str]) -> str:
+    row = " || ".join(_cell(c) for c in columns)
+    return f"SELECT '{title}' AS report, '<tr>' || {row} || '</tr>' AS row_html FROM ({rows})"
+
+
+_MONEY = "CAST(round(CAST({} AS DECIMAL(38,10)), 2) AS DECIMAL(38,2))"
+
+PUBLISH_ANALYST_REPORTS_SQL = "\nUNION ALL\n".join(
+    [
+        _published("Отчёт по заказам", browse_sql.ORDERS_REPORT_SQL, ["order_id", "order_date", "surname", "store_name"]),
+        _published(
+            "Стоимость категорий",
+            browse_sql.CATEGORY_VALUE_SQL,
+            ["category_name", "products_count", "total_price", _MONEY.format("average_price")],
+        ),
+        _published(
+            "Товары по возрастанию цены",
+            browse_sql.PRODUCTS_BY_PRICE_SQL,
+            ["product_name", "price", "category_name", "shipper_name", "storage_address"],
+        ),
+        _published(
+            "Товары, заказанные в течение года",
+            browse_sql.PRODUCTS_ORDERED_LAST_YEAR_SQL,
+            ["product_name", "category_name", "shipper_name", "storage_address"],
+        ),
+        _published(
+            "Статистика по покупке продуктов",
+            sales_sql.PRODUCT_PURCHASE_STATS_SQL,
+            ["product_name", "total_quantity", "orders_count", "total_amount"],
+        ),
+    ]
+)

@@ -149,6 +149,25 @@ def test_product_changes_arriving_backwards_apply_in_the_order_made(spark, per_b
     assert jobs.applied_product_changes(spark, state).count() == changes.select("seq").distinct().count()
 
 
+def test_product_changes_in_order_are_applied_once_only(spark, monkeypatch):
+    root = data_root("odd")
+    db, table = read_tables(spark, root), pq.read_table(os.path.join(root, "product_changes.parquet")).sort_by("seq")
+    folder, state = tempfile.mkdtemp(prefix="tillroll-stream-src-"), tempfile.mkdtemp(prefix="tillroll-stream-state-")
+    step, sizes = -(-table.num_rows // 3), []
+
+    def counted(products, order_items, changes, key_floor=None):
+        sizes.append(changes.count())
+        return apply_product_changes(products, order_items, changes, key_floor)
+
+    monkeypatch.setattr(jobs, "apply_product_changes", counted)
+    # The last file brings changes that are known already.
+    _deliver(folder, "product_changes", [table.slice(i * step, step) for i in range(3)] + [table.slice(0, 9)], 0)
+    got = jobs.apply_product_changes_stream(spark, stream_table(spark, folder, "product_changes", PRODUCT_CHANGES, 1), db.products, db.order_items, state)
+    changes = spark.read.parquet(os.path.join(root, "product_changes.parquet"))
+    assert norm_rows(got) == norm_rows(apply_product_changes(db.products, db.order_items, changes).table)
+    assert sum(sizes) == changes.select("seq").distinct().count() == jobs.applied_product_changes(spark, state).count()
+
+
 def test_a_half_finished_batch_is_written_again_and_counts_once(spark):
     base = os.path.join(tempfile.mkdtemp(prefix="tillroll-log-"), "lines")
     log = BatchLog(spark, base, ORDER_ITEMS)

@@ -15,6 +15,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from tillroll.operators.changes import apply_product_changes
 from tillroll.operators.directory import apply_directory_changes, directory_rows
+from tillroll.operators.keys import largest_key
 from tillroll.operators.orders import latest_orders
 from tillroll.schema import AMOUNT, DIRECTORY_CHANGES, ORDER_ITEMS, PRODUCT_CHANGES, PRODUCTS, RETAIL_TABLES, SHOP_ORDERS
 from tillroll.sources.tables import RetailTables
@@ -187,11 +188,13 @@ def apply_product_changes_stream(
 ) -> DataFrame:
     """Apply product changes as they arrive, publishing the products table after each batch.
 
-    Changes take effect in the order they were made (``seq``), which is not the
-    order they arrive in. So every change is logged once, and each batch
-    publishes the starting table with the whole log applied to it: the result is
-    the same however the changes are split into batches. The starting table is
-    stored with the state, so that a restart goes on from the same one.
+    Changes take effect in the order they were made (``seq``), which is not always
+    the order they arrive in. A batch of later changes only is applied to the table
+    that the batch before it left. A change that comes late may alter the outcome of
+    all that follow, and the keys of later inserts; then the whole log is
+    applied to the starting table again. So the result is the same however the changes
+    are split into batches. The starting table is stored with the state, so that a
+    restart goes on from the same one.
     """
     start = VersionedTable(spark, f"{state_dir}/start", PRODUCTS)
     changes = BatchLog(spark, f"{state_dir}/changes", PRODUCT_CHANGES)
@@ -201,9 +204,19 @@ def apply_product_changes_stream(
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         changes.write(batch, batch_id)
-        logged = changes.before(batch_id + 1).drop("batch").dropDuplicates(["seq"])
-        applied = apply_product_changes(start.latest(), order_items, logged)
-        outcomes.write(applied.outcomes.select(*OUTCOMES.fieldNames()), batch_id)
+        fresh, known = changes.of_batch(batch_id).drop("batch").dropDuplicates(["seq"]), outcomes.latest(before=batch_id)
+        table, floor = current.latest(before=batch_id), largest_key(start.latest(), "product_id")
+        if known is not None:
+            fresh = fresh.join(known.select("seq"), "seq", "left_anti")
+            floor = F.greatest(floor, largest_key(known.where("outcome = 'inserted'"), "product_id"))
+            first, last = fresh.agg(F.min("seq")).first()[0], known.agg(F.max("seq")).first()[0]
+            if first is not None and last is not None and first < last:
+                table = known = None
+                fresh = changes.before(batch_id + 1).drop("batch").dropDuplicates(["seq"])
+                floor = None
+        applied = apply_product_changes(start.latest() if table is None else table, order_items, fresh, key_floor=floor)
+        judged = applied.outcomes.select(*OUTCOMES.fieldNames())
+        outcomes.write(judged if known is None else known.unionByName(judged), batch_id)
         current.write(applied.table, batch_id)
 
     run_to_end(stream, on_batch, f"{state_dir}/checkpoint")

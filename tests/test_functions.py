@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import glob
 import os
 import tempfile
 from decimal import Decimal
@@ -21,7 +22,7 @@ from tillroll.functions.text import (
 )
 from tillroll.functions.dates import in_trailing_year
 from tillroll.operators.changes import apply_in_order
-from tillroll.operators.export import export_report_html, format_cells
+from tillroll.operators.export import export_report_html, format_cells, store_in_order
 from tillroll.operators.positions import ordered_positions
 from tillroll.operators.relations import project_labeled
 from tillroll.operators.keys import rank_by
@@ -106,10 +107,10 @@ def test_ordered_positions_and_pages(spark):
     assert pos == {k: 6 - k for k in range(7)}
 
     out = os.path.join(tempfile.mkdtemp(prefix="tillroll-pages-"), "report")
-    export_report_html(spark, df, "Отчёт <1>", ["name", "v"], ["Имя", "V&V"], [F.desc("v"), F.asc("k")], out, page_size=3)
-    pages = spark.read.text(out, wholetext=True).select("page", "value")
-    docs = {r.page: r.value for r in pages.collect()}
-    assert sorted(docs) == [0, 1, 2]
+    stored = store_in_order(df, [F.desc("v"), F.asc("k")], f"{out}/rows")
+    export_report_html(spark, stored, "Отчёт <1>", ["name", "v"], ["Имя", "V&V"], f"{out}/html", page_size=3)
+    docs = [open(page, encoding="utf-8").read() for page in sorted(glob.glob(f"{out}/html/*.txt"))]
+    assert len(docs) == 3
     assert "<title>Отчёт &lt;1&gt;</title>" in docs[0] and "<th>V&amp;V</th>" in docs[0]
     assert docs[0].index("<td>60</td>") < docs[0].index("<td>50</td>") < docs[0].index("<td>40</td>")
     assert "<td>0</td>" in docs[2]
@@ -118,8 +119,9 @@ def test_ordered_positions_and_pages(spark):
 def test_empty_report_gives_one_no_data_page(spark):
     df = spark.createDataFrame([], "k BIGINT, name STRING")
     out = os.path.join(tempfile.mkdtemp(prefix="tillroll-pages-"), "report")
-    export_report_html(spark, df, "Пусто", ["k", "name"], ["K", "Name"], [F.asc("k")], out)
-    pages = spark.read.text(out, wholetext=True).select("page", "value").collect()
+    stored = store_in_order(df, [F.asc("k")], f"{out}/rows")
+    export_report_html(spark, stored, "Пусто", ["k", "name"], ["K", "Name"], f"{out}/html")
+    pages = spark.read.text(f"{out}/html", wholetext=True).collect()
     assert len(pages) == 1
     assert '<td colspan="2">Нет данных</td>' in pages[0].value
 

@@ -5,11 +5,12 @@ discounts free goes to the words not seen after a context, shared out by the
 next shorter context; the backoff weight is the exact quotient of both
 remainders, so the probabilities after any context add up to one.
 
-Texts are cut into shards of about two million tokens. A shard sends each distinct
-sequence once, with its local count, to the bucket of the sequence's hash. The
-bucket adds the counts up, keeps them as its part of the model, and answers every
-shard in the order it asked. So a very common sequence costs one entry per shard,
-and tokens never travel one by one.
+Texts are cut into shards of about two million tokens. For each length of context, a
+shard sends every distinct sequence once, with its local count, to the bucket of the
+sequence's context. The bucket adds the counts up and answers every shard in the
+order it asked, so one exchange tells both the counts and what is known of their contexts.
+A very common sequence costs one entry per shard, a very common context is split by
+the word that follows, and tokens never travel one by one.
 """
 
 from __future__ import annotations
@@ -32,17 +33,21 @@ RELIABLE = 5
 # A shard is closed at this many tokens; a bucket gets the sequences of about this many bytes of text.
 SHARD_TOKENS = 2_000_000
 BUCKET_BYTES = 16_000_000
+# A context seen more often is split into parts, one for each time it reaches this number.
+PART_TOKENS = 500_000
+# Probabilities travel as multiples of this, which add up exactly in any order.
+GRAIN = 2.0**-40
 # Documents cut into words at a time.
 ROWS = 500
 END = word_hashes([b" end"])
 START = word_hashes([b" start"])[0]
-SENT = "bucket int, shard long, keys binary, sums array<binary>"
-ANSWERS = f"{SENT}, first binary, counts array<long>"
+SENT = "bucket int, shard long, block array<binary>"
+ANSWERS = "bucket int, shard long, block array<binary>, n binary, sums binary, counts array<long>"
 
 
 @dataclass
 class BackoffModel:
-    """``tables`` hold the summed counts by bucket: under ``i`` of sequences with ``i`` context words, under ``-i`` of those contexts.
+    """``tables[i]`` holds the sequences with ``i`` context words in blocks by bucket, as shards send them.
 
     ``discounts[i][n]`` is the factor on the count ``n`` of a sequence with ``i`` context words.
     """
@@ -54,9 +59,9 @@ class BackoffModel:
     discounts: dict[int, list[float]] = field(default_factory=dict)
     tables: dict[int, DataFrame] = field(default_factory=dict)
 
-    def kinds(self) -> list[int]:
-        """Shorter contexts come first, since longer ones back off to them."""
-        return [0, *(kind for i in range(1, self.order) for kind in (i, -i))]
+    def without_tables(self) -> BackoffModel:
+        """What tasks need of the model."""
+        return BackoffModel(self.order, self.buckets, self.tokens, self.vocabulary, dict(self.discounts))
 
 
 def packed(values: np.ndarray) -> bytes:
@@ -83,45 +88,99 @@ def mixed(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(27))
 
 
+@dataclass
+class Sequences:
+    """The distinct sequences of a shard with one length of context, in the order of their contexts' keys.
+
+    ``keys`` are of parts of contexts, ``of`` and ``words`` give the part and the last word
+    of each sequence, ``place`` the sequence of each token. The parts of context ``c`` are
+    ``parts[starts[c]:starts[c + 1]]``; ``context`` gives the context of each token.
+    """
+
+    keys: np.ndarray
+    of: np.ndarray
+    words: np.ndarray
+    place: np.ndarray
+    parts: np.ndarray
+    starts: np.ndarray
+    context: np.ndarray
+
+
 class Shard:
-    """The tokens of some documents, each with its contexts; ``sizes`` and ``learned`` are per document."""
+    """The tokens of some documents; ``sizes`` and ``learned`` are per document."""
 
-    def __init__(self, sizes: bytes, learned: bytes, vocabulary: bytes, tokens: bytes, order: int):
+    def __init__(self, sizes: bytes, learned: bytes, vocabulary: bytes, tokens: bytes):
         self.sizes, learn = unpacked(sizes, np.int64), unpacked(learned, np.bool_)
         self.starts = np.cumsum(self.sizes) - self.sizes
         self.learned = np.repeat(learn, self.sizes)
-        self.vocabulary, self.tokens = np.append(unpacked_keys(vocabulary), START), unpacked(tokens, np.uint32)
-        self.words = self.vocabulary[self.tokens]
-        place = np.arange(len(self.words)) - np.repeat(self.starts, self.sizes)
-        self.contexts = [np.zeros(len(self.words), np.uint64)]
-        for back in range(1, order):
-            self.contexts.append(mixed(self.contexts[-1], np.where(place >= back, np.roll(self.words, back), START)))
-        self.before = np.where(place >= 1, np.roll(self.tokens, 1), len(self.vocabulary) - 1)
-
-    def distinct(self, kind: int) -> tuple[np.ndarray, np.ndarray]:
-        """The sorted keys of all sequences of a kind, and for every token the place of its key."""
-        if kind in (0, -1):
-            # One word tells these, so it is enough to sort the vocabulary.
-            keys, place = np.unique(mixed(np.zeros(len(self.vocabulary), np.uint64), self.vocabulary), return_inverse=True)
-            return keys, place[self.before if kind else self.tokens]
-        return np.unique(self.contexts[-kind] if kind < 0 else mixed(self.contexts[kind], self.words), return_inverse=True)
-
-    def probabilities(self, answers: dict[int, list[np.ndarray]], model: BackoffModel, longest: int) -> np.ndarray:
-        """Of every token after at most ``longest`` context words."""
-        size = model.tokens + model.vocabulary + 1
-        p = (answers[0][0] + 1) / size
-        for i in range(1, longest + 1):
-            (n,), (total, freed, lower) = answers[i], answers[-i]
+        self.vocabulary = np.append(unpacked_keys(vocabulary), START)
+        self.tokens = unpacked(tokens, np.uint32).astype(np.int64)
+
+    def before(self, back: int) -> np.ndarray:
+        """The token so many places earlier in the same document."""
+        found = np.roll(self.tokens, back)
+        for place in range(back):
+            found[self.starts[self.sizes > place] + place] = len(self.vocabulary) - 1
+        return found
+
+    def sequences(self, length: int, counts: list[np.ndarray]) -> Sequences:
+        """``counts`` are those of each token's shorter sequences; single words count as contexts, all followed by the same mark."""
+        if length < 2:
+            keys, number = np.unique(self.vocabulary, return_inverse=True)
+            context = number[self.before(1) if length else self.tokens]
+        else:
+            hashes = self.vocabulary[self.before(1)]
+            for back in range(2, length + 1):
+                hashes = mixed(hashes, self.vocabulary[self.before(back)])
+            keys, context = np.unique(hashes, return_inverse=True)
+        split = np.ones(len(keys), np.int64)
+        if length:
+            # A context is the sequence that ends one token earlier; as many documents start as end.
+            seen = np.roll(counts[length - 1], 1)
+            seen[self.starts] = counts[0][-1]
+            split[context] += seen // PART_TOKENS
+        starts = np.cumsum(split) - split
+        keys = mixed(np.repeat(keys, split), (np.arange(split.sum()) - np.repeat(starts, split)).astype(np.uint64))
+        by = np.argsort(keys)
+        parts = np.empty(len(by), np.int64)
+        parts[by] = np.arange(len(by))
+        part = starts[context]
+        if len(keys) > len(split):
+            part += (self.vocabulary[self.tokens] % split[context].astype(np.uint64)).astype(np.int64)
+        size = len(self.vocabulary)
+        both, place = np.unique(parts[part] * size + (self.tokens if length else size - 1), return_inverse=True)
+        of, last = np.divmod(both, size)
+        return Sequences(keys[by], of, self.vocabulary[last], place, parts, starts, context)
+
+    def probabilities(self, answers: list[tuple], model: BackoffModel) -> tuple[list[np.ndarray], list[np.ndarray]]:
+        """Of every token after 0, 1, ... context words, and the counts of these sequences; as far as there are answers."""
+        size, found, counts = model.tokens + model.vocabulary + 1, [], []
+        for i, (n, sums) in enumerate(answers):
+            sequences = self.sequences(i, counts)
+            n = n[sequences.place]
+            counts.append(n)
+            if i == 0:
+                found.append((n + 1) / size)
+                continue
+            total, *rare, lower = (np.add.reduceat(s[sequences.parts], sequences.starts) for s in sums)
+            factors = model.discounts[i]
+            freed = sum(r * (1 - factors[r]) * many for r, many in enumerate(rare, 1))
             # A context whose counts are all reliable still keeps the share of one more count for other words.
-            share = np.where(freed > 0, freed, 1.0)
             whole = np.where(freed > 0, total, total + 1)
-            weight = np.where(total > 0, share / whole / np.maximum(1 - lower / size, 1e-12), 1.0)
-            p = np.where(n > 0, discounted(n, model.discounts[i]) / whole, weight * p)
-        return p
+            rest = np.maximum(1 - lower * grain(i, model), 1e-12)
+            weight = np.where(total > 0, np.where(freed > 0, freed, 1.0) / whole / rest, 1.0)
+            at = sequences.context
+            found.append(np.where(n > 0, discounted(n, factors) / whole[at], weight[at] * found[-1]))
+        return found, counts
+
+
+def grain(length: int, model: BackoffModel) -> float:
+    """The unit of the probabilities sent with sequences of a length; those of single words are whole counts."""
+    return 1 / (model.tokens + model.vocabulary + 1) if length == 1 else GRAIN
 
 
 def discounted(n: np.ndarray, factors: list[float]) -> np.ndarray:
-    return n * np.asarray(factors)[np.minimum(n, RELIABLE + 1).astype(np.int64)]
+    return n * np.asarray(factors)[np.minimum(n, RELIABLE + 1)]
 
 
 def discounts(counts: list[int]) -> list[float]:
@@ -182,153 +241,166 @@ def in_shards(docs: DataFrame, learn: Column, keep: list[str]) -> DataFrame:
     return saved(shards.withColumn("shard", F.monotonically_increasing_id()))
 
 
-def opened(rows: pa.Table | pa.RecordBatch, order: int) -> Iterator[tuple[int, Shard]]:
+def opened(rows: pa.Table | pa.RecordBatch) -> Iterator[tuple[int, Shard]]:
     names = ("shard", "sizes", "learned", "vocabulary", "tokens")
     for i in range(rows.num_rows):
         shard, *columns = (rows[name][i].as_py() for name in names)
-        yield shard, Shard(*columns, order)
+        yield shard, Shard(*columns)
 
 
-def answered(shard: Shard, rows: pa.Table) -> tuple[dict[int, list[np.ndarray]], dict[int, np.ndarray]]:
-    """The sums per token for each kind of sequence, and one token of each sequence that this shard answers for."""
+def in_order(rows: pa.Table) -> list[tuple]:
+    """The answers to a shard by length of context: counts of its sequences, and the sums of the parts of its contexts."""
     parts: dict[int, list] = {}
-    for kind, bucket, sums, first in zip(*(rows[name].to_pylist() for name in ("kind", "bucket", "sums", "first"))):
-        parts.setdefault(kind, []).append((bucket, [unpacked(s, np.float64) for s in sums], unpacked(first, np.bool_)))
-    answers, own = {}, {}
-    for kind, found in parts.items():
-        found.sort(key=lambda part: part[0])
-        keys, place = shard.distinct(kind)
-        answers[kind] = [np.concatenate(column)[place] for column in zip(*(sums for _, sums, _ in found))]
-        if kind > 0:
-            token = np.empty(len(keys), np.int64)
-            token[place] = np.arange(len(place))
-            own[kind] = token[np.concatenate([first for *_, first in found])]
-    return answers, own
-
-
-def by_bucket(shard: int, keys: np.ndarray, sums: list[np.ndarray], buckets: int) -> Iterator[tuple]:
-    """Sorted keys and their values, cut where the next bucket begins."""
-    bucket = ((keys >> np.uint64(32)) * np.uint64(buckets)) >> np.uint64(32)
-    edges = np.searchsorted(bucket, np.arange(buckets + 1, dtype=np.uint64))
-    for i in np.flatnonzero(np.diff(edges)).tolist():
-        part = slice(edges[i], edges[i + 1])
-        yield i, shard, packed_keys(keys[part]), [packed(s[part].astype(np.float64)) for s in sums]
-
-
-def as_table(rows: list[tuple], extra: tuple = ()) -> pa.Table:
-    fields = [("bucket", pa.int32()), ("shard", pa.int64()), ("keys", pa.binary()), ("sums", pa.list_(pa.binary())), *extra]
-    return pa.table([pa.array(column, kind) for column, (_, kind) in zip(list(zip(*rows)) or [()] * len(fields), fields)], names=[name for name, _ in fields])
-
-
-def send_counts(shards: DataFrame, kind: int, model: BackoffModel) -> DataFrame:
-    """How often each sequence of a shard stands in its documents to learn from; 0 asks only."""
-    order, buckets = model.order, model.buckets
-
-    def count(batches) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for number, shard in opened(batch, order):
-                keys, place = shard.distinct(kind)
-                # A known context has three sums.
-                n = [np.bincount(place, shard.learned, len(keys))] if kind >= 0 else [np.zeros(len(keys))] * 3
-                yield from as_table(list(by_bucket(number, keys, n, buckets))).to_batches()
+    for length, bucket, n, sums in zip(*(rows[name].to_pylist() for name in ("length", "bucket", "n", "sums"))):
+        parts.setdefault(length, []).append((bucket, unpacked(n, np.int64), unpacked(sums, np.int64).reshape(RELIABLE + 2, -1)))
+    answers = []
+    for _, found in sorted(parts.items()):
+        _, n, sums = zip(*sorted(found, key=lambda part: part[0]))
+        answers.append((np.concatenate(n), np.concatenate(sums, axis=1)))
+    return answers
 
-    return shards.drop("docs").mapInArrow(count, SENT)
 
+def packed_block(keys: np.ndarray, of: np.ndarray, words: np.ndarray, n: np.ndarray, lower: np.ndarray) -> list[bytes]:
+    """Sequences in the order of their contexts; ``lower`` is how likely each is after the shorter context."""
+    vocabulary, word = np.unique(words, return_inverse=True)
+    after = np.bincount(of, minlength=len(keys))
+    return [packed_keys(keys), packed(after), packed_keys(vocabulary), packed(word.astype(np.uint32)), packed(n), packed(lower)]
 
-def send_contexts(shards: DataFrame, answers: DataFrame, kind: int, model: BackoffModel) -> DataFrame:
-    """Per context: the count of what follows it, what the discounts free, and how likely the seen words are after the shorter context.
 
-    Each sequence counts in one shard only. The last sum is scaled to whole numbers for single words, so that it adds up exactly.
+def unpacked_block(block: list[bytes]) -> tuple[np.ndarray, ...]:
+    keys, after, vocabulary, word, n, lower = block
+    keys, vocabulary = unpacked_keys(keys), unpacked_keys(vocabulary)
+    of = np.repeat(np.arange(len(keys)), unpacked(after, np.int64))
+    return keys, of, vocabulary[unpacked(word, np.uint32)], unpacked(n, np.int64), unpacked(lower, np.int64)
+
+
+def as_table(rows: list[tuple], schema: str) -> pa.Table:
+    kinds = {"int": pa.int32(), "long": pa.int64(), "binary": pa.binary(), "array<binary>": pa.list_(pa.binary()), "array<long>": pa.list_(pa.int64())}
+    fields = [field.split() for field in schema.split(", ")]
+    columns = list(zip(*rows)) or [()] * len(fields)
+    return pa.table([pa.array(column, kinds[kind]) for column, (_, kind) in zip(columns, fields)], names=[name for name, _ in fields])
+
+
+def send(shards: DataFrame, answers: DataFrame | None, length: int, model: BackoffModel) -> DataFrame:
+    """The distinct sequences of every shard with ``length`` context words, cut where the next bucket begins.
+
+    Their counts are those in documents to learn from; with 0 a shard only asks.
     """
-    plain = BackoffModel(model.order, model.buckets, model.tokens, model.vocabulary, dict(model.discounts))
+    plain = model.without_tables()
+
+    def blocks(number: int, shard: Shard, known: list[tuple]) -> Iterator[tuple]:
+        found, counts = shard.probabilities(known, plain)
+        s = shard.sequences(length, counts)
+        n = np.bincount(s.place, shard.learned, len(s.of)).astype(np.int64)
+        lower = np.zeros(len(s.of), np.int64)
+        if length:
+            lower[s.place] = np.round(found[-1] / grain(length, plain))
+        bucket = ((s.keys >> np.uint64(32)) * np.uint64(plain.buckets)) >> np.uint64(32)
+        edges = np.searchsorted(bucket, np.arange(plain.buckets + 1, dtype=np.uint64))
+        inside = np.searchsorted(s.of, edges)
+        for i in np.flatnonzero(np.diff(edges)).tolist():
+            part, own = slice(edges[i], edges[i + 1]), slice(inside[i], inside[i + 1])
+            yield i, number, packed_block(s.keys[part], s.of[own] - edges[i], s.words[own], n[own], lower[own])
+
+    def ask(batches) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for number, shard in opened(batch):
+                yield from as_table(list(blocks(number, shard, [])), SENT).to_batches()
+
+    def ask_on(mine: pa.Table, found: pa.Table) -> pa.Table:
+        return as_table([row for number, shard in opened(mine) for row in blocks(number, shard, in_order(found))], SENT)
 
-    def count(mine: pa.Table, found: pa.Table) -> pa.Table:
-        rows: list[tuple] = []
-        for number, shard in opened(mine, plain.order):
-            known, own = answered(shard, found)
-            lower = shard.probabilities(known, plain, -kind - 1) * (plain.tokens + plain.vocabulary + 1)
-            n, token = known[-kind][0], own[-kind]
-            keys, place = shard.distinct(kind)
-            token = token[n[token] > 0]
-            n, at = n[token], place[token]
-            lower = np.round(lower[token]) if kind == -1 else lower[token]
-            sums = [np.bincount(at, values, len(keys)) for values in (n, n - discounted(n, plain.discounts[-kind]), lower)]
-            rows += by_bucket(number, keys, sums, plain.buckets)
-        return as_table(rows)
+    shards = shards.drop("docs")
+    if answers is None:
+        return shards.mapInArrow(ask, SENT)
+    return shards.groupBy("shard").cogroup(answers.groupBy("shard")).applyInArrow(ask_on, SENT)
 
-    return shards.drop("docs").groupBy("shard").cogroup(answers.groupBy("shard")).applyInArrow(count, SENT)
 
+def add_up(sent: DataFrame, keep: bool) -> DataFrame:
+    """An answer for each shard that sent something, and a row without a shard for the model, which has its sequences if ``keep``.
 
-def add_up(sent: DataFrame) -> DataFrame:
-    """The sums of every bucket: a row without a shard for the model, and an answer for each shard that sent something."""
+    Of the parts of contexts it tells the count of all that follows, how many words follow
+    once, twice, up to ``RELIABLE`` times, and how likely the seen ones are after the shorter context.
+    """
 
     def add(rows: pa.Table) -> pa.Table:
-        bucket, keys = rows["bucket"][0].as_py(), [unpacked_keys(k.as_py()) for k in rows["keys"]]
-        ends = np.cumsum([len(k) for k in keys])
-        known, first, place = np.unique(np.concatenate(keys), return_index=True, return_inverse=True)
-        columns = zip(*([unpacked(s, np.float64) for s in sums] for sums in rows["sums"].to_pylist()))
-        sums = [np.bincount(place, np.concatenate(column), len(known)) for column in columns]
-        owner = np.zeros(len(place), np.bool_)
-        owner[first] = True
-        seen = sums[0] > 0
-        n = sums[0][seen]
-        sizes = np.bincount(np.minimum(n, RELIABLE + 2).astype(np.int64), minlength=RELIABLE + 3)[: RELIABLE + 2]
-        out = [(bucket, None, packed_keys(known[seen]), [packed(s[seen]) for s in sums], None, [len(n), int(n.sum()), *sizes.tolist()])]
-        for shard, end, size in zip(rows["shard"].to_pylist(), ends.tolist(), map(len, keys)):
+        bucket, shards = rows["bucket"][0].as_py(), rows["shard"].to_pylist()
+        keys, of, words, n, lower = zip(*(unpacked_block(block.as_py()) for block in rows["block"]))
+        key_ends, ends = np.cumsum([len(k) for k in keys]), np.cumsum([len(o) for o in of])
+        known, context = np.unique(np.concatenate(keys), return_inverse=True)
+        at = context[np.concatenate([o + end - len(k) for o, end, k in zip(of, key_ends, keys)])]
+        words, lower = np.concatenate(words), np.concatenate(lower)
+        distinct, place = np.unique(mixed(known[at], words), return_inverse=True)
+        one = np.empty(len(distinct), np.int64)
+        one[place] = np.arange(len(place))
+        total = np.bincount(place, np.concatenate(n), len(distinct)).astype(np.int64)
+        seen = one[total > 0]
+        count, owner = total[total > 0], at[seen]
+        add_to = lambda which, values=None: np.bincount(owner[which], values, len(known)).astype(np.int64)
+        every = slice(None)
+        sums = np.stack([add_to(every, count), *(add_to(count == r) for r in range(1, RELIABLE + 1)), add_to(every, lower[seen])])
+        block = None
+        if keep:
+            by = np.argsort(owner, kind="stable")
+            block = packed_block(known, owner[by], words[seen][by], count[by], lower[seen][by])
+        sizes = np.bincount(np.minimum(count, RELIABLE + 2), minlength=RELIABLE + 3)[: RELIABLE + 2]
+        out = [(bucket, None, block, None, None, [len(count), int(count.sum()), *sizes.tolist()])]
+        for i, shard in enumerate(shards):
             if shard is not None:
-                part = slice(end - size, end)
-                out.append((bucket, shard, None, [packed(s[place[part]]) for s in sums], packed(owner[part]), None))
-        return as_table(out, (("first", pa.binary()), ("counts", pa.list_(pa.int64()))))
+                own, asked = place[ends[i] - len(of[i]) : ends[i]], context[key_ends[i] - len(keys[i]) : key_ends[i]]
+                out.append((bucket, shard, None, packed(total[own]), packed(sums[:, asked].ravel()), None))
+        return as_table(out, ANSWERS)
 
     return saved(sent.groupBy("bucket").applyInArrow(add, ANSWERS))
 
 
-def learn_and_score(docs: DataFrame, learn: Column, *keep: str, order: int = ORDER, known: BackoffModel | None = None) -> tuple[DataFrame, BackoffModel]:
+def learn_and_score(
+    docs: DataFrame, learn: Column, *keep: str, order: int = ORDER, known: BackoffModel | None = None, keep_model: bool = True
+) -> tuple[DataFrame, BackoffModel]:
     """A model of the rows where ``learn`` holds, and the scores of all rows of ``docs``; ``known`` is used in place of a new model.
 
+    Without ``keep_model`` the model's tables are not stored, and it can't score other documents.
     The scores have ``doc_id``, the columns ``keep``, ``n_tokens`` (words and the
     end), ``n_known`` (those seen in training), ``train_tokens``, ``base_score``
     (log10 probability by single words) and ``score`` (by the whole model).
-    A null text counts as empty, and repeated rows count and are scored each.
+    A null text counts as empty, and repeated rows count and are scored each. A very
+    long text makes a longer shard; it is never cut.
     """
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     model = known or BackoffModel(order, int(size // BUCKET_BYTES) + 1)
     shards, answers = in_shards(docs, learn, list(keep)), None
-    for kind in model.kinds():
-        if known:
-            sent = send_counts(shards, kind, model).union(known.tables[kind])
-        else:
-            sent = send_counts(shards, kind, model) if kind >= 0 else send_contexts(shards, answers, kind, model)
-        found = add_up(sent)
-        mine = found.where("shard is not null").select("shard", F.lit(kind).alias("kind"), "bucket", "sums", "first")
+    for length in range(model.order):
+        sent = send(shards, answers, length, model)
+        found = add_up(sent.union(known.tables[length]) if known else sent, keep_model and not known)
+        mine = found.where("shard is not null").select("shard", F.lit(length).alias("length"), "bucket", "n", "sums")
         answers = mine if answers is None else answers.union(mine)
         if known:
             continue
         table = found.where("shard is null")
-        model.tables[kind] = table.select("bucket", "shard", "keys", "sums")
-        if kind >= 0:
-            distinct, total, *counts = (n or 0 for n in table.agg(*(F.sum(F.col("counts")[i]) for i in range(RELIABLE + 4))).first())
-            model.discounts[kind] = discounts(counts)
-            if kind == 0:
-                model.tokens, model.vocabulary = total, distinct
+        if keep_model:
+            model.tables[length] = table.select("bucket", "shard", "block")
+        distinct, total, *counts = (n or 0 for n in table.agg(*(F.sum(F.col("counts")[i]) for i in range(RELIABLE + 4))).first())
+        model.discounts[length] = discounts(counts)
+        if length == 0:
+            model.tokens, model.vocabulary = total, distinct
     return scores(shards, answers, model), model
 
 
 def scores(shards: DataFrame, answers: DataFrame, model: BackoffModel) -> DataFrame:
-    plain = BackoffModel(model.order, model.buckets, model.tokens, model.vocabulary, dict(model.discounts))
+    plain = model.without_tables()
 
     def evaluate(mine: pa.Table, found: pa.Table) -> pa.Table:
         tables = []
-        for i, (_, shard) in enumerate(opened(mine, plain.order)):
-            known, _ = answered(shard, found)
+        for i, (_, shard) in enumerate(opened(mine)):
+            (base, *_, best), (n, *_) = shard.probabilities(in_order(found), plain)
             add = lambda values: np.add.reduceat(values, shard.starts)
             columns = {
                 "doc": mine["docs"][i].values,
                 "n_tokens": shard.sizes,
-                "n_known": add((known[0][0] > 0).astype(np.int64)),
+                "n_known": add((n > 0).astype(np.int64)),
                 "train_tokens": np.full(len(shard.sizes), plain.tokens, np.int64),
-                "base_score": add(np.log10(shard.probabilities(known, plain, 0))),
-                "score": add(np.log10(shard.probabilities(known, plain, plain.order - 1))),
+                "base_score": add(np.log10(base)),
+                "score": add(np.log10(best)),
             }
             tables.append(pa.table(columns))
         return pa.concat_tables(tables)

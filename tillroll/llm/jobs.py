@@ -34,7 +34,7 @@ def repeated_strings_job(spark: SparkSession, root: str) -> DataFrame:
 def model_scores_job(spark: SparkSession, root: str) -> DataFrame:
     """How likely every document is under a backoff model of the others; one in seven is held out of the training."""
     docs = read_documents(spark, root).withColumn("held_out", id_remainder("doc_id", 7) == 2)
-    return backoff.learn_and_score(docs, ~F.col("held_out"), "held_out")[0]
+    return backoff.learn_and_score(docs, ~F.col("held_out"), "held_out", keep_model=False)[0]
 
 
 def near_duplicates_job(spark: SparkSession, root: str) -> DataFrame:

@@ -5,10 +5,11 @@ discounts free goes to the words not seen after a context, shared out by the
 next shorter context; the backoff weight is the exact quotient of both
 remainders, so the probabilities after any context add up to one.
 
-Texts are cut into shards of about two million tokens. For each length of context, a
+Texts are cut into shards of about 1.5 million tokens. For each length of context, a
 shard sends every distinct sequence once, with its local count, to the bucket of the
 sequence's context. The bucket adds the counts up and answers every shard in the
 order it asked, so one exchange tells both the counts and what is known of their contexts.
+What follows a context that a single shard holds is counted there and not sent.
 A very common sequence costs one entry per shard, a very common context is split by
 the word that follows, and tokens never travel one by one.
 """
@@ -31,7 +32,7 @@ ORDER = 3
 # Counts above this are reliable and not discounted.
 RELIABLE = 5
 # A shard is closed at this many tokens; a bucket gets the sequences of about this many bytes of text.
-SHARD_TOKENS = 2_000_000
+SHARD_TOKENS = 1_500_000
 BUCKET_BYTES = 16_000_000
 # A context seen more often is split into parts, one for each time it reaches this number.
 PART_TOKENS = 500_000
@@ -41,7 +42,7 @@ GRAIN = 2.0**-40
 ROWS = 500
 END = word_hashes([b" end"])
 START = word_hashes([b" start"])[0]
-SENT = "bucket int, shard long, block array<binary>"
+SENT = "bucket int, shard long, block array<binary>, counts array<long>"
 ANSWERS = "bucket int, shard long, block array<binary>, n binary, sums binary, counts array<long>"
 
 
@@ -95,6 +96,7 @@ class Sequences:
     ``keys`` are of parts of contexts, ``of`` and ``words`` give the part and the last word
     of each sequence, ``place`` the sequence of each token. The parts of context ``c`` are
     ``parts[starts[c]:starts[c + 1]]``; ``context`` gives the context of each token.
+    No other shard holds the parts where ``alone``.
     """
 
     keys: np.ndarray
@@ -104,6 +106,7 @@ class Sequences:
     parts: np.ndarray
     starts: np.ndarray
     context: np.ndarray
+    alone: np.ndarray
 
 
 class Shard:
@@ -123,8 +126,11 @@ class Shard:
             found[self.starts[self.sizes > place] + place] = len(self.vocabulary) - 1
         return found
 
-    def sequences(self, length: int, counts: list[np.ndarray]) -> Sequences:
-        """``counts`` are those of each token's shorter sequences; single words count as contexts, all followed by the same mark."""
+    def sequences(self, length: int, counts: list[np.ndarray], alone: np.ndarray | None) -> Sequences:
+        """``counts`` are those of each token's shorter sequences, and no other shard holds the longest of them where ``alone``.
+
+        Single words count as contexts, all followed by the same mark.
+        """
         if length < 2:
             keys, number = np.unique(self.vocabulary, return_inverse=True)
             context = number[self.before(1) if length else self.tokens]
@@ -133,12 +139,15 @@ class Shard:
             for back in range(2, length + 1):
                 hashes = mixed(hashes, self.vocabulary[self.before(back)])
             keys, context = np.unique(hashes, return_inverse=True)
-        split = np.ones(len(keys), np.int64)
+        split, only = np.ones(len(keys), np.int64), np.zeros(len(keys), np.bool_)
         if length:
             # A context is the sequence that ends one token earlier; as many documents start as end.
             seen = np.roll(counts[length - 1], 1)
             seen[self.starts] = counts[0][-1]
             split[context] += seen // PART_TOKENS
+            here = np.roll(alone, 1)
+            here[self.starts] = False
+            only[context] = here
         starts = np.cumsum(split) - split
         keys = mixed(np.repeat(keys, split), (np.arange(split.sum()) - np.repeat(starts, split)).astype(np.uint64))
         by = np.argsort(keys)
@@ -147,31 +156,71 @@ class Shard:
         part = starts[context]
         if len(keys) > len(split):
             part += (self.vocabulary[self.tokens] % split[context].astype(np.uint64)).astype(np.int64)
-        size = len(self.vocabulary)
-        both, place = np.unique(parts[part] * size + (self.tokens if length else size - 1), return_inverse=True)
-        of, last = np.divmod(both, size)
-        return Sequences(keys[by], of, self.vocabulary[last], place, parts, starts, context)
-
-    def probabilities(self, answers: list[tuple], model: BackoffModel) -> tuple[list[np.ndarray], list[np.ndarray]]:
-        """Of every token after 0, 1, ... context words, and the counts of these sequences; as far as there are answers."""
-        size, found, counts = model.tokens + model.vocabulary + 1, [], []
-        for i, (n, sums) in enumerate(answers):
-            sequences = self.sequences(i, counts)
-            n = n[sequences.place]
+        size, of = len(self.vocabulary), parts[part]
+        if length:
+            both, place = distinct(of * size + self.tokens)
+            of, last = np.divmod(both, size)
+        else:
+            place, of, last = of, np.arange(len(keys)), np.full(len(keys), size - 1)
+        return Sequences(keys[by], of, self.vocabulary[last], place, parts, starts, context, np.repeat(only, split)[by])
+
+    def counted(self, s: Sequences, lower: np.ndarray | None, unit: float) -> tuple[np.ndarray, np.ndarray]:
+        """How often each sequence stands in documents to learn from, and how many units its last word has after the shorter context."""
+        n, units = np.bincount(s.place, self.learned, len(s.of)).astype(np.int64), np.zeros(len(s.of), np.int64)
+        if lower is not None:
+            units[s.place] = np.round(lower / unit)
+        return n, units
+
+    def probabilities(self, answers: list[tuple], model: BackoffModel) -> tuple[list[np.ndarray], list[np.ndarray], np.ndarray | None]:
+        """Of every token after 0, 1, ... context words as far as there are answers, the counts of these sequences, and where no other shard holds the longest."""
+        size, found, counts, alone = model.tokens + model.vocabulary + 1, [], [], None
+        for i, (answer, answered) in enumerate(answers):
+            s = self.sequences(i, counts, alone)
+            n, units = self.counted(s, found[-1] if i else None, grain(i, model))
+            sums = summed(s.of, n, units, len(s.keys))
+            sent = ~s.alone[s.of]
+            n[sent], sums[:, ~s.alone] = answer >> 1, answered
+            only = ~sent
+            only[sent] = answer & 1 > 0
+            alone, n = only[s.place], n[s.place]
             counts.append(n)
             if i == 0:
                 found.append((n + 1) / size)
                 continue
-            total, *rare, lower = (np.add.reduceat(s[sequences.parts], sequences.starts) for s in sums)
+            total, *rare, lower = (np.add.reduceat(values[s.parts], s.starts) for values in sums)
             factors = model.discounts[i]
             freed = sum(r * (1 - factors[r]) * many for r, many in enumerate(rare, 1))
             # A context whose counts are all reliable still keeps the share of one more count for other words.
             whole = np.where(freed > 0, total, total + 1)
             rest = np.maximum(1 - lower * grain(i, model), 1e-12)
             weight = np.where(total > 0, np.where(freed > 0, freed, 1.0) / whole / rest, 1.0)
-            at = sequences.context
-            found.append(np.where(n > 0, discounted(n, factors) / whole[at], weight[at] * found[-1]))
-        return found, counts
+            found.append(np.where(n > 0, discounted(n, factors) / whole[s.context], weight[s.context] * found[-1]))
+        return found, counts, alone
+
+
+def distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted distinct ``keys`` and the place of each key among them; sorts keys and positions as one number if they fit."""
+    bits = len(keys).bit_length()
+    if not len(keys) or int(keys.max()).bit_length() + bits > 63:
+        return np.unique(keys, return_inverse=True)
+    both = np.sort((keys << bits) | np.arange(len(keys)))
+    at = both & ((1 << bits) - 1)
+    both >>= bits
+    new = np.append(True, both[1:] != both[:-1])
+    place = np.empty(len(keys), np.int64)
+    place[at] = np.cumsum(new) - 1
+    return both[new], place
+
+
+def summed(of: np.ndarray, n: np.ndarray, units: np.ndarray, size: int) -> np.ndarray:
+    """Per part of a context: the count of all that follows, how many words follow once, twice, up to ``RELIABLE`` times, and the units of the seen ones."""
+    sums = [np.bincount(of, n, size), *(np.bincount(of[n == r], minlength=size) for r in range(1, RELIABLE + 1)), np.bincount(of, units * (n > 0), size)]
+    return np.stack([values.astype(np.int64) for values in sums])
+
+
+def count_sizes(n: np.ndarray) -> list[int]:
+    """How many sequences are seen, how often in all, and how many are seen 0, 1, ... times."""
+    return [int((n > 0).sum()), int(n.sum()), 0, *np.bincount(np.minimum(n, RELIABLE + 2), minlength=RELIABLE + 3)[1 : RELIABLE + 2].tolist()]
 
 
 def grain(length: int, model: BackoffModel) -> float:
@@ -289,18 +338,20 @@ def send(shards: DataFrame, answers: DataFrame | None, length: int, model: Backo
     plain = model.without_tables()
 
     def blocks(number: int, shard: Shard, known: list[tuple]) -> Iterator[tuple]:
-        found, counts = shard.probabilities(known, plain)
-        s = shard.sequences(length, counts)
-        n = np.bincount(s.place, shard.learned, len(s.of)).astype(np.int64)
-        lower = np.zeros(len(s.of), np.int64)
-        if length:
-            lower[s.place] = np.round(found[-1] / grain(length, plain))
-        bucket = ((s.keys >> np.uint64(32)) * np.uint64(plain.buckets)) >> np.uint64(32)
+        found, counts, alone = shard.probabilities(known, plain)
+        s = shard.sequences(length, counts, alone)
+        n, lower = shard.counted(s, found[-1] if length else None, grain(length, plain))
+        # The start of a document is a context that is always sent, so there is a block to carry the sizes of the counts kept here.
+        sent = ~s.alone[s.of]
+        sizes, keys, of = count_sizes(n[~sent]), s.keys[~s.alone], (np.cumsum(~s.alone) - 1)[s.of[sent]]
+        words, n, lower = s.words[sent], n[sent], lower[sent]
+        bucket = ((keys >> np.uint64(32)) * np.uint64(plain.buckets)) >> np.uint64(32)
         edges = np.searchsorted(bucket, np.arange(plain.buckets + 1, dtype=np.uint64))
-        inside = np.searchsorted(s.of, edges)
+        inside = np.searchsorted(of, edges)
         for i in np.flatnonzero(np.diff(edges)).tolist():
             part, own = slice(edges[i], edges[i + 1]), slice(inside[i], inside[i + 1])
-            yield i, number, packed_block(s.keys[part], s.of[own] - edges[i], s.words[own], n[own], lower[own])
+            yield i, number, packed_block(keys[part], of[own] - edges[i], words[own], n[own], lower[own]), sizes
+            sizes = None
 
     def ask(batches) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -319,8 +370,8 @@ def send(shards: DataFrame, answers: DataFrame | None, length: int, model: Backo
 def add_up(sent: DataFrame, keep: bool) -> DataFrame:
     """An answer for each shard that sent something, and a row without a shard for the model, which has its sequences if ``keep``.
 
-    Of the parts of contexts it tells the count of all that follows, how many words follow
-    once, twice, up to ``RELIABLE`` times, and how likely the seen ones are after the shorter context.
+    The last bit of an answered count tells that no other shard holds the sequence. It
+    is never set if ``keep``, since the model's tables need all sequences.
     """
 
     def add(rows: pa.Table) -> pa.Table:
@@ -330,25 +381,22 @@ def add_up(sent: DataFrame, keep: bool) -> DataFrame:
         known, context = np.unique(np.concatenate(keys), return_inverse=True)
         at = context[np.concatenate([o + end - len(k) for o, end, k in zip(of, key_ends, keys)])]
         words, lower = np.concatenate(words), np.concatenate(lower)
-        distinct, place = np.unique(mixed(known[at], words), return_inverse=True)
-        one = np.empty(len(distinct), np.int64)
+        found, place = np.unique(mixed(known[at], words), return_inverse=True)
+        one = np.empty(len(found), np.int64)
         one[place] = np.arange(len(place))
-        total = np.bincount(place, np.concatenate(n), len(distinct)).astype(np.int64)
-        seen = one[total > 0]
-        count, owner = total[total > 0], at[seen]
-        add_to = lambda which, values=None: np.bincount(owner[which], values, len(known)).astype(np.int64)
-        every = slice(None)
-        sums = np.stack([add_to(every, count), *(add_to(count == r) for r in range(1, RELIABLE + 1)), add_to(every, lower[seen])])
-        block = None
+        n, at, words, lower = np.bincount(place, np.concatenate(n), len(found)).astype(np.int64), at[one], words[one], lower[one]
+        sums, block = summed(at, n, lower, len(known)), None
+        alone = (np.bincount(place, minlength=len(found)) == 1) & (not keep)
         if keep:
-            by = np.argsort(owner, kind="stable")
-            block = packed_block(known, owner[by], words[seen][by], count[by], lower[seen][by])
-        sizes = np.bincount(np.minimum(count, RELIABLE + 2), minlength=RELIABLE + 3)[: RELIABLE + 2]
-        out = [(bucket, None, block, None, None, [len(count), int(count.sum()), *sizes.tolist()])]
+            by = np.argsort(at, kind="stable")
+            by = by[n[by] > 0]
+            block = packed_block(known, at[by], words[by], n[by], lower[by])
+        sizes = np.sum([count_sizes(n), *(c for c in rows["counts"].to_pylist() if c)], axis=0).tolist()
+        out = [(bucket, None, block, None, None, sizes)]
         for i, shard in enumerate(shards):
             if shard is not None:
                 own, asked = place[ends[i] - len(of[i]) : ends[i]], context[key_ends[i] - len(keys[i]) : key_ends[i]]
-                out.append((bucket, shard, None, packed(total[own]), packed(sums[:, asked].ravel()), None))
+                out.append((bucket, shard, None, packed(n[own] << 1 | alone[own]), packed(sums[:, asked].ravel()), None))
         return as_table(out, ANSWERS)
 
     return saved(sent.groupBy("bucket").applyInArrow(add, ANSWERS))
@@ -378,7 +426,7 @@ def learn_and_score(
             continue
         table = found.where("shard is null")
         if keep_model:
-            model.tables[length] = table.select("bucket", "shard", "block")
+            model.tables[length] = table.select("bucket", "shard", "block", F.lit(None).cast("array<long>").alias("counts"))
         distinct, total, *counts = (n or 0 for n in table.agg(*(F.sum(F.col("counts")[i]) for i in range(RELIABLE + 4))).first())
         model.discounts[length] = discounts(counts)
         if length == 0:
@@ -392,7 +440,7 @@ def scores(shards: DataFrame, answers: DataFrame, model: BackoffModel) -> DataFr
     def evaluate(mine: pa.Table, found: pa.Table) -> pa.Table:
         tables = []
         for i, (_, shard) in enumerate(opened(mine)):
-            (base, *_, best), (n, *_) = shard.probabilities(in_order(found), plain)
+            (base, *_, best), (n, *_), _ = shard.probabilities(in_order(found), plain)
             add = lambda values: np.add.reduceat(values, shard.starts)
             columns = {
                 "doc": mine["docs"][i].values,

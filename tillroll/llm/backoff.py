@@ -18,6 +18,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -37,7 +38,7 @@ BUCKET_BYTES = 16_000_000
 # A context seen more often is split into parts, one for each time it reaches this number.
 PART_TOKENS = 500_000
 # Probabilities travel as multiples of this, which add up exactly in any order.
-GRAIN = 2.0**-40
+GRAIN = 2.0**-36
 # Documents cut into words at a time.
 ROWS = 500
 END = word_hashes([b" end"])
@@ -162,7 +163,8 @@ class Shard:
             of, last = np.divmod(both, size)
         else:
             place, of, last = of, np.arange(len(keys)), np.full(len(keys), size - 1)
-        return Sequences(keys[by], of, self.vocabulary[last], place, parts, starts, context, np.repeat(only, split)[by])
+        # 48 bits tell the words after one part of a context apart.
+        return Sequences(keys[by], of, self.vocabulary[last] >> np.uint64(16), place, parts, starts, context, np.repeat(only, split)[by])
 
     def counted(self, s: Sequences, lower: np.ndarray | None, unit: float) -> tuple[np.ndarray, np.ndarray]:
         """How often each sequence stands in documents to learn from, and how many units its last word has after the shorter context."""
@@ -330,10 +332,11 @@ def as_table(rows: list[tuple], schema: str) -> pa.Table:
     return pa.table([pa.array(column, kinds[kind]) for column, (_, kind) in zip(columns, fields)], names=[name for name, _ in fields])
 
 
-def send(shards: DataFrame, answers: DataFrame | None, length: int, model: BackoffModel) -> DataFrame:
+def send(shards: DataFrame, answers: DataFrame | None, length: int, model: BackoffModel, turn: int, turns: int) -> DataFrame:
     """The distinct sequences of every shard with ``length`` context words, cut where the next bucket begins.
 
-    Their counts are those in documents to learn from; with 0 a shard only asks.
+    Their counts are those in documents to learn from; with 0 a shard only asks. Each
+    of the ``turns`` serves its own buckets, which bounds what is on disk at once.
     """
     plain = model.without_tables()
 
@@ -349,8 +352,9 @@ def send(shards: DataFrame, answers: DataFrame | None, length: int, model: Backo
         edges = np.searchsorted(bucket, np.arange(plain.buckets + 1, dtype=np.uint64))
         inside = np.searchsorted(of, edges)
         for i in np.flatnonzero(np.diff(edges)).tolist():
-            part, own = slice(edges[i], edges[i + 1]), slice(inside[i], inside[i + 1])
-            yield i, number, packed_block(keys[part], of[own] - edges[i], words[own], n[own], lower[own]), sizes
+            if i % turns == turn:
+                part, own = slice(edges[i], edges[i + 1]), slice(inside[i], inside[i + 1])
+                yield i, number, packed_block(keys[part], of[own] - edges[i], words[own], n[own], lower[own]), sizes
             sizes = None
 
     def ask(batches) -> Iterator[pa.RecordBatch]:
@@ -418,8 +422,14 @@ def learn_and_score(
     model = known or BackoffModel(order, int(size // BUCKET_BYTES) + 1)
     shards, answers = in_shards(docs, learn, list(keep)), None
     for length in range(model.order):
-        sent = send(shards, answers, length, model)
-        found = add_up(sent.union(known.tables[length]) if known else sent, keep_model and not known)
+        # The longer the context, the more sequences there are.
+        turns, parts = max(length, 1), []
+        for turn in range(turns):
+            sent = send(shards, answers, length, model, turn, turns)
+            if known:
+                sent = sent.union(known.tables[length].where(F.col("bucket") % turns == turn))
+            parts.append(add_up(sent, keep_model and not known))
+        found = reduce(DataFrame.union, parts)
         mine = found.where("shard is not null").select("shard", F.lit(length).alias("length"), "bucket", "n", "sums")
         answers = mine if answers is None else answers.union(mine)
         if known:

@@ -189,9 +189,11 @@ class Shard:
             if i == 0:
                 found.append((n + 1) / size)
                 continue
-            total, *rare, lower = (np.add.reduceat(values[s.parts], s.starts) for values in sums)
-            factors = model.discounts[i]
-            freed = sum(r * (1 - factors[r]) * many for r, many in enumerate(rare, 1))
+            whole_context = lambda values: np.add.reduceat(values[s.parts], s.starts)
+            factors, total, lower = model.discounts[i], whole_context(sums[0]), whole_context(sums[-1])
+            freed = np.zeros(len(total))
+            for r in range(1, RELIABLE + 1):
+                freed += r * (1 - factors[r]) * whole_context(sums[r])
             # A context whose counts are all reliable still keeps the share of one more count for other words.
             whole = np.where(freed > 0, total, total + 1)
             rest = np.maximum(1 - lower * grain(i, model), 1e-12)
@@ -216,8 +218,11 @@ def distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 def summed(of: np.ndarray, n: np.ndarray, units: np.ndarray, size: int) -> np.ndarray:
     """Per part of a context: the count of all that follows, how many words follow once, twice, up to ``RELIABLE`` times, and the units of the seen ones."""
-    sums = [np.bincount(of, n, size), *(np.bincount(of[n == r], minlength=size) for r in range(1, RELIABLE + 1)), np.bincount(of, units * (n > 0), size)]
-    return np.stack([values.astype(np.int64) for values in sums])
+    sums = np.empty((RELIABLE + 2, size), np.int64)
+    sums[0], sums[-1] = np.bincount(of, n, size), np.bincount(of, units * (n > 0), size)
+    for r in range(1, RELIABLE + 1):
+        sums[r] = np.bincount(of[n == r], minlength=size)
+    return sums
 
 
 def count_sizes(n: np.ndarray) -> list[int]:

@@ -44,6 +44,30 @@ def build_session(
     return builder.getOrCreate()
 
 
+# Compressed bytes for one task. Order lines take about ten bytes each on disk and in a
+# shuffle, and up to several hundred in a task's sorts and aggregations.
+STORED_BYTES_PER_PARTITION = 4 * 1024 * 1024
+SHUFFLED_BYTES_PER_TASK = 8 * 1024 * 1024
+SCANNED_BYTES_PER_TASK = 16 * 1024 * 1024
+
+
+def size_shuffles(spark: SparkSession, stored: int) -> None:
+    """Set up the session so that tasks stay small over a table of ``stored`` bytes.
+
+    With a fixed number of shuffle partitions, or with small ones merged up to Spark's
+    usual 64 MB, the memory of a task grows with the table. The number of partitions is
+    only ever raised; adaptive execution merges those that turn out small. A table
+    that fits one partition leaves the session as it is.
+    """
+    partitions = -(-stored // STORED_BYTES_PER_PARTITION)
+    if partitions <= 1:
+        return
+    spark.conf.set("spark.sql.files.maxPartitionBytes", f"{SCANNED_BYTES_PER_TASK}b")
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", f"{SHUFFLED_BYTES_PER_TASK}b")
+    if partitions > int(spark.conf.get("spark.sql.shuffle.partitions")):
+        spark.conf.set("spark.sql.shuffle.partitions", str(partitions))
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints.
 

@@ -21,6 +21,12 @@ def is_dir(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())
 
 
+def stored_bytes(spark: SparkSession, path: str) -> int:
+    """Size of a file, or of all files below a folder."""
+    hpath, fs = _filesystem(spark, path)
+    return fs.getContentSummary(hpath).getLength()
+
+
 def create_empty(spark: SparkSession, path: str) -> None:
     """Create an empty file, such as a marker."""
     hpath, fs = _filesystem(spark, path)

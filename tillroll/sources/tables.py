@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tillroll.schema import ALL_TABLES, RETAIL_TABLES
+from tillroll.session import size_shuffles
+from tillroll.sources.paths import stored_bytes
 
 
 class SchemaMismatch(ValueError):
@@ -38,11 +40,13 @@ def scan_table(spark: SparkSession, root: str, name: str, schema: StructType | N
 
     The stored schema (taken from the Parquet footers) must carry every declared
     column with the declared type; extra stored columns are ignored. Only the
-    selected columns reach the scan, so later projections still prune.
+    selected columns reach the scan, so later projections still prune. The session's
+    shuffles are sized for the table (``tillroll.session.size_shuffles``).
     """
     declared = schema or ALL_TABLES[name]
     df = spark.read.parquet(table_path(root, name))
     check_schema(name, df.schema, declared)
+    size_shuffles(spark, stored_bytes(spark, table_path(root, name)))
     return df.select(*[f.name for f in declared.fields])
 
 

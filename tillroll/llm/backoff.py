@@ -173,18 +173,34 @@ class Shard:
             units[s.place] = np.round(lower / unit)
         return n, units
 
-    def probabilities(self, answers: list[tuple], model: BackoffModel) -> tuple[list[np.ndarray], list[np.ndarray], np.ndarray | None]:
+    def answered(self, s: Sequences, answer: list[tuple], lower: np.ndarray | None, unit: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The count of each sequence in all shards, the sums of each part of a context, and where no other shard holds the sequence.
+
+        Answers are unpacked one bucket at a time, since those to a whole shard take more memory than its tokens.
+        """
+        n, units = self.counted(s, lower, unit)
+        sums, only = summed(s.of, n, units, len(s.keys)), s.alone[s.of]
+        asked, parts = np.flatnonzero(~only), np.flatnonzero(~s.alone)
+        first = first_part = 0
+        for known, known_sums in answer:
+            known, known_sums = unpacked(known, np.int64), unpacked(known_sums, np.int64).reshape(RELIABLE + 2, -1)
+            own, first = asked[first : first + len(known)], first + len(known)
+            n[own], only[own] = known >> 1, known & 1 > 0
+            own, first_part = parts[first_part : first_part + known_sums.shape[1]], first_part + known_sums.shape[1]
+            sums[:, own] = known_sums
+        if (first, first_part) != (len(asked), len(parts)):
+            raise ValueError(f"{first} of {len(asked)} sequences and {first_part} of {len(parts)} contexts were answered")
+        return n, sums, only
+
+    def probabilities(self, answers: list[list[tuple]], model: BackoffModel) -> tuple[list[np.ndarray], list[np.ndarray], np.ndarray | None]:
         """Of every token after 0, 1, ... context words as far as there are answers, the counts of these sequences, and where no other shard holds the longest."""
         size, found, counts, alone = model.tokens + model.vocabulary + 1, [], [], None
-        for i, (answer, answered) in enumerate(answers):
+        for i, answer in enumerate(answers):
             s = self.sequences(i, counts, alone)
-            n, units = self.counted(s, found[-1] if i else None, grain(i, model))
-            sums = summed(s.of, n, units, len(s.keys))
-            sent = ~s.alone[s.of]
-            n[sent], sums[:, ~s.alone] = answer >> 1, answered
-            only = ~sent
-            only[sent] = answer & 1 > 0
+            n, sums, only = self.answered(s, answer, found[-1] if i else None, grain(i, model))
             alone, n = only[s.place], n[s.place]
+            # What belongs to sequences is done with; the rest is about tokens and contexts.
+            s.of = s.words = s.place = only = None
             counts.append(n)
             if i == 0:
                 found.append((n + 1) / size)
@@ -195,6 +211,7 @@ class Shard:
             for r in range(1, RELIABLE + 1):
                 freed += r * (1 - factors[r]) * whole_context(sums[r])
             # A context whose counts are all reliable still keeps the share of one more count for other words.
+            sums = None
             whole = np.where(freed > 0, total, total + 1)
             rest = np.maximum(1 - lower * grain(i, model), 1e-12)
             weight = np.where(total > 0, np.where(freed > 0, freed, 1.0) / whole / rest, 1.0)
@@ -207,7 +224,9 @@ def distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     bits = len(keys).bit_length()
     if not len(keys) or int(keys.max()).bit_length() + bits > 63:
         return np.unique(keys, return_inverse=True)
-    both = np.sort((keys << bits) | np.arange(len(keys)))
+    both = keys << bits
+    both |= np.arange(len(keys))
+    both.sort()
     at = both & ((1 << bits) - 1)
     both >>= bits
     new = np.append(True, both[1:] != both[:-1])
@@ -304,16 +323,12 @@ def opened(rows: pa.Table | pa.RecordBatch) -> Iterator[tuple[int, Shard]]:
         yield shard, Shard(*columns)
 
 
-def in_order(rows: pa.Table) -> list[tuple]:
-    """The answers to a shard by length of context: counts of its sequences, and the sums of the parts of its contexts."""
+def in_order(rows: pa.Table) -> list[list[tuple]]:
+    """The answers to a shard by length of context and then bucket, still packed: counts of its sequences, and the sums of the parts of its contexts."""
     parts: dict[int, list] = {}
     for length, bucket, n, sums in zip(*(rows[name].to_pylist() for name in ("length", "bucket", "n", "sums"))):
-        parts.setdefault(length, []).append((bucket, unpacked(n, np.int64), unpacked(sums, np.int64).reshape(RELIABLE + 2, -1)))
-    answers = []
-    for _, found in sorted(parts.items()):
-        _, n, sums = zip(*sorted(found, key=lambda part: part[0]))
-        answers.append((np.concatenate(n), np.concatenate(sums, axis=1)))
-    return answers
+        parts.setdefault(length, []).append((bucket, n, sums))
+    return [[part[1:] for part in sorted(found, key=lambda part: part[0])] for _, found in sorted(parts.items())]
 
 
 def packed_block(keys: np.ndarray, of: np.ndarray, words: np.ndarray, n: np.ndarray, lower: np.ndarray) -> list[bytes]:
@@ -345,7 +360,7 @@ def send(shards: DataFrame, answers: DataFrame | None, length: int, model: Backo
     """
     plain = model.without_tables()
 
-    def blocks(number: int, shard: Shard, known: list[tuple]) -> Iterator[tuple]:
+    def blocks(number: int, shard: Shard, known: list[list[tuple]]) -> Iterator[tuple]:
         found, counts, alone = shard.probabilities(known, plain)
         s = shard.sequences(length, counts, alone)
         n, lower = shard.counted(s, found[-1] if length else None, grain(length, plain))

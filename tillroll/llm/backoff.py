@@ -97,7 +97,7 @@ class Sequences:
     ``keys`` are of parts of contexts, ``of`` and ``words`` give the part and the last word
     of each sequence, ``place`` the sequence of each token. The parts of context ``c`` are
     ``parts[starts[c]:starts[c + 1]]``; ``context`` gives the context of each token.
-    No other shard holds the parts where ``alone``.
+    No other shard holds the parts where ``alone``; those where ``split`` have others of the same context.
     """
 
     keys: np.ndarray
@@ -108,6 +108,7 @@ class Sequences:
     starts: np.ndarray
     context: np.ndarray
     alone: np.ndarray
+    split: np.ndarray
 
 
 class Shard:
@@ -127,8 +128,26 @@ class Shard:
             found[self.starts[self.sizes > place] + place] = len(self.vocabulary) - 1
         return found
 
-    def sequences(self, length: int, counts: list[np.ndarray], alone: np.ndarray | None) -> Sequences:
-        """``counts`` are those of each token's shorter sequences, and no other shard holds the longest of them where ``alone``.
+    def contexts(self, length: int, shorter: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The keys of the distinct contexts of two words or more, and the context of each token.
+
+        A context is the sequence that ends one token earlier, so the places ``shorter`` of
+        those tell contexts apart. Documents start with a context of their own.
+        """
+        context = np.roll(shorter, 1)
+        context[self.starts] = len(shorter)
+        # A token for each context; some sequences end a document and are none.
+        token = np.full(len(shorter) + 1, -1)
+        token[context] = np.arange(len(shorter))
+        used = token >= 0
+        context, token = (np.cumsum(used) - 1)[context], token[used]
+        keys = self.vocabulary[self.before(1)[token]]
+        for back in range(2, length + 1):
+            keys = mixed(keys, self.vocabulary[self.before(back)[token]])
+        return keys, context
+
+    def sequences(self, length: int, counts: list[np.ndarray], alone: np.ndarray | None, shorter: np.ndarray | None = None) -> Sequences:
+        """``counts`` are those of each token's shorter sequences; ``shorter`` is the place of the longest of them, which no other shard holds where ``alone``.
 
         Single words count as contexts, all followed by the same mark.
         """
@@ -136,10 +155,7 @@ class Shard:
             keys, number = np.unique(self.vocabulary, return_inverse=True)
             context = number[self.before(1) if length else self.tokens]
         else:
-            hashes = self.vocabulary[self.before(1)]
-            for back in range(2, length + 1):
-                hashes = mixed(hashes, self.vocabulary[self.before(back)])
-            keys, context = np.unique(hashes, return_inverse=True)
+            keys, context = self.contexts(length, shorter)
         split, only = np.ones(len(keys), np.int64), np.zeros(len(keys), np.bool_)
         if length:
             # A context is the sequence that ends one token earlier; as many documents start as end.
@@ -164,7 +180,7 @@ class Shard:
         else:
             place, of, last = of, np.arange(len(keys)), np.full(len(keys), size - 1)
         # 48 bits tell the words after one part of a context apart.
-        return Sequences(keys[by], of, self.vocabulary[last] >> np.uint64(16), place, parts, starts, context, np.repeat(only, split)[by])
+        return Sequences(keys[by], of, self.vocabulary[last] >> np.uint64(16), place, parts, starts, context, np.repeat(only, split)[by], np.repeat(split > 1, split)[by])
 
     def counted(self, s: Sequences, lower: np.ndarray | None, unit: float) -> tuple[np.ndarray, np.ndarray]:
         """How often each sequence stands in documents to learn from, and how many units its last word has after the shorter context."""
@@ -173,13 +189,17 @@ class Shard:
             units[s.place] = np.round(lower / unit)
         return n, units
 
-    def answered(self, s: Sequences, answer: list[tuple], lower: np.ndarray | None, unit: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def answered(self, s: Sequences, answer: list[tuple], lower: np.ndarray | None, unit: float) -> tuple[np.ndarray, list[np.ndarray], np.ndarray]:
         """The count of each sequence in all shards, the sums of each part of a context, and where no other shard holds the sequence.
 
         Answers are unpacked one bucket at a time, since those to a whole shard take more memory than its tokens.
         """
         n, units = self.counted(s, lower, unit)
-        sums, only = summed(s.of, n, units, len(s.keys)), s.alone[s.of]
+        sums, only = [np.zeros(len(s.keys), np.int64) for _ in range(RELIABLE + 2)], s.alone[s.of]
+        if only.any():
+            own = np.cumsum(s.alone)
+            for values, found in zip(sums, summed(own[s.of[only]] - 1, n[only], units[only], own[-1])):
+                values[s.alone] = found
         asked, parts = np.flatnonzero(~only), np.flatnonzero(~s.alone)
         first = first_part = 0
         for known, known_sums in answer:
@@ -187,18 +207,19 @@ class Shard:
             own, first = asked[first : first + len(known)], first + len(known)
             n[own], only[own] = known >> 1, known & 1 > 0
             own, first_part = parts[first_part : first_part + known_sums.shape[1]], first_part + known_sums.shape[1]
-            sums[:, own] = known_sums
+            for values, found in zip(sums, known_sums):
+                values[own] = found
         if (first, first_part) != (len(asked), len(parts)):
             raise ValueError(f"{first} of {len(asked)} sequences and {first_part} of {len(parts)} contexts were answered")
         return n, sums, only
 
-    def probabilities(self, answers: list[list[tuple]], model: BackoffModel) -> tuple[list[np.ndarray], list[np.ndarray], np.ndarray | None]:
-        """Of every token after 0, 1, ... context words as far as there are answers, the counts of these sequences, and where no other shard holds the longest."""
-        size, found, counts, alone = model.tokens + model.vocabulary + 1, [], [], None
+    def probabilities(self, answers: list[list[tuple]], model: BackoffModel) -> tuple[list[np.ndarray], list[np.ndarray], np.ndarray | None, np.ndarray | None]:
+        """Of every token after 0, 1, ... context words as far as there are answers, the counts of these sequences, where no other shard holds the longest, and its place."""
+        size, found, counts, alone, place = model.tokens + model.vocabulary + 1, [], [], None, None
         for i, answer in enumerate(answers):
-            s = self.sequences(i, counts, alone)
+            s = self.sequences(i, counts, alone, place)
             n, sums, only = self.answered(s, answer, found[-1] if i else None, grain(i, model))
-            alone, n = only[s.place], n[s.place]
+            alone, n, place = only[s.place], n[s.place], s.place
             # What belongs to sequences is done with; the rest is about tokens and contexts.
             s.of = s.words = s.place = only = None
             counts.append(n)
@@ -216,7 +237,7 @@ class Shard:
             rest = np.maximum(1 - lower * grain(i, model), 1e-12)
             weight = np.where(total > 0, np.where(freed > 0, freed, 1.0) / whole / rest, 1.0)
             found.append(np.where(n > 0, discounted(n, factors) / whole[s.context], weight[s.context] * found[-1]))
-        return found, counts, alone
+        return found, counts, alone, place
 
 
 def distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -331,18 +352,19 @@ def in_order(rows: pa.Table) -> list[list[tuple]]:
     return [[part[1:] for part in sorted(found, key=lambda part: part[0])] for _, found in sorted(parts.items())]
 
 
-def packed_block(keys: np.ndarray, of: np.ndarray, words: np.ndarray, n: np.ndarray, lower: np.ndarray) -> list[bytes]:
-    """Sequences in the order of their contexts; ``lower`` is how likely each is after the shorter context."""
+def packed_block(keys: np.ndarray, split: np.ndarray, of: np.ndarray, words: np.ndarray, n: np.ndarray, lower: np.ndarray) -> list[bytes]:
+    """Sequences in the order of their contexts; ``lower`` is how likely each seen one is after the shorter context."""
     vocabulary, word = np.unique(words, return_inverse=True)
     after = np.bincount(of, minlength=len(keys))
-    return [packed_keys(keys), packed(after), packed_keys(vocabulary), packed(word.astype(np.uint32)), packed(n), packed(lower)]
+    return [packed_keys(keys), packed(after << 1 | split), packed_keys(vocabulary), packed(word.astype(np.uint32)), packed(n), packed(lower * (n > 0))]
 
 
 def unpacked_block(block: list[bytes]) -> tuple[np.ndarray, ...]:
     keys, after, vocabulary, word, n, lower = block
     keys, vocabulary = unpacked_keys(keys), unpacked_keys(vocabulary)
-    of = np.repeat(np.arange(len(keys)), unpacked(after, np.int64))
-    return keys, of, vocabulary[unpacked(word, np.uint32)], unpacked(n, np.int64), unpacked(lower, np.int64)
+    after = unpacked(after, np.int64)
+    of = np.repeat(np.arange(len(keys)), after >> 1)
+    return keys, after & 1 > 0, of, vocabulary[unpacked(word, np.uint32)], unpacked(n, np.int64), unpacked(lower, np.int64)
 
 
 def as_table(rows: list[tuple], schema: str) -> pa.Table:
@@ -361,20 +383,20 @@ def send(shards: DataFrame, answers: DataFrame | None, length: int, model: Backo
     plain = model.without_tables()
 
     def blocks(number: int, shard: Shard, known: list[list[tuple]]) -> Iterator[tuple]:
-        found, counts, alone = shard.probabilities(known, plain)
-        s = shard.sequences(length, counts, alone)
+        found, counts, alone, place = shard.probabilities(known, plain)
+        s = shard.sequences(length, counts, alone, place)
         n, lower = shard.counted(s, found[-1] if length else None, grain(length, plain))
         # The start of a document is a context that is always sent, so there is a block to carry the sizes of the counts kept here.
         sent = ~s.alone[s.of]
         sizes, keys, of = count_sizes(n[~sent]), s.keys[~s.alone], (np.cumsum(~s.alone) - 1)[s.of[sent]]
-        words, n, lower = s.words[sent], n[sent], lower[sent]
+        words, n, lower, split = s.words[sent], n[sent], lower[sent], s.split[~s.alone]
         bucket = ((keys >> np.uint64(32)) * np.uint64(plain.buckets)) >> np.uint64(32)
         edges = np.searchsorted(bucket, np.arange(plain.buckets + 1, dtype=np.uint64))
         inside = np.searchsorted(of, edges)
         for i in np.flatnonzero(np.diff(edges)).tolist():
             if i % turns == turn:
                 part, own = slice(edges[i], edges[i + 1]), slice(inside[i], inside[i + 1])
-                yield i, number, packed_block(keys[part], of[own] - edges[i], words[own], n[own], lower[own]), sizes
+                yield i, number, packed_block(keys[part], split[part], of[own] - edges[i], words[own], n[own], lower[own]), sizes
             sizes = None
 
     def ask(batches) -> Iterator[pa.RecordBatch]:
@@ -396,31 +418,41 @@ def add_up(sent: DataFrame, keep: bool) -> DataFrame:
 
     The last bit of an answered count tells that no other shard holds the sequence. It
     is never set if ``keep``, since the model's tables need all sequences.
+
+    A shard backs off only from contexts that it has before a word never seen there.
+    Of the others it is told how often they stand and which counts follow them, not how many
+    of each or how likely these are. Parts of a split context are told in full.
     """
 
     def add(rows: pa.Table) -> pa.Table:
         bucket, shards = rows["bucket"][0].as_py(), rows["shard"].to_pylist()
-        keys, of, words, n, lower = zip(*(unpacked_block(block.as_py()) for block in rows["block"]))
+        keys, split, of, words, n, lower = zip(*(unpacked_block(block.as_py()) for block in rows["block"]))
         key_ends, ends = np.cumsum([len(k) for k in keys]), np.cumsum([len(o) for o in of])
         known, context = np.unique(np.concatenate(keys), return_inverse=True)
         at = context[np.concatenate([o + end - len(k) for o, end, k in zip(of, key_ends, keys)])]
-        words, lower = np.concatenate(words), np.concatenate(lower)
+        words, n, lower = np.concatenate(words), np.concatenate(n), np.concatenate(lower)
         found, place = np.unique(mixed(known[at], words), return_inverse=True)
         one = np.empty(len(found), np.int64)
         one[place] = np.arange(len(place))
-        n, at, words, lower = np.bincount(place, np.concatenate(n), len(found)).astype(np.int64), at[one], words[one], lower[one]
+        # Only shards that have seen a sequence tell how likely it is, all of them the same.
+        likely, seen = np.zeros(len(found), np.int64), n > 0
+        likely[place[seen]] = lower[seen]
+        n, at, words, lower = np.bincount(place, n, len(found)).astype(np.int64), at[one], words[one], likely
         sums, block = summed(at, n, lower, len(known)), None
         alone = (np.bincount(place, minlength=len(found)) == 1) & (not keep)
         if keep:
             by = np.argsort(at, kind="stable")
             by = by[n[by] > 0]
-            block = packed_block(known, at[by], words[by], n[by], lower[by])
+            block = packed_block(known, np.zeros(len(known), np.bool_), at[by], words[by], n[by], lower[by])
         sizes = np.sum([count_sizes(n), *(c for c in rows["counts"].to_pylist() if c)], axis=0).tolist()
         out = [(bucket, None, block, None, None, sizes)]
         for i, shard in enumerate(shards):
             if shard is not None:
                 own, asked = place[ends[i] - len(of[i]) : ends[i]], context[key_ends[i] - len(keys[i]) : key_ends[i]]
-                out.append((bucket, shard, None, packed(n[own] << 1 | alone[own]), packed(sums[:, asked].ravel()), None))
+                whole, told = split[i] | (np.bincount(of[i], n[own] == 0, len(asked)) > 0), sums[:, asked]
+                told[1:-1] = np.minimum(told[1:-1], np.where(whole, told[0], 1))
+                told[-1] *= whole
+                out.append((bucket, shard, None, packed(n[own] << 1 | alone[own]), packed(told.ravel()), None))
         return as_table(out, ANSWERS)
 
     return saved(sent.groupBy("bucket").applyInArrow(add, ANSWERS))
@@ -470,7 +502,7 @@ def scores(shards: DataFrame, answers: DataFrame, model: BackoffModel) -> DataFr
     def evaluate(mine: pa.Table, found: pa.Table) -> pa.Table:
         tables = []
         for i, (_, shard) in enumerate(opened(mine)):
-            (base, *_, best), (n, *_), _ = shard.probabilities(in_order(found), plain)
+            (base, *_, best), (n, *_), *_ = shard.probabilities(in_order(found), plain)
             add = lambda values: np.add.reduceat(values, shard.starts)
             columns = {
                 "doc": mine["docs"][i].values,

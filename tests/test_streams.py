@@ -11,14 +11,16 @@ import os
 import tempfile
 from decimal import Decimal
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 from conftest import data_root, duck, duck_rows, norm
 from replay import product_fields, replay
+from test_plans import plan_text
 from tillroll.operators import browse_sql
 from tillroll.operators.changes import apply_product_changes
-from tillroll.schema import ORDER_ITEMS, PRODUCT_CHANGES, SHOP_ORDERS
+from tillroll.schema import ORDER_ITEMS, PRODUCT_CHANGES, PRODUCTS, SHOP_ORDERS
 from tillroll.sources.tables import read_tables
 from tillroll.streaming import jobs
 from tillroll.streaming.state import BatchLog, VersionedTable, run_continuously, stream_table
@@ -97,6 +99,38 @@ def test_sales_totals_count_each_line_once_across_restarts(spark, small_root):
     assert results[1] == want
 
 
+def test_sales_totals_of_lines_with_missing_or_unlisted_keys(spark):
+    # Made-up lines: (item, quantity, product, order); the second file brings copies of lines of the first.
+    first = [(1, 2, 1, 10), (1, 2, 1, 10), (2, None, 1, None), (3, 5, 2, 10), (4, 1, None, 10), (5, 1, 1, 3_000_000)]
+    second = [(1, 2, 1, 10), (5, 1, 1, 3_000_000), (6, 1, 1, 10), (7, 3, 2, 10), (8, 1, 9, 11), (9, 4, 1, 12)]
+    kinds = pa.schema([("item_id", pa.int64()), ("quantity", pa.int32()), ("product_id", pa.int64()), ("order_id", pa.int64())])
+    pieces = [pa.Table.from_pylist([dict(zip(kinds.names, line)) for line in lines], kinds) for lines in (first, second)]
+    folder, state = tempfile.mkdtemp(prefix="tillroll-stream-src-"), tempfile.mkdtemp(prefix="tillroll-stream-state-")
+    listed = [(1, "Milk", Decimal("1.50"), 1, 1, 1), (2, "Tea", None, 1, 1, 1)]
+    results = []
+    for i, piece in enumerate(pieces):
+        _deliver(folder, "order_items", [piece], i)
+        # Product 2 is listed only when the second file arrives.
+        products = spark.createDataFrame(listed[: i + 1], PRODUCTS)
+        results.append(norm_rows(jobs.sales_by_product_stream(spark, stream_table(spark, folder, "order_items", ORDER_ITEMS), products, state)))
+    assert results[0] == [(1, 3, 3, 2, Decimal("4.50"))]
+    assert results[1] == [(1, 5, 8, 3, Decimal("12.00")), (2, 1, 3, 1, Decimal("0.00"))]
+
+
+def test_new_lines_are_shuffled_once(spark):
+    log = BatchLog(spark, os.path.join(tempfile.mkdtemp(prefix="tillroll-log-"), "lines"), jobs.LINE_LOG, partition_by=("bucket",))
+    batch = spark.createDataFrame([(1, 2, 3, 4), (5, None, None, 6)], ORDER_ITEMS)
+    log.write(jobs.new_lines(batch, 0, log), 0)
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = plan_text(jobs.new_lines(batch, 1, log), "simple")
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    # The batch and the log, each dealt out once.
+    assert plan.count("Exchange hashpartitioning") == 2
+
+
 def test_latest_orders_survive_restarts(spark, small_root):
     results = _run_in_sittings(
         spark, small_root, "shop_orders", SHOP_ORDERS, lambda s, state: jobs.latest_orders_stream(spark, s, state)

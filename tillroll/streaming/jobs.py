stream_sales_by_product: deal each batch of lines out once

Symptom: With more than one batch of files, shuffled data and CPU time of stream_sales_by_product grow faster than the order lines: 216 MB shuffled for 7.5 million lines, 5886 MB for 75 million.
Evidence: The event log shows that every batch after the first removed its copies twice, once only to learn which key buckets it touches, and was then dealt out a third time to be compared with the log. All lines were also dealt out by product twice to find unlisted products, which puts a common product into one task.
Fix: The key buckets are read off the stored rows, copies are dropped by the columns that the comparison uses, sums per product are taken before the join with the products, and only distinct new (product, order) pairs are checked against the product list.
Effect: at 1 GB of input CPU 1938 -> 2375 s, shuffle 5.67 -> 4.03 GB, spill 0.00 -> 0.00 GB, read 4.40 -> 4.10 GB, longest task 4 -> 7 s, peak JVM execution memory of a task 195 -> 258 MB; at 6 GB of input CPU 13186 -> 9280 s, shuffle 46.96 -> 33.64 GB, spill 0.00 -> 0.00 GB, read 31.45 -> 25.21 GB, longest task 13 -> 7 s, peak JVM execution memory of a task 571 -> 303 MB; with hot keys, at 1 GB of input CPU 1965 -> 1330 s, shuffle 5.01 -> 3.56 GB, spill 0.00 -> 0.00 GB, read 3.74 -> 3.48 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 189 -> 226 MB.

@@ -68,7 +68,8 @@ def in_buckets_of(log_rows: DataFrame, batch_rows: DataFrame) -> DataFrame:
     """The logged rows between the lowest and the highest key bucket the batch touches.
 
     New lines carry recent, dense keys, so this is a short range of the log's
-    partitions; the scan reads only those folders.
+    partitions; the scan reads only those folders. ``batch_rows`` is read for
+    it alone, so give rows as they are stored, not the outcome of a shuffle.
     """
     low, high = batch_rows.agg(F.min("bucket"), F.max("bucket")).first()
     # Rows without a key are in no bucket.
@@ -76,11 +77,15 @@ def in_buckets_of(log_rows: DataFrame, batch_rows: DataFrame) -> DataFrame:
 
 
 def new_lines(batch: DataFrame, batch_id: int, lines: BatchLog) -> DataFrame:
-    """Lines of the batch whose item id no earlier batch delivered, one row each."""
-    fresh = batch.dropDuplicates(["item_id"]).withColumn("bucket", _bucket("item_id"))
+    """Lines of the batch whose item id no earlier batch delivered, one row each.
+
+    Copies are dropped by the same columns as the log is joined on, so one shuffle serves both.
+    """
+    keyed = batch.withColumn("bucket", _bucket("item_id"))
+    fresh = keyed.dropDuplicates(["bucket", "item_id"])
     seen = lines.before(batch_id)
     if seen is not None:
-        seen = in_buckets_of(seen.select("bucket", "item_id"), fresh)
+        seen = in_buckets_of(seen.select("bucket", "item_id"), keyed)
         fresh = fresh.join(seen, ["bucket", "item_id"], "left_anti")
     return fresh.select(*LINE_COLUMNS, "bucket")
 
@@ -106,7 +111,8 @@ def sales_by_product_stream(spark: SparkSession, stream: DataFrame, products: Da
     pairs are checked against the pairs logged before, so ``orders_count``
     grows only by orders new to the product; the batch's sums are added to
     the previous version of the totals and a new version is published. The
-    amount is the current list price times the pieces, joined at publication.
+    amount is the current list price times the pieces, joined at publication;
+    that join also drops the sums of ids that name no product.
     """
     lines = BatchLog(spark, f"{state_dir}/lines", LINE_LOG, partition_by=("bucket",))
     pairs = BatchLog(spark, f"{state_dir}/pairs", PAIR_LOG, partition_by=("bucket",))
@@ -120,18 +126,15 @@ def sales_by_product_stream(spark: SparkSession, stream: DataFrame, products: Da
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         lines.write(new_lines(batch, batch_id, lines), batch_id)
-        fresh = lines.of_batch(batch_id).join(known, "product_id", "left_semi")
-        batch_pairs = (
-            fresh.where(F.col("order_id").isNotNull())
-            .select("product_id", "order_id")
-            .distinct()
-            .withColumn("bucket", _bucket("order_id"))
-        )
+        fresh = lines.of_batch(batch_id)
+        ordered = fresh.where(F.col("order_id").isNotNull()).select("product_id", "order_id", _bucket("order_id").alias("bucket"))
+        batch_pairs = ordered.distinct()
         seen = pairs.before(batch_id)
         if seen is not None:
-            seen = in_buckets_of(seen.select("bucket", "product_id", "order_id"), batch_pairs)
+            seen = in_buckets_of(seen.select("bucket", "product_id", "order_id"), ordered)
             batch_pairs = batch_pairs.join(seen, ["bucket", "product_id", "order_id"], "left_anti")
-        pairs.write(batch_pairs, batch_id)
+        # Only now: a shuffle by product puts all rows of a common one together.
+        pairs.write(batch_pairs.join(known, "product_id", "left_semi"), batch_id)
         new_pairs = pairs.of_batch(batch_id).groupBy("product_id").agg(F.count(F.lit(1)).alias("d_orders"))
         delta = (
             fresh.groupBy("product_id")

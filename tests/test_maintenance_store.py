@@ -8,6 +8,7 @@ import tempfile
 import pytest
 
 from conftest import data_root
+from test_plans import plan_text
 from tillroll.plans import maintenance as m
 from tillroll.sources.sinks import SnapshotStore
 from tillroll.sources.tables import read_tables
@@ -57,6 +58,19 @@ def test_refused_changes_have_a_reason_and_the_table_is_new(spark, store, job, t
         assert after == rows(returned)
 
 
+def test_stores_to_delete_are_read_back_at_their_true_size(spark, store, monkeypatch):
+    given, delete = [], m.cascade.delete_stores_cascade
+    monkeypatch.setattr(m.cascade, "delete_stores_cascade", lambda db, keys: given.append(keys) or delete(db, keys))
+    removed = run(spark, m.delete_stores_cascade_job, store)
+    # Neither filtered nor made distinct anew for each table that loses rows.
+    assert "Exchange" not in plan_text(given[0]) and "Filter" not in plan_text(given[0])
+    changes = spark.read.parquet(os.path.join(store.source, "directory_changes.parquet"))
+    wanted = {r.row_key for r in changes.where("target = 'stores' and op = 'delete' and row_key is not null").collect()}
+    assert {r.row_key for r in given[0].collect()} == wanted
+    assert not wanted & {r.store_id for r in store.read("shop_orders").collect()}
+    assert removed.where("table_name = 'shop_orders'").count() > 0
+
+
 ADDING = {
     m.create_orders_job: "shop_orders",
     m.add_store_orders_job: "shop_orders",

@@ -167,7 +167,8 @@ def delete_orders_cascade_job(spark: SparkSession, root: str, out: str | None =
 
 def delete_stores_cascade_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     store = open_store(spark, root, out, "delete_stores_cascade")
-    keys = cascade.delete_keys(read_changes(spark, root, "directory_changes"), "row_key", "stores")
+    # Stored first: their true size lets the planner find the orders of a few stores without shuffling all orders by store.
+    keys = store.write("requested", cascade.delete_keys(read_changes(spark, root, "directory_changes"), "row_key", "stores"))
     result = cascade.delete_stores_cascade(store.read_tables(), keys)
     return _cascade_job(store, result, ["stores", "shop_orders", "order_items"])
 

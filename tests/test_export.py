@@ -9,6 +9,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from conftest import assert_same_rows, data_root, duck, duck_rows, spark_rows
+from test_plans import plan_text
+from tillroll.operators.export import html_pages, store_in_order
 from tillroll.plans import analyst_reports, jobs, lake_sql
 from tillroll.sources.sinks import SnapshotStore
 
@@ -69,6 +71,17 @@ def test_analyst_reports_are_published_with_their_headings(spark, root):
         assert re.findall("<tr><td>.*?</tr>", body, re.S) == [html for report, html in got if report == title]
 
 
+def test_pages_are_shuffled_as_rows_and_only_once(spark):
+    rows = spark.range(2500).select("id", F.when(F.col("id") % 2 == 0, F.lit("a & b")).alias("name"))
+    stored = store_in_order(rows, [F.desc("id")], os.path.join(tempfile.mkdtemp(prefix="tillroll-pages-"), "rows"))
+    pages = html_pages(spark, stored, "Made up", ["id", "name"], ["No.", "Name"])
+    plan = plan_text(pages, "simple")
+    assert plan.count("Exchange rangepartitioning") == 1 and "hashpartitioning(_page" not in plan
+    bodies = [re.findall("<tr><td>(.*?)</td><td>(.*?)</td></tr>", page.value) for page in pages.collect()]
+    assert [len(body) for body in bodies] == [1000, 1000, 500]
+    assert sum(bodies, []) == [(str(i), "" if i % 2 else "a &amp; b") for i in reversed(range(2500))]
+
+
 def test_an_empty_report_says_so_in_one_cell(spark):
     out = tempfile.mkdtemp(prefix="tillroll-empty-")
     jobs.exported(spark, spark.createDataFrame([], "a int, b int"), "Empty", [F.asc("a")], out, {"a": "A", "b": "B"})

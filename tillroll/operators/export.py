@@ -79,6 +79,30 @@ def store_in_order(rows: DataFrame, order: list[Column], path: str) -> DataFrame
     return rows.sparkSession.read.schema(placed.schema).parquet(path)
 
 
+def html_pages(
+    spark: SparkSession, stored: DataFrame, title: str, columns: list[str], labels: list[str], page_size: int = DEFAULT_PAGE_SIZE, text=cell_text
+) -> DataFrame:
+    """Rows that ``store_in_order`` gave as titled HTML pages, one row each, in report order.
+
+    The rows are dealt out by page before they are rendered, so those of a page are together
+    and finished pages go through no shuffle.
+    """
+    counts = stored.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
+    earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("_part", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"))
+    # One row per stored range: a size bound known before the join.
+    placed = stored.join(F.broadcast(offsets), "_part").select(*columns, (F.col("_offset") + F.col("_line")).alias("_at"))
+    placed = placed.withColumn("_page", F.floor(F.col("_at") / page_size))
+    # An empty report has one row without a place, shown as "no data".
+    empty = spark.range(1).where(stored.agg(F.count(F.lit(1))).scalar() == 0).select(F.lit(0).cast("bigint").alias("_page"))
+    no_data = f'<tr><td colspan="{len(columns)}">{html.escape(NO_DATA)}</td></tr>'
+    shown = F.when(F.col("_at").isNull(), F.lit(no_data)).otherwise(html_row(stored, columns, text)).alias("_html")
+    rows = placed.unionByName(empty, allowMissingColumns=True).repartitionByRange("_page")
+    pages = rows.groupBy("_page").agg(F.array_sort(F.collect_list(F.struct("_at", shown))).alias("_rows")).sortWithinPartitions("_page")
+    body = F.array_join(F.transform("_rows", lambda r: r["_html"]), "\n")
+    return pages.select(F.concat(F.lit(_page_head(title, labels)), body, F.lit("\n" + PAGE_TAIL)).alias("value"))
+
+
 def export_report_html(
     spark: SparkSession,
     stored: DataFrame,
@@ -93,19 +117,5 @@ def export_report_html(
 
     An empty report still gives one page, with one "no data" cell spanning all columns.
     """
-    counts = stored.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
-    earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("_part", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"))
-    # One row per stored range: a size bound known before the join.
-    placed = stored.select("_part", "_line", html_row(stored, columns, text).alias("_html")).join(F.broadcast(offsets), "_part")
-    page = F.floor((F.col("_offset") + F.col("_line")) / page_size).alias("page")
-    pages = placed.groupBy(page).agg(F.array_sort(F.collect_list(F.struct("_part", "_line", "_html"))).alias("_rows"))
-    head, tail = _page_head(title, labels), PAGE_TAIL
-    body = F.array_join(F.transform("_rows", lambda r: r["_html"]), "\n")
-    docs = pages.select("page", F.concat(F.lit(head), body, F.lit("\n" + tail)).alias("value"))
-    empty = spark.range(1).where(stored.agg(F.count(F.lit(1))).scalar() == 0).select(
-        F.lit(0).cast("bigint").alias("page"),
-        F.lit(f'{head}<tr><td colspan="{len(columns)}">{html.escape(NO_DATA)}</td></tr>\n{tail}').alias("value"),
-    )
-    out = docs.unionByName(empty).repartitionByRange("page").sortWithinPartitions("page")
-    out.select("value").write.mode("errorifexists").option("maxRecordsPerFile", 1).text(path)
+    pages = html_pages(spark, stored, title, columns, labels, page_size, text)
+    pages.write.mode("errorifexists").option("maxRecordsPerFile", 1).text(path)
